@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from leakless.operators import encode, linear, metrics, split
 from leakless.plans.census import matrix_check, numeric_profile
-from leakless.session import checkpoint_root, scratch_path
+from leakless.session import shared, checkpoint_root, scratch_path
 from leakless.sources.tables import read_table, write_table
 
 ID = "listing_id"
@@ -237,17 +237,17 @@ class CarWorkflow:
 
 def car_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validated listings with id-only duplicates collapsed (smallest id kept, ``copies`` counted)."""
-    return CarWorkflow(spark, folder).listings
+    return shared(spark, CarWorkflow, folder).listings
 
 
 def car_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """count, mean, sample std, quartiles, extremes and bias-corrected skew of year, mileage, vol_engine, price."""
-    return numeric_profile(CarWorkflow(spark, folder).listings, NUMERIC + [LABEL], with_skew=True)
+    return numeric_profile(shared(spark, CarWorkflow, folder).listings, NUMERIC + [LABEL], with_skew=True)
 
 
 def car_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-null values and nulls per categorical column of the deduplicated listings."""
-    df = CarWorkflow(spark, folder).listings
+    df = shared(spark, CarWorkflow, folder).listings
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in CATEGORICAL])).alias("kv"))
     per = stacked.select("kv.feature", "kv.level").groupBy("feature", "level").count()
@@ -258,7 +258,7 @@ def car_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_price_histogram(spark: SparkSession, folder: str, bins: int = 60) -> DataFrame:
     """Equal-width price histogram, raw and log1p, every bin listed (empty bins have n = 0)."""
-    df = CarWorkflow(spark, folder).listings
+    df = shared(spark, CarWorkflow, folder).listings
     vals = df.select(F.col(LABEL).alias("raw"), F.log1p(LABEL).alias("log1p"))
     ext = vals.agg(F.min("raw"), F.max("raw"), F.min("log1p"), F.max("log1p")).collect()[0]
     parts = []
@@ -277,18 +277,18 @@ def car_price_histogram(spark: SparkSession, folder: str, bins: int = 60) -> Dat
 
 def car_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated listings assigned to train, validation (20% of the rest) and test (20%)."""
-    return CarWorkflow(spark, folder).split_assignment
+    return shared(spark, CarWorkflow, folder).split_assignment
 
 
 def car_engineered_features(spark: SparkSession, folder: str) -> DataFrame:
     """Car age (against the train maximum year), log mileage, litres, their product, mileage per year."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     return wf.prepared.select(ID, "split", *ENGINEERED)
 
 
 def car_frequency_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Train level counts and shares of model, generation_name and city (null as '__MISSING__')."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     parts = [wf.frequency_table(c).select(F.lit(c).alias("feature"), "level", F.col("n").cast("long"), "freq")
              for c in FREQUENCY]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -296,7 +296,7 @@ def car_frequency_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_target_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price per mark (m = 0) and smoothed mean price per model (m = 10), fitted on train."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     parts = [wf.target_table(c, m).select(F.lit(c).alias("feature"), "level", F.col("n").cast("long"),
                                           "level_mean", "encoded", "fallback")
              for c, m in (("mark", 0.0), ("model", 10.0))]
@@ -316,25 +316,25 @@ def rare_grouping(wf: CarWorkflow, column: str = "model", min_count: int = 50) -
 
 def car_rare_level_grouping(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's model level, with levels seen fewer than 50 times in train grouped as '__RARE__'."""
-    df, _ = rare_grouping(CarWorkflow(spark, folder))
+    df, _ = rare_grouping(shared(spark, CarWorkflow, folder))
     return df.select(ID, "split", "grouped")
 
 
 def car_regression_features(spark: SparkSession, folder: str) -> DataFrame:
     """The regression matrix: 12 standardized numeric and encoded columns, then make/fuel/province indicators."""
-    return CarWorkflow(spark, folder).matrix
+    return shared(spark, CarWorkflow, folder).matrix
 
 
 def car_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """MAE, RMSE and R^2 of predicting the mean train price, per split."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     preds = wf.rows.withColumn("prediction", F.lit(float(wf.price_mean)))
     return metrics.regression_metrics(preds, LABEL, "prediction", by=["split"])
 
 
 def car_ols_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum-norm least squares on the regression matrix; error on train and validation."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     return wf.candidate_metrics.filter(F.col("candidate") == 0).select("split", "rows", "mae", "rmse", "r2")
 
 
@@ -349,7 +349,7 @@ def _fit_and_score(wf: CarWorkflow, df: DataFrame, features: DataFrame) -> tuple
 
 def car_high_cardinality_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency, rare-level one-hot and smoothed target encodings of model under least squares."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     base = [F.col(c).cast("double") for c in NUMERIC]
     parts = []
     freq = encode.apply_lookup(wf.prepared, F.col("model"), wf.frequency_table("model"), "freq", "enc", 0.0)
@@ -371,7 +371,7 @@ def car_high_cardinality_comparison(spark: SparkSession, folder: str) -> DataFra
 
 def car_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares validation error without and with the six engineered columns (one Gram, two fits)."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     g = wf.gram
     dropped = set(ENGINEERED + ["mark_price_mean"])
     keep = [i for i, n in enumerate(wf.feature_names) if n not in dropped]
@@ -391,7 +391,7 @@ def car_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_regularization_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge and lasso over six alphas: train and validation error and zero coefficients."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     info = [(i, c["family"], c["alpha"], int(np.sum(np.abs(c["fit"][0]) < ZERO_COEF)))
             for i, c in enumerate(wf.candidates) if c["family"] != "ols"]
     meta = spark.createDataFrame(info, "candidate int, family string, alpha double, n_zero_coef int")
@@ -401,18 +401,18 @@ def car_regularization_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest validation RMSE per family (OLS, ridge, lasso) and overall; earlier candidates win ties."""
-    return CarWorkflow(spark, folder).selection.drop("candidate")
+    return shared(spark, CarWorkflow, folder).selection.drop("candidate")
 
 
 def car_residual_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Largest over- and under-prediction and residual spread of the selected model on validation."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     return metrics.residual_summary(wf.predictions(["validation"], wf.selected), LABEL, "prediction")
 
 
 def car_residual_grid(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """2-D bin counts of (prediction, price) and (prediction, residual) for the selected model."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     preds = wf.predictions(["validation"], wf.selected).select(
         F.col("prediction").alias("x"), F.col(LABEL).alias("actual"),
         (F.col(LABEL) - F.col("prediction")).alias("residual"))
@@ -429,7 +429,7 @@ def car_residual_grid(spark: SparkSession, folder: str, bins: int = 50) -> DataF
 
 def car_coefficient_table(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The five most negative and five most positive coefficients of the selected model."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     w, _ = wf.candidates[wf.selected]["fit"]
     return coefficient_table(spark, wf.feature_names, w, top)
 
@@ -455,12 +455,12 @@ def final_test(wf: CarWorkflow) -> DataFrame:
 
 def car_final_test(spark: SparkSession, folder: str) -> DataFrame:
     """Frozen mean baseline and selected model on validation and test rows (no refit)."""
-    return final_test(CarWorkflow(spark, folder))
+    return final_test(shared(spark, CarWorkflow, folder))
 
 
 def car_price_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate deciles of price and mileage (rank error at most n / accuracy)."""
-    df = CarWorkflow(spark, folder).listings
+    df = shared(spark, CarWorkflow, folder).listings
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     row = df.agg(F.percentile_approx(F.col(LABEL).cast("double"), qs, accuracy).alias("price"),
                  F.percentile_approx(F.col("mileage").cast("double"), qs, accuracy).alias("mileage"))
@@ -471,7 +471,7 @@ def car_price_quantiles_approx(spark: SparkSession, folder: str, accuracy: int =
 
 def car_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, vector length and completeness of the regression matrix per split; fails when inconsistent."""
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     out = matrix_check(wf.matrix, ["split"], F.col("split") == "train")
     if out.filter(~F.col("same_length") | F.col("any_missing")).count():
         raise ValueError("car regression matrix is inconsistent or incomplete")
@@ -537,7 +537,7 @@ class FactorModel:
 
 def car_factor_glm(spark: SparkSession, folder: str) -> DataFrame:
     """Unpenalized factor model (minimum-norm least squares): validation and test error."""
-    model = FactorModel(CarWorkflow(spark, folder))
+    model = FactorModel(shared(spark, CarWorkflow, folder))
     w, b = model.fit([0.0])[0.0]
     preds = model.predict(w, b, ["validation", "test"])
     return metrics.regression_metrics(preds, LABEL, "prediction", by=["split"]).select("split", "mae", "rmse", "r2")
@@ -548,7 +548,7 @@ def car_factor_glm_ridge(spark: SparkSession, folder: str, penalty: float = 0.00
 
     The penalized fit minimises ``Σ(y - ŷ)²/(2n) + lambda/2·Σw²``.
     """
-    model = FactorModel(CarWorkflow(spark, folder))
+    model = FactorModel(shared(spark, CarWorkflow, folder))
     fits = model.fit([0.0, penalty])
     parts = []
     for lam, (w, b) in fits.items():
@@ -566,7 +566,7 @@ def car_factor_glm_ridge(spark: SparkSession, folder: str, penalty: float = 0.00
 def car_price_regression_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: ingest, profile, split, compare encodings, tune linear models, test; writes every table."""
     out_dir = out_dir or scratch_path(spark, "car-price-regression")
-    wf = CarWorkflow(spark, folder)
+    wf = shared(spark, CarWorkflow, folder)
     write_table(wf.listings, f"{out_dir}/listings")
     write_table(spark.createDataFrame([(int(wf.dropped),)], "dropped long"), f"{out_dir}/dropped_duplicates")
     write_table(car_numeric_profile(spark, folder), f"{out_dir}/numeric_profile")

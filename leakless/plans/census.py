@@ -21,7 +21,7 @@ from leakless.functions.clean import binarize_label, clean_label_text, strip, to
 from leakless.functions.hashing import order_key
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
-from leakless.session import scratch_path
+from leakless.session import shared, scratch_path
 from leakless.sources.tables import read_table, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
@@ -232,12 +232,12 @@ class CensusWorkflow:
 
 def census_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, whitespace-clean census records with a 0/1 income label (metadata lines left out)."""
-    return CensusWorkflow(spark, folder).records
+    return shared(spark, CensusWorkflow, folder).records
 
 
 def census_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each numeric column (development rows)."""
-    return numeric_profile(CensusWorkflow(spark, folder).development, NUMERIC)
+    return numeric_profile(shared(spark, CensusWorkflow, folder).development, NUMERIC)
 
 
 def numeric_profile(df: DataFrame, cols: list[str], with_skew: bool = False) -> DataFrame:
@@ -271,7 +271,7 @@ def numeric_profile(df: DataFrame, cols: list[str], with_skew: bool = False) ->
 
 def census_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Count and percent of each income class on development rows, minority share and majority accuracy."""
-    dev = CensusWorkflow(spark, folder).development
+    dev = shared(spark, CensusWorkflow, folder).development
     counts = dev.groupBy("label").count()
     # At most two label rows: the global window below covers the tiny aggregate only.
     w = Window.partitionBy()
@@ -285,7 +285,7 @@ def census_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_missing_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Null-or-'?' count per census field on development rows."""
-    dev = CensusWorkflow(spark, folder).development
+    dev = shared(spark, CensusWorkflow, folder).development
     aggs = []
     for f in FIELDS:
         miss = F.col(f).isNull() if f in NUMERIC else (F.col(f).isNull() | (F.col(f) == MISSING_MARKER))
@@ -306,14 +306,14 @@ def _level_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def census_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct levels ('?' counted) and null-or-'?' count per text column, development rows."""
-    dev = CensusWorkflow(spark, folder).development
+    dev = shared(spark, CensusWorkflow, folder).development
     return _level_counts(dev, TEXT).select(
         "feature", F.col("n_unique").cast("long"), (F.col("n_null") + F.col("n_marker")).cast("long").alias("n_missing"))
 
 
 def census_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per field: kind, distinct count, missing markers, and range for numeric fields."""
-    dev = CensusWorkflow(spark, folder).development
+    dev = shared(spark, CensusWorkflow, folder).development
     text = _level_counts(dev, TEXT).select(
         "feature", F.lit("categorical").alias("dtype"), F.col("n_unique").cast("long"),
         (F.col("n_null") + F.col("n_marker")).cast("long").alias("missing_markers"),
@@ -329,19 +329,19 @@ def census_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Development rows assigned to train or validation (25%, stratified, seed 42)."""
-    return CensusWorkflow(spark, folder).split_assignment
+    return shared(spark, CensusWorkflow, folder).split_assignment
 
 
 def census_split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and positive share per split: train, validation and the test file."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     return wf.labelled.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
                                             F.avg(F.col("label").cast("double")).alias("positive_share"))
 
 
 def census_imputation_values(spark: SparkSession, folder: str) -> DataFrame:
     """Train-fitted median per numeric field and mode per categorical field."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     rows = [(c, "median", wf.medians[c], None) for c in NUMERIC] + \
            [(c, "mode", None, wf.modes[c]) for c in CATEGORICAL]
     return spark.createDataFrame(rows, "feature string, kind string, value_num double, value_text string")
@@ -349,7 +349,7 @@ def census_imputation_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_country_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Mean train label per native country (after mode imputation), with the global train mean as fallback."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     return wf.country_stats.select(F.col("level").alias("native_country"), F.col("n").cast("long"),
                                    F.col("level_mean").alias("target_mean"),
                                    F.lit(float(wf.label_mean)).alias("fallback"))
@@ -357,19 +357,19 @@ def census_country_target_encoding(spark: SparkSession, folder: str) -> DataFram
 
 def census_distance_features(spark: SparkSession, folder: str, encoding: str = "target") -> DataFrame:
     """Every census row as a standardized vector, with all state learned from train rows."""
-    return CensusWorkflow(spark, folder).features(encoding)
+    return shared(spark, CensusWorkflow, folder).features(encoding)
 
 
 def census_knn_neighbors(spark: SparkSession, folder: str, k: int = 5, metric: str = "euclidean") -> DataFrame:
     """The k nearest train rows of each validation row; ties to the smaller train id."""
-    nb = CensusWorkflow(spark, folder).neighbours("validation", k, (metric,))
+    nb = shared(spark, CensusWorkflow, folder).neighbours("validation", k, (metric,))
     return nb.select("query_id", "rank", "train_id", "distance", "train_label")
 
 
 def census_knn_validation_metrics(spark: SparkSession, folder: str, k: int = 5,
                                   metric: str = "euclidean") -> DataFrame:
     """Validation accuracy, precision, recall, F1 and confusion counts of the k-NN vote."""
-    preds = CensusWorkflow(spark, folder).predictions("validation", [k], (metric,))
+    preds = shared(spark, CensusWorkflow, folder).predictions("validation", [k], (metric,))
     scored = metrics.binary_metrics(preds, "label", "prediction")
     return scored.select(F.lit(k).alias("k"), F.lit(metric).alias("metric"), "accuracy", "precision", "recall",
                          "f1", "tn", "fp", "fn", "tp")
@@ -377,7 +377,7 @@ def census_knn_validation_metrics(spark: SparkSession, folder: str, k: int = 5,
 
 def census_encoding_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """One-hot against target encoding of native_country under 5-NN, on validation rows."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     parts = []
     for strategy in ("onehot", "target"):
         n_features = len(wf.raw_features(strategy)[1])
@@ -390,12 +390,12 @@ def census_encoding_comparison(spark: SparkSession, folder: str, k: int = 5) ->
 
 def census_knn_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Validation metrics over 10 neighbour counts x 2 distances, with the best setting marked."""
-    return CensusWorkflow(spark, folder).sweep.drop("grid_order")
+    return shared(spark, CensusWorkflow, folder).sweep.drop("grid_order")
 
 
 def census_final_test(spark: SparkSession, folder: str) -> DataFrame:
     """Test-file metrics of the chosen k and distance, with train-only state and train-only candidates."""
-    return final_test(CensusWorkflow(spark, folder))
+    return final_test(shared(spark, CensusWorkflow, folder))
 
 
 def final_test(wf: CensusWorkflow) -> DataFrame:
@@ -407,14 +407,14 @@ def final_test(wf: CensusWorkflow) -> DataFrame:
 
 def census_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the final test predictions, with averages."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     return metrics.classification_report(wf.test_predictions, "label", "prediction")
 
 
 def census_distance_diagnostics(spark: SparkSession, folder: str, n_sample: int = 25,
                                 nearest_rank: int = 1) -> DataFrame:
     """Mean nearest, median and farthest train distance of a fixed validation sample, unscaled and scaled."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     parts = []
     for variant, scaled in (("unscaled", False), ("scaled", True)):
         feats = wf.features("target", scaled)
@@ -431,7 +431,7 @@ def census_distance_diagnostics(spark: SparkSession, folder: str, n_sample: int
 
 def census_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows identical to a train row, and held-out levels never seen in train."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     rows = wf.labelled
     held_splits = ["validation", "test"]
     train_rows = rows.filter(F.col("split") == "train").select(*FIELDS).distinct()
@@ -473,7 +473,7 @@ def matrix_check(feats: DataFrame, by: list[str], train_filter) -> DataFrame:
 
 def census_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per encoding and split: rows, vector length and completeness; fails on an inconsistent matrix."""
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     parts = []
     for enc in ("onehot", "target"):
         feats = wf.features(enc)
@@ -488,7 +488,7 @@ def census_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_level_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null levels per text column (HyperLogLog++), both files."""
-    recs = CensusWorkflow(spark, folder).records
+    recs = shared(spark, CensusWorkflow, folder).records
     row = recs.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in TEXT])
     return row.unpivot([], TEXT, "feature", "n_unique_approx").select(
         "feature", F.col("n_unique_approx").cast("long"))
@@ -501,7 +501,7 @@ def census_income_knn_job(spark: SparkSession, folder: str, out_dir: str | None
     below the session's checkpoint folder when not given).
     """
     out_dir = out_dir or scratch_path(spark, "census-income-knn")
-    wf = CensusWorkflow(spark, folder)
+    wf = shared(spark, CensusWorkflow, folder)
     write_table(wf.quarantine, f"{out_dir}/quarantine")
     write_table(wf.records, f"{out_dir}/records")
     for name, fn in (("numeric_profile", census_numeric_profile), ("class_balance", census_class_balance),

@@ -25,7 +25,7 @@ from leakless.operators import encode, logistic, metrics, split
 from leakless.operators.quantiles import exact_medians
 from leakless.plans.cars import coefficient_table
 from leakless.plans.census import matrix_check
-from leakless.session import checkpoint_root, scratch_path
+from leakless.session import shared, checkpoint_root, scratch_path
 from leakless.sources.bundle import load_bundle, save_bundle
 from leakless.sources.tables import read_table, write_json_document, write_table
 
@@ -429,7 +429,7 @@ def compare_scores(a: DataFrame, b: DataFrame, tol: float = 1e-6) -> DataFrame:
 
 def loan_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled loans with MIS_Status 0 or 1 (others quarantined), declared schema, index kept as id."""
-    return LoanWorkflow(spark, folder).accepted
+    return shared(spark, LoanWorkflow, folder).accepted
 
 
 def loan_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,12 +479,12 @@ def loan_quality_report(spark: SparkSession, folder: str, out_dir: str | None =
 
 def loan_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted loans split 70/15/15 stratified by outcome at both steps (seed 42)."""
-    return LoanWorkflow(spark, folder).split_assignment
+    return shared(spark, LoanWorkflow, folder).split_assignment
 
 
 def loan_split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and default rate per split."""
-    sa = LoanWorkflow(spark, folder).split_assignment
+    sa = shared(spark, LoanWorkflow, folder).split_assignment
     return sa.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
                                    F.avg(F.col(LABEL).cast("double")).alias("positive_share"))
 
@@ -501,13 +501,13 @@ def loan_engineered_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_role_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling role of each candidate column from its type and train cardinality."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     return spark.createDataFrame(wf.model.roles, "feature string, position int, role string, n_levels long")
 
 
 def loan_numeric_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Train median, then mean and sample std after filling, and the scale, per numeric column."""
-    m = LoanWorkflow(spark, folder).model
+    m = shared(spark, LoanWorkflow, folder).model
     rows = []
     for c in m.by_role("numeric"):
         rows.append((c, m.medians[c], m.means[c], m.stds[c], m.scales[c]))
@@ -517,7 +517,7 @@ def loan_numeric_scaling(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed (m = 50) target encodings of the high-cardinality columns, fitted on train."""
-    m = LoanWorkflow(spark, folder).model
+    m = shared(spark, LoanWorkflow, folder).model
     parts = [m.lookups[c].select(F.lit(c).alias("feature"), "level", F.col("n").cast("long"), "level_mean",
                                  "encoded", "fallback") for c in m.by_role("target")]
     out = parts[0]
@@ -528,19 +528,19 @@ def loan_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_onehot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Train levels of the one-hot columns with their generated column names and ordinals."""
-    m = LoanWorkflow(spark, folder).model
+    m = shared(spark, LoanWorkflow, folder).model
     rows = [(c, lv, f"{c}__{lv}", i) for c in m.by_role("onehot") for i, lv in enumerate(m.levels[c])]
     return spark.createDataFrame(rows, "feature string, level string, column_name string, ordinal int")
 
 
 def loan_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """``index, features`` for every labelled row, from train-fitted state in frozen column order."""
-    return LoanWorkflow(spark, folder).matrix.select(ID, "features")
+    return shared(spark, LoanWorkflow, folder).matrix.select(ID, "features")
 
 
 def loan_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, vector length and completeness for train, validation, test and the scoring input."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     scoring = wf.model.matrix(prepare(conform(read_holdout(spark, folder), with_label=False)), [ID]).withColumn(
         "split", F.lit("scoring"))
     both = wf.matrix.select("split", "features").unionByName(scoring.select("split", "features"))
@@ -552,7 +552,7 @@ def loan_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_logistic_grid(spark: SparkSession, folder: str) -> DataFrame:
     """60 penalised logistic fits scored by validation average precision and log loss."""
-    return _grid_table(LoanWorkflow(spark, folder), "logistic")
+    return _grid_table(shared(spark, LoanWorkflow, folder), "logistic")
 
 
 def _grid_table(wf: LoanWorkflow, family: str) -> DataFrame:
@@ -575,12 +575,12 @@ def _grid_table(wf: LoanWorkflow, family: str) -> DataFrame:
 
 def loan_glm_grid(spark: SparkSession, folder: str) -> DataFrame:
     """55 elastic-net logistic fits on standardised features, scored by validation average precision."""
-    return _grid_table(LoanWorkflow(spark, folder), "glm")
+    return _grid_table(shared(spark, LoanWorkflow, folder), "glm")
 
 
 def loan_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Best candidate of each family and the selected family (higher average precision; logistic on ties)."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     rows = []
     for fam in FAMILIES:
         res, best = wf.grid_results[fam]
@@ -591,19 +591,19 @@ def loan_model_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The macro-F1-best threshold i/100 of each family's best model on validation rows."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     return spark.createDataFrame([(fam, *wf.thresholds[fam]) for fam in FAMILIES],
                                  "family string, threshold double, macro_f1 double")
 
 
 def loan_binary_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """AUC, average precision, log loss and confusion counts of the selected model per split."""
-    return LoanWorkflow(spark, folder).evaluation()
+    return shared(spark, LoanWorkflow, folder).evaluation()
 
 
 def loan_coefficient_table(spark: SparkSession, folder: str, top: int = 15) -> DataFrame:
     """15 largest and 15 smallest coefficients of the selected model with odds ratios and the zero count."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     w, _ = wf.best_fit(wf.selected_family)
     table = coefficient_table(spark, wf.model.feature_names, w, top)
     return table.select("feature", "side", "coefficient", F.exp("coefficient").alias("odds_ratio"), "abs_coef",
@@ -612,7 +612,7 @@ def loan_coefficient_table(spark: SparkSession, folder: str, top: int = 15) -> D
 
 def loan_roc_auc_approx(spark: SparkSession, folder: str, bins: int = 100_000) -> DataFrame:
     """AUC of the selected model from scores binned to a fixed grid (pairs in one bin count half)."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     probs = wf.probabilities(wf.selected_family, ["validation", "test"])
     binned = probs.withColumn("binned", F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)) / bins)
     return metrics.ranking_metrics(binned, LABEL, "binned", by=["split"]).select(
@@ -621,7 +621,7 @@ def loan_roc_auc_approx(spark: SparkSession, folder: str, bins: int = 100_000) -
 
 def loan_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows equal to a train row (all columns but index), and held-out levels unseen in train."""
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     rows = wf.prepared
     held_splits = ["validation", "test"]
     compare = [c for c in rows.columns if c not in (ID, "split")]
@@ -659,7 +659,7 @@ def loan_sample(spark: SparkSession, folder: str, n: int = 40_000) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def train_and_save(spark: SparkSession, folder: str, bundle_dir: str) -> LoanWorkflow:
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     wf.save(bundle_dir)
     return wf
 
@@ -667,7 +667,7 @@ def train_and_save(spark: SparkSession, folder: str, bundle_dir: str) -> LoanWor
 def loan_default_training_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end training: quality, split, features, two tuned families, threshold, test, bundle and reports."""
     out_dir = out_dir or scratch_path(spark, "loan-default-training")
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     write_table(wf.quarantine, f"{out_dir}/quarantine")
     write_table(wf.accepted, f"{out_dir}/accepted")
     report = quality_report(spark, wf.raw)
@@ -729,7 +729,7 @@ def loan_score_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def loan_bundle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Scores before saving against scores after reloading the bundle in a new session."""
     out_dir = scratch_path(spark, "loan-bundle-round-trip")
-    wf = LoanWorkflow(spark, folder)
+    wf = shared(spark, LoanWorkflow, folder)
     holdout = read_holdout(spark, folder)
     before = LoanScorer(wf.bundle_params(), {f"te_{c}": wf.model.lookups[c] for c in wf.model.by_role("target")})
     for fam in FAMILIES:

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leakless") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leakless",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with settings suited to the library (AQE on, UI off)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -31,21 +32,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leakl
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="leakless-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The session's checkpoint folder; a fresh local one is chosen only when none is configured."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or tempfile.mkdtemp(prefix="leakless-ckpt-")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -57,3 +59,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+_SHARED: dict = {}
+
+
+def shared(spark: SparkSession, kind: type, folder: str):
+    """One workflow object per (session, workflow kind, input folder).
+
+    Workflows hold fitted state and checkpointed tables; sharing them lets
+    several reports of one job reuse a single fit instead of refitting.
+    """
+    key = (id(spark), kind.__qualname__, os.path.abspath(folder))
+    found = _SHARED.get(key)
+    if found is None or found.spark is not spark:
+        found = kind(spark, folder)
+        _SHARED[key] = found
+    return found
