@@ -437,9 +437,9 @@ def census_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     train_rows = rows.filter(F.col("split") == "train").select(*FIELDS).distinct()
     held = rows.filter(F.col("split").isin(*held_splits))
     cond = [held[f].eqNullSafe(train_rows[f]) for f in FIELDS]
-    shared = held.join(train_rows, cond, "left_semi").groupBy("split").count()
+    shared_counts = held.join(train_rows, cond, "left_semi").groupBy("split").count()
     grid = spark.createDataFrame([(s,) for s in held_splits], "split string")
-    shared_rows = grid.join(shared, "split", "left").select(
+    shared_rows = grid.join(shared_counts, "split", "left").select(
         F.lit("shared_rows").alias("check"), "split", F.lit(None).cast("string").alias("feature"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n"))
     imputed = wf.imputed(rows)
