@@ -19,14 +19,28 @@ from pyspark.sql import functions as F
 from leakless.plans.loans import LABEL, LoanScorer, rule_counts
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its (possibly remote) Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``table`` in ``folder`` (schema taken from the files)."""
-    glob = f"{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream the Parquet files of table ``table`` in ``folder`` (schema taken from the files).
+
+    The table is either a folder of part files (new files are new input) or a
+    single ``<table>.parquet`` file inside ``folder``.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def start_scoring(spark: SparkSession, folder: str, bundle_dir: str, model_type: str, out_path: str,
