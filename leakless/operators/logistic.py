@@ -61,14 +61,15 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, groups: np.ndarray,
-          cw: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Summed weighted loss, gradient and Hessian of every candidate at ``thetas``.
+          cw: np.ndarray, mean: np.ndarray, scale: np.ndarray,
+          with_hessian: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Summed weighted loss, gradient and (optionally) Hessian of every candidate at ``thetas``.
 
     ``thetas`` is K x (d+1) (intercept last); ``groups[k]`` is 1 when
     candidate k uses standardised features; ``cw`` is K x 2 class weights.
     """
     K, d1 = thetas.shape
-    size = K * (1 + d1 + d1 * d1)
+    size = K * (1 + d1 + (d1 * d1 if with_hessian else 0))
 
     def partial(batches):
         acc = np.zeros(size)
@@ -81,7 +82,7 @@ def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, group
             designs = [np.hstack([X, ones]), np.hstack([(X - mean) / scale, ones])]
             loss = acc[:K]
             grad = acc[K:K + K * d1].reshape(K, d1)
-            hess = acc[K + K * d1:].reshape(K, d1, d1)
+            hess = acc[K + K * d1:].reshape(K, d1, d1) if with_hessian else None
             for g in (0, 1):
                 ks = np.nonzero(groups == g)[0]
                 if ks.size == 0:
@@ -92,9 +93,10 @@ def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, group
                 V = np.where(y[:, None] > 0.5, cw[ks, 1][None, :], cw[ks, 0][None, :])
                 loss[ks] += np.sum(V * (_softplus(Z) - y[:, None] * Z), axis=0)
                 grad[ks] += (Xa.T @ (V * (P - y[:, None]))).T
-                Wt = V * P * (1.0 - P)
-                for j, k in enumerate(ks):
-                    hess[k] += (Xa * Wt[:, j:j + 1]).T @ Xa
+                if hess is not None:
+                    Wt = V * P * (1.0 - P)
+                    for j, k in enumerate(ks):
+                        hess[k] += (Xa * Wt[:, j:j + 1]).T @ Xa
         chunks = [acc[i:i + _CHUNK] for i in range(0, size, _CHUNK)]
         yield pd.DataFrame({"chunk": np.arange(len(chunks), dtype=np.int64), "part": chunks})
 
@@ -107,7 +109,8 @@ def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, group
         start = r["chunk"] * _CHUNK
         vals = np.asarray(r["s"])
         flat[start:start + len(vals)] = vals
-    return (flat[:K], flat[K:K + K * d1].reshape(K, d1), flat[K + K * d1:].reshape(K, d1, d1))
+    hess = flat[K + K * d1:].reshape(K, d1, d1) if with_hessian else None
+    return flat[:K], flat[K:K + K * d1].reshape(K, d1), hess
 
 
 def _objective(loss: np.ndarray, thetas: np.ndarray, lam: np.ndarray, alpha: np.ndarray,
@@ -164,9 +167,14 @@ def _newton_targets(thetas, grad, hess, lam, alpha, total_w, cd_sweeps: int = 15
 
 
 def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candidate],
-             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 30,
-             tol: float = 1e-8) -> list[tuple[np.ndarray, float]]:
-    """Fit every candidate; returns ``(coefficients, intercept)`` on the raw feature columns."""
+             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 40,
+             tol: float = 1e-8, hessian_every: int = 3) -> list[tuple[np.ndarray, float]]:
+    """Fit every candidate; returns ``(coefficients, intercept)`` on the raw feature columns.
+
+    Hessians are refreshed every ``hessian_every`` passes (and after a
+    rejected step); other passes compute only losses and gradients, which fix
+    the optimum, so a lagged Hessian changes the path, not the answer.
+    """
     d = train.select(F.max(F.size(features))).collect()[0][0] or 0
     K, d1 = len(candidates), d + 1
     counts = {r[0]: r[1] for r in train.groupBy(F.col(label).cast("int")).count().collect()}
@@ -187,11 +195,17 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
     step_to = thetas.copy()
     shrink = np.ones(K)
     active = np.ones(K, dtype=bool)
-    for _ in range(max_passes):
+    hessians = np.zeros((K, d1, d1))
+    stale = np.ones(K, dtype=bool)
+    for number in range(max_passes):
         ks = np.nonzero(active)[0]
         if ks.size == 0:
             break
-        loss, grad, hess = _pass(train, features, label, thetas[ks], groups[ks], cw[ks], mean, scale)
+        refresh = number % hessian_every == 0 or bool(stale[ks].any())
+        loss, grad, hess = _pass(train, features, label, thetas[ks], groups[ks], cw[ks], mean, scale, refresh)
+        if refresh:
+            hessians[ks] = hess
+            stale[ks] = False
         obj = _objective(loss, thetas[ks], lam[ks], alpha[ks], total_w[ks])
         improved = obj <= best[ks]
         for j, k in enumerate(ks):
@@ -201,8 +215,9 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
                 if np.isfinite(gain) and gain <= tol * max(abs(obj[j]), 1e-300):
                     active[k] = False
             else:
-                # The full step overshot: retry a shorter step from the last accepted point.
+                # The step overshot: retry a shorter one and refresh the curvature.
                 shrink[k] *= 0.5
+                stale[k] = True
                 if shrink[k] < 1e-6:
                     active[k] = False
                     continue
@@ -211,7 +226,7 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
         if fresh.size:
             pos = {k: j for j, k in enumerate(ks)}
             idx = [pos[k] for k in fresh]
-            target = _newton_targets(thetas[fresh], grad[idx], hess[idx], lam[fresh], alpha[fresh],
+            target = _newton_targets(thetas[fresh], grad[idx], hessians[fresh], lam[fresh], alpha[fresh],
                                      total_w[fresh])
             step_from[fresh] = thetas[fresh]
             step_to[fresh] = target

@@ -259,21 +259,26 @@ class LoanWorkflow:
         return self.matrix.filter(F.col("split") == "train").select("features", LABEL)
 
     @cached_property
-    def logistic_fits(self) -> list:
-        """The 60 penalised fits, all solved together by batched proximal Newton passes."""
+    def all_fits(self) -> list:
+        """All 115 candidates (60 penalised, then 55 elastic-net on standardised columns) in one batched solve."""
         counts = split.class_counts(self.train_matrix, LABEL)
         n = sum(counts.values())
         balanced = (n / (2.0 * counts.get(0, 1)), n / (2.0 * counts.get(1, 1)))
         cands = [logistic.Candidate(s["reg"], s["enet"], balanced if s["weighted"] else (1.0, 1.0))
                  for s in self.logistic_specs]
-        return logistic.fit_grid(self.train_matrix, "features", LABEL, cands)
+        cands += [logistic.Candidate(s["reg"], s["enet"], standardized=True) for s in self.glm_specs]
+        mean, std = self.glm_scaling
+        return logistic.fit_grid(self.train_matrix, "features", LABEL, cands, mean=mean, scale=std)
+
+    @cached_property
+    def logistic_fits(self) -> list:
+        """The 60 penalised fits: C x class weight x penalty."""
+        return self.all_fits[:len(self.logistic_specs)]
 
     @cached_property
     def glm_fits(self) -> list:
         """The 55 elastic-net fits on columns standardised by train mean and population std."""
-        mean, std = self.glm_scaling
-        cands = [logistic.Candidate(s["reg"], s["enet"], standardized=True) for s in self.glm_specs]
-        return logistic.fit_grid(self.train_matrix, "features", LABEL, cands, mean=mean, scale=std)
+        return self.all_fits[len(self.logistic_specs):]
 
     def family_fits(self, family: str) -> list:
         return self.logistic_fits if family == "logistic" else self.glm_fits
