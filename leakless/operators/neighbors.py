@@ -8,10 +8,12 @@ work spread and bounded and never materialises the pairs as rows:
    block counts chosen from the row counts so each block is a bounded size.
 2. Each query row is sent to the ``T`` cells of its row of the grid and each
    candidate to the ``Q`` cells of its column, and the two sides are
-   co-grouped by cell.  One task sees one query block and one candidate block,
-   computes exact distances with NumPy (differences, not the dot-product
-   expansion, so near-ties keep their order) and keeps the local top ``k`` per
-   query with ties broken by the smaller candidate id.
+   co-grouped by cell.  One task sees one query block and one candidate block
+   and keeps the local top ``k`` per query, ties broken by the smaller
+   candidate id.  Euclidean candidates are preselected with one BLAS product
+   (``|q|² + |t|² - 2 q·t``) and a safe error margin, then measured exactly by
+   summed squared differences, so near-ties keep their exact order; Manhattan
+   distances are summed directly.
 3. A ``row_number`` window per query over the ``T x k`` survivors gives the
    global top ``k``; Spark prunes it with a group limit before the shuffle.
 
@@ -37,7 +39,10 @@ def _block_count(n: int, rows_per_block: int) -> int:
 
 
 def _pairwise(q: np.ndarray, t: np.ndarray, metric: str, chunk_elems: int = 4_000_000):
-    """Exact distances between each query row and every candidate row, chunked by queries."""
+    """Exact distances between each query row and every candidate row, chunked by queries.
+
+    Used for Manhattan distance, which has no inner-product shortcut.
+    """
     nq, nt = q.shape[0], t.shape[0]
     d = max(1, q.shape[1])
     step = max(1, chunk_elems // max(1, nt * d))
@@ -63,6 +68,41 @@ def _top_k(dist_row: np.ndarray, ids: np.ndarray, k: int):
     return cand[order[:k]]
 
 
+def _euclidean_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, chunk_elems: int = 4_000_000):
+    """Exact Euclidean top ``k`` per query: BLAS preselection, then direct differences.
+
+    ``|q|² + |t|² - 2 q·t`` ranks candidates fast but with rounding error of
+    order ``d·eps·(|q|² + |t|²)``.  Every candidate within a margin far above
+    twice that error of the k-th smallest estimate is kept, and only those are
+    measured exactly (summed squared differences), so ties and near-ties are
+    ordered exactly as the direct computation orders them.
+    """
+    nq, nt = q.shape[0], t.shape[0]
+    qn = np.einsum("ij,ij->i", q, q)
+    tn = np.einsum("ij,ij->i", t, t)
+    tn_max = float(tn.max(initial=0.0))
+    step = max(1, chunk_elems // max(1, nt))
+    out_rows, out_idx, out_dist = [], [], []
+    for s in range(0, nq, step):
+        block = q[s:s + step]
+        d2 = qn[s:s + step, None] + tn[None, :] - 2.0 * (block @ t.T)
+        for i in range(block.shape[0]):
+            row = d2[i]
+            if nt <= k:
+                cand = np.arange(nt)
+            else:
+                kth = np.partition(row, k - 1)[k - 1]
+                margin = 1e-9 * (qn[s + i] + tn_max) + 1e-12
+                cand = np.nonzero(row <= kth + margin)[0]
+            diff = t[cand] - block[i]
+            exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            order = np.lexsort((tids[cand], exact))[:k]
+            out_rows.append(np.full(len(order), s + i))
+            out_idx.append(cand[order])
+            out_dist.append(exact[order])
+    return np.concatenate(out_rows), np.concatenate(out_idx), np.concatenate(out_dist)
+
+
 def _cell_search(k: int, metrics: tuple[str, ...]):
     def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or tpdf.empty:
@@ -75,6 +115,14 @@ def _cell_search(k: int, metrics: tuple[str, ...]):
         labels = tpdf["label"].to_numpy(dtype=np.int64)
         parts = []
         for metric in metrics:
+            if metric == "euclidean":
+                iq, it, dd = _euclidean_top_k(q, t, tids, k)
+                ranks = np.concatenate([np.arange(1, c + 1) for c in np.bincount(iq, minlength=len(qids))
+                                        if c > 0]) if len(iq) else np.zeros(0, dtype=np.int64)
+                parts.append(pd.DataFrame({
+                    "query_id": qids[iq], "metric": metric, "rank": ranks.astype(np.int32),
+                    "train_id": tids[it], "distance": dd, "train_label": labels[it].astype(np.int32)}))
+                continue
             dist = _pairwise(q, t, metric)
             rows_q, rows_t, ranks = [], [], []
             for i in range(len(qids)):
@@ -113,6 +161,11 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, .
                       F.col(label).cast("int").alias("label"))
          .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(n_tb)).cast("int"))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    # Distance work is heavy per byte shuffled, so the cell partitioning is explicit:
+    # adaptive execution would otherwise merge the small-looking cells into one task.
+    cells = n_qb * n_tb
+    q = q.repartition(cells, "qb", "tb")
+    t = t.repartition(cells, "qb", "tb")
     local = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
              .applyInPandas(_cell_search(k, tuple(metrics)), NEIGHBOR_SCHEMA))
     if n_tb == 1:

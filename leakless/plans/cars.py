@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from leakless.operators import encode, linear, metrics, split
 from leakless.plans.census import matrix_check, numeric_profile
-from leakless.session import shared, checkpoint_root, scratch_path
-from leakless.sources.tables import read_table, write_table
+from leakless.session import checkpoint_root, scratch_path, shared
+from leakless.sources.tables import balanced, read_table, write_table
 
 ID = "listing_id"
 LABEL = "price"
@@ -88,7 +88,9 @@ class CarWorkflow:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self.listings.join(self.split_assignment, ID)
+        """Deduplicated listings with their split, checkpointed: every fit reads it."""
+        checkpoint_root(self.spark)
+        return self.listings.join(self.split_assignment, ID).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -179,7 +181,7 @@ class CarWorkflow:
     def stored_matrix(self) -> DataFrame:
         """The matrix checkpointed once: the Gram pass and every scoring pass read it."""
         checkpoint_root(self.spark)
-        return self.matrix.checkpoint()
+        return balanced(self.matrix).checkpoint()
 
     @cached_property
     def gram(self) -> linear.GramStats:
@@ -518,7 +520,7 @@ class FactorModel:
     def fit(self, lambdas: list[float]) -> dict:
         rows = self.entries(self.wf.rows)
         checkpoint_root(self.wf.spark)
-        rows = rows.checkpoint()
+        rows = balanced(rows).checkpoint()
         self.rows = rows
         g = linear.sparse_gram(rows.filter(F.col("split") == "train"), "entries", LABEL, self.d)
         fits = {}

@@ -21,8 +21,8 @@ from leakless.functions.clean import binarize_label, clean_label_text, strip, to
 from leakless.functions.hashing import order_key
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
-from leakless.session import shared, scratch_path
-from leakless.sources.tables import read_table, write_table
+from leakless.session import checkpoint_root, scratch_path, shared
+from leakless.sources.tables import balanced, read_table, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
           "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
@@ -96,10 +96,11 @@ class CensusWorkflow:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Every record with its split; test-file rows are 'test'."""
+        """Every record with its split (test-file rows are 'test'), checkpointed: every fit reads it."""
         dev = self.development.join(self.split_assignment.select("row_id", "split"), "row_id")
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
-        return dev.unionByName(test)
+        checkpoint_root(self.spark)
+        return dev.unionByName(test).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -185,9 +186,8 @@ class CensusWorkflow:
         key = (encoding, scaled)
         cache = self.__dict__.setdefault("_stored", {})
         if key not in cache:
-            from leakless.session import checkpoint_root
             checkpoint_root(self.spark)
-            cache[key] = self.features(encoding, scaled).checkpoint()
+            cache[key] = balanced(self.features(encoding, scaled)).checkpoint()
         return cache[key]
 
     def neighbours(self, queries: str, k: int, metrics_: tuple[str, ...], encoding: str = "target") -> DataFrame:

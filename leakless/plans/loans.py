@@ -25,9 +25,9 @@ from leakless.operators import encode, logistic, metrics, split
 from leakless.operators.quantiles import exact_medians
 from leakless.plans.cars import coefficient_table
 from leakless.plans.census import matrix_check
-from leakless.session import shared, checkpoint_root, scratch_path
+from leakless.session import checkpoint_root, scratch_path, shared
 from leakless.sources.bundle import load_bundle, save_bundle
-from leakless.sources.tables import read_table, write_json_document, write_table
+from leakless.sources.tables import balanced, read_table, write_json_document, write_table
 
 ID = "index"
 LABEL = "MIS_Status"
@@ -207,8 +207,10 @@ class LoanWorkflow:
 
     @cached_property
     def prepared(self) -> DataFrame:
+        """Accepted rows with split, engineered and cleaned, checkpointed: every fit reads it."""
         rows = self.accepted.join(self.split_assignment.select(ID, "split"), ID)
-        return prepare(rows)
+        checkpoint_root(self.spark)
+        return prepare(rows).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -222,7 +224,7 @@ class LoanWorkflow:
     def matrix(self) -> DataFrame:
         """Every labelled row's model matrix, checkpointed once for the many fits that read it."""
         checkpoint_root(self.spark)
-        return self.model.matrix(self.prepared, [ID, "split", LABEL]).checkpoint()
+        return balanced(self.model.matrix(self.prepared, [ID, "split", LABEL])).checkpoint()
 
     @cached_property
     def n_train(self) -> int:

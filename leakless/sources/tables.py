@@ -18,9 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in fewer partitions.
+
+    A table stored as one large row group scans as a single task, and every
+    narrow step after it would run on one core.  Inputs that already split
+    into at least ``defaultParallelism`` partitions are left untouched (no
+    shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``folder``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read the Parquet table ``name`` from ``folder``, spread over the cluster's cores."""
+    return balanced(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], comment: str | None = None) -> DataFrame:
