@@ -167,7 +167,7 @@ def _newton_targets(thetas, grad, hess, lam, alpha, total_w, cd_sweeps: int = 15
 
 
 def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candidate],
-             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 40,
+             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 25,
              tol: float = 1e-8, hessian_every: int = 3) -> list[tuple[np.ndarray, float]]:
     """Fit every candidate; returns ``(coefficients, intercept)`` on the raw feature columns.
 

@@ -96,11 +96,15 @@ def log_loss(df: DataFrame, label: str, score: str, by: list[str] | None = None)
 
 
 def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None = None,
-                    buckets: int = _SCORE_BUCKETS) -> DataFrame:
+                    rows_per_bucket: int = 200_000, max_buckets: int = _SCORE_BUCKETS) -> DataFrame:
     """Exact ROC AUC (ties count half) and average precision per group.
 
     Average precision is the step sum of ``(R_k - R_{k-1}) * P_k`` over
-    distinct scores in descending order.
+    distinct scores in descending order.  Running counts come from windows
+    over score-range buckets sized so that each holds about
+    ``rows_per_bucket`` distinct scores; bucket totals are prefix-summed into
+    a small offsets table.  Groups (splits, candidates) must be few: their
+    totals are collected.
     """
     by = list(by or [])
     whole = not by
@@ -110,19 +114,32 @@ def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None
     distinct = df.groupBy(*by, s.alias("s")).agg(
         F.sum(col(label).cast("long")).alias("pos"), F.sum((1 - col(label)).cast("long")).alias("neg"))
     totals = distinct.groupBy(*by).agg(F.min("s").alias("smin"), F.max("s").alias("smax"),
-                                       F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    width = F.when(F.col("smax") > F.col("smin"), F.col("smax") - F.col("smin")).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((F.col("smax") - F.col("s")) / width * buckets), F.lit(buckets - 1)).cast("int")
-    # One totals row per group: groups are splits or candidates, a bounded set.
-    keyed = distinct.join(F.broadcast(totals), by).withColumn("b", bucket)
-    btot = keyed.groupBy(*by, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    before = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = btot.select(*by, "b", F.coalesce(F.sum("bpos").over(before), F.lit(0)).alias("opos"),
-                          F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("oneg"))
-    ranked = keyed.join(F.broadcast(offsets), [*by, "b"])
-    upto = Window.partitionBy(*by, "b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (ranked.withColumn("cpos", F.col("opos") + F.sum("pos").over(upto))
-              .withColumn("cneg", F.col("oneg") + F.sum("neg").over(upto)))
+                                       F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                       F.count(F.lit(1)).alias("distinct")).collect()
+    largest = max((r["distinct"] for r in totals), default=0)
+    buckets = max(1, min(max_buckets, math.ceil(largest / rows_per_bucket)))
+    spark = df.sparkSession
+    schema = distinct.select(*by).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    small = spark.createDataFrame([tuple(r[c] for c in by) + (r["smin"], r["smax"], r["P"], r["N"])
+                                   for r in totals], f"{schema}, smin double, smax double, P long, N long")
+    keyed = distinct.join(F.broadcast(small), by)
+    if buckets == 1:
+        upto = Window.partitionBy(*by).orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = keyed.withColumn("cpos", F.sum("pos").over(upto)).withColumn("cneg", F.sum("neg").over(upto))
+    else:
+        width = F.when(F.col("smax") > F.col("smin"), F.col("smax") - F.col("smin")).otherwise(F.lit(1.0))
+        bucket = F.least(F.floor((F.col("smax") - F.col("s")) / width * buckets), F.lit(buckets - 1)).cast("int")
+        keyed = keyed.withColumn("b", bucket)
+        btot = keyed.groupBy(*by, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
+        before = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = btot.select(*by, "b", F.coalesce(F.sum("bpos").over(before), F.lit(0)).alias("opos"),
+                              F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("oneg"))
+        if len(totals) * buckets <= 1_000_000:
+            offsets = F.broadcast(offsets)
+        upto = Window.partitionBy(*by, "b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (keyed.join(offsets, [*by, "b"])
+                  .withColumn("cpos", F.col("opos") + F.sum("pos").over(upto))
+                  .withColumn("cneg", F.col("oneg") + F.sum("neg").over(upto)))
     auc_terms = F.col("pos") * (F.col("N") - F.col("cneg") + 0.5 * F.col("neg"))
     ap_terms = F.col("pos") / F.col("P") * F.col("cpos") / (F.col("cpos") + F.col("cneg"))
     out = ranked.groupBy(*by).agg(

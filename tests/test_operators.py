@@ -184,7 +184,7 @@ def test_ranking_metrics_match_brute_force_with_ties(spark):
     y = rng.integers(0, 2, 600)
     p = np.round(rng.random(600), 2)  # many tied scores
     df = spark.createDataFrame(pd.DataFrame({"y": y, "p": p}))
-    r = metrics.ranking_metrics(df, "y", "p", buckets=16).collect()[0]
+    r = metrics.ranking_metrics(df, "y", "p", rows_per_bucket=10).collect()[0]
     pos, neg = p[y == 1], p[y == 0]
     auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     ap, prev_r = 0.0, 0.0
@@ -196,6 +196,9 @@ def test_ranking_metrics_match_brute_force_with_ties(spark):
         prev_r = rec
     assert r["auc"] == pytest.approx(auc, abs=1e-12)
     assert r["average_precision"] == pytest.approx(ap, abs=1e-12)
+    one = metrics.ranking_metrics(df, "y", "p").collect()[0]
+    assert one["auc"] == pytest.approx(auc, abs=1e-12)
+    assert one["average_precision"] == pytest.approx(ap, abs=1e-12)
 
 
 def test_threshold_bins_exact_on_decimal_grid(spark):
