@@ -38,36 +38,6 @@ def _block_count(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / rows_per_block))
 
 
-def _pairwise(q: np.ndarray, t: np.ndarray, metric: str, chunk_elems: int = 4_000_000):
-    """Exact distances between each query row and every candidate row, chunked by queries.
-
-    Used for Manhattan distance, which has no inner-product shortcut.
-    """
-    nq, nt = q.shape[0], t.shape[0]
-    d = max(1, q.shape[1])
-    step = max(1, chunk_elems // max(1, nt * d))
-    out = np.empty((nq, nt), dtype=np.float64)
-    for s in range(0, nq, step):
-        diff = q[s:s + step, None, :] - t[None, :, :]
-        if metric == "euclidean":
-            out[s:s + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        else:
-            out[s:s + step] = np.abs(diff).sum(axis=2)
-    return out
-
-
-def _top_k(dist_row: np.ndarray, ids: np.ndarray, k: int):
-    """Indices of the ``k`` smallest distances, ties by the smaller id."""
-    n = dist_row.shape[0]
-    if n <= k:
-        cand = np.arange(n)
-    else:
-        kth = np.partition(dist_row, k - 1)[k - 1]
-        cand = np.nonzero(dist_row <= kth)[0]
-    order = np.lexsort((ids[cand], dist_row[cand]))
-    return cand[order[:k]]
-
-
 def _euclidean_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, chunk_elems: int = 4_000_000):
     """Exact Euclidean top ``k`` per query: BLAS preselection, then direct differences.
 
@@ -103,7 +73,52 @@ def _euclidean_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, chu
     return np.concatenate(out_rows), np.concatenate(out_idx), np.concatenate(out_dist)
 
 
+def _manhattan_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, chunk_elems: int = 262_144):
+    """Exact Manhattan top ``k`` per query: float32 preselection, then float64 sums.
+
+    Distances are first accumulated one dimension at a time in float32 over
+    cache-sized blocks.  Their error is below ``d·2⁻²³·(|q|₁ + |t|₁)``; every
+    candidate within a margin well above twice that of the k-th smallest
+    estimate is re-measured in float64, so the final order is exact.
+    """
+    nq, nt = q.shape[0], t.shape[0]
+    d = q.shape[1]
+    q32 = q.astype(np.float32)
+    tT = np.ascontiguousarray(t.T.astype(np.float32))
+    q1 = np.abs(q).sum(axis=1)
+    t1_max = float(np.abs(t).sum(axis=1).max(initial=0.0))
+    slack = max(1e-4, 4.0 * d * 2.0 ** -23)
+    step = max(1, chunk_elems // max(1, nt))
+    out_rows, out_idx, out_dist = [], [], []
+    acc = np.empty((step, nt), dtype=np.float32)
+    tmp = np.empty((step, nt), dtype=np.float32)
+    for s in range(0, nq, step):
+        block = q32[s:s + step]
+        c = block.shape[0]
+        a, b = acc[:c], tmp[:c]
+        a.fill(0.0)
+        for j in range(d):
+            np.subtract(block[:, j:j + 1], tT[j][None, :], out=b)
+            np.abs(b, out=b)
+            a += b
+        for i in range(c):
+            row = a[i]
+            if nt <= k:
+                cand = np.arange(nt)
+            else:
+                kth = float(np.partition(row, k - 1)[k - 1])
+                cand = np.nonzero(row <= kth + slack * (q1[s + i] + t1_max) + 1e-12)[0]
+            exact = np.abs(t[cand] - q[s + i]).sum(axis=1)
+            order = np.lexsort((tids[cand], exact))[:k]
+            out_rows.append(np.full(len(order), s + i))
+            out_idx.append(cand[order])
+            out_dist.append(exact[order])
+    return np.concatenate(out_rows), np.concatenate(out_idx), np.concatenate(out_dist)
+
+
 def _cell_search(k: int, metrics: tuple[str, ...]):
+    searches = {"euclidean": _euclidean_top_k, "manhattan": _manhattan_top_k}
+
     def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or tpdf.empty:
             return pd.DataFrame({c: [] for c in ["query_id", "metric", "rank", "train_id", "distance",
@@ -115,26 +130,12 @@ def _cell_search(k: int, metrics: tuple[str, ...]):
         labels = tpdf["label"].to_numpy(dtype=np.int64)
         parts = []
         for metric in metrics:
-            if metric == "euclidean":
-                iq, it, dd = _euclidean_top_k(q, t, tids, k)
-                ranks = np.concatenate([np.arange(1, c + 1) for c in np.bincount(iq, minlength=len(qids))
-                                        if c > 0]) if len(iq) else np.zeros(0, dtype=np.int64)
-                parts.append(pd.DataFrame({
-                    "query_id": qids[iq], "metric": metric, "rank": ranks.astype(np.int32),
-                    "train_id": tids[it], "distance": dd, "train_label": labels[it].astype(np.int32)}))
-                continue
-            dist = _pairwise(q, t, metric)
-            rows_q, rows_t, ranks = [], [], []
-            for i in range(len(qids)):
-                top = _top_k(dist[i], tids, k)
-                rows_q.append(np.full(len(top), i))
-                rows_t.append(top)
-                ranks.append(np.arange(1, len(top) + 1))
-            iq = np.concatenate(rows_q)
-            it = np.concatenate(rows_t)
+            iq, it, dd = searches[metric](q, t, tids, k)
+            counts = np.bincount(iq, minlength=len(qids))
+            ranks = np.concatenate([np.arange(1, c + 1) for c in counts if c > 0])
             parts.append(pd.DataFrame({
-                "query_id": qids[iq], "metric": metric, "rank": np.concatenate(ranks).astype(np.int32),
-                "train_id": tids[it], "distance": dist[iq, it], "train_label": labels[it].astype(np.int32)}))
+                "query_id": qids[iq], "metric": metric, "rank": ranks.astype(np.int32),
+                "train_id": tids[it], "distance": dd, "train_label": labels[it].astype(np.int32)}))
         return pd.concat(parts, ignore_index=True)
     return search
 
