@@ -210,15 +210,33 @@ def dot(features: Column, w: np.ndarray, intercept: float) -> Column:
     return _dot_with(features, _weights(w), F.lit(float(intercept)))
 
 
+def candidate_scores(features: Column, candidates: list[tuple], link: str = "identity") -> Column:
+    """``array<double>`` of every candidate's prediction for a row, from one Arrow-batched matmul.
+
+    The coefficient matrix (candidates x features) is small and travels with
+    the function; each batch of rows is scored by a single NumPy product,
+    far cheaper than per-element higher-order expressions for many candidates.
+    """
+    W = np.array([np.asarray(w, dtype=np.float64) for w, _ in candidates])
+    b = np.array([float(c) for _, c in candidates])
+
+    @F.pandas_udf("array<double>")
+    def score(batch: pd.Series) -> pd.Series:
+        if batch.empty:
+            return pd.Series([], dtype=object)
+        X = np.stack(batch.to_numpy()).astype(np.float64)
+        Z = X @ W.T + b
+        if link == "logistic":
+            Z = 1.0 / (1.0 + np.exp(-Z))
+        return pd.Series(list(Z))
+
+    return score(features)
+
+
 def score_candidates(df: DataFrame, features: str, candidates: list[tuple], keep: list[str]) -> DataFrame:
     """One row per (input row, candidate) with ``candidate`` index and ``prediction``.
 
-    ``candidates`` are ``(w, intercept)`` pairs; all are scored in one pass
-    over the rows, with the coefficient matrix inlined as a literal.
+    ``candidates`` are ``(w, intercept)`` pairs; all are scored in one pass.
     """
-    fcol = F.col(features)
-    table = F.array(*[F.struct(F.lit(i).alias("candidate"), _weights(w).alias("w"),
-                               F.lit(float(b)).alias("b")) for i, (w, b) in enumerate(candidates)])
-    preds = F.transform(table, lambda c: F.struct(c["candidate"].alias("candidate"),
-                                                  _dot_with(fcol, c["w"], c["b"]).alias("prediction")))
-    return df.select(*keep, F.explode(preds).alias("c")).select(*keep, "c.candidate", "c.prediction")
+    scored = df.select(*keep, candidate_scores(F.col(features), candidates).alias("_p"))
+    return scored.select(*keep, F.posexplode("_p").alias("candidate", "prediction"))

@@ -13,7 +13,9 @@ candidate at once:
 2. On the driver, each candidate takes a Newton step on its penalised
    quadratic model: a linear solve for pure L2, coordinate descent for L1 and
    elastic net (run for all candidates together, vectorised over candidates).
-   A step that raises the objective is halved at the next pass.
+   A step that raises the objective is halved at the next pass.  Hessians
+   are refreshed every few passes and built in single precision: they shape
+   the steps, while the exact double-precision gradients fix the optimum.
 
 Compared with one L-BFGS fit per candidate (about a hundred passes each) the
 whole grid needs a few dozen passes.  The objective of a candidate is
@@ -37,7 +39,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakless.operators.linear import _dot_with, _weights
+from leakless.operators.linear import _dot_with, _weights, candidate_scores
 
 _CHUNK = 8192
 
@@ -94,9 +96,11 @@ def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, group
                 loss[ks] += np.sum(V * (_softplus(Z) - y[:, None] * Z), axis=0)
                 grad[ks] += (Xa.T @ (V * (P - y[:, None]))).T
                 if hess is not None:
-                    Wt = V * P * (1.0 - P)
+                    # Curvature only shapes the step, never the optimum: single precision suffices.
+                    Xf = Xa.astype(np.float32)
+                    Wt = (V * P * (1.0 - P)).astype(np.float32)
                     for j, k in enumerate(ks):
-                        hess[k] += (Xa * Wt[:, j:j + 1]).T @ Xa
+                        hess[k] += ((Xf * Wt[:, j:j + 1]).T @ Xf).astype(np.float64)
         chunks = [acc[i:i + _CHUNK] for i in range(0, size, _CHUNK)]
         yield pd.DataFrame({"chunk": np.arange(len(chunks), dtype=np.int64), "part": chunks})
 
@@ -168,7 +172,7 @@ def _newton_targets(thetas, grad, hess, lam, alpha, total_w, cd_sweeps: int = 15
 
 def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candidate],
              mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 25,
-             tol: float = 1e-8, hessian_every: int = 3) -> list[tuple[np.ndarray, float]]:
+             tol: float = 1e-8, hessian_every: int = 4) -> list[tuple[np.ndarray, float]]:
     """Fit every candidate; returns ``(coefficients, intercept)`` on the raw feature columns.
 
     Hessians are refreshed every ``hessian_every`` passes (and after a
@@ -248,11 +252,6 @@ def probability(features: Column, w: np.ndarray, b: float) -> Column:
 
 
 def score_grid(df: DataFrame, features: str, fits: list[tuple[np.ndarray, float]], keep: list[str]) -> DataFrame:
-    """One row per (input row, candidate): ``candidate`` (0-based) and ``probability``."""
-    fcol = F.col(features)
-    table = F.array(*[F.struct(F.lit(i).alias("candidate"), _weights(w).alias("w"), F.lit(float(b)).alias("b"))
-                      for i, (w, b) in enumerate(fits)])
-    probs = F.transform(table, lambda c: F.struct(
-        c["candidate"].alias("candidate"),
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot_with(fcol, c["w"], c["b"])))).alias("probability")))
-    return df.select(*keep, F.explode(probs).alias("c")).select(*keep, "c.candidate", "c.probability")
+    """One row per (input row, candidate): ``candidate`` (0-based) and ``probability``, in one pass."""
+    scored = df.select(*keep, candidate_scores(F.col(features), fits, link="logistic").alias("_p"))
+    return scored.select(*keep, F.posexplode("_p").alias("candidate", "probability"))

@@ -90,7 +90,7 @@ class CarWorkflow:
     def rows(self) -> DataFrame:
         """Deduplicated listings with their split, checkpointed: every fit reads it."""
         checkpoint_root(self.spark)
-        return self.listings.join(self.split_assignment, ID).checkpoint()
+        return balanced(self.listings.join(self.split_assignment, ID)).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:

@@ -100,7 +100,7 @@ class CensusWorkflow:
         dev = self.development.join(self.split_assignment.select("row_id", "split"), "row_id")
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
         checkpoint_root(self.spark)
-        return dev.unionByName(test).checkpoint()
+        return balanced(dev.unionByName(test)).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:

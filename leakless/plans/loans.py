@@ -210,7 +210,7 @@ class LoanWorkflow:
         """Accepted rows with split, engineered and cleaned, checkpointed: every fit reads it."""
         rows = self.accepted.join(self.split_assignment.select(ID, "split"), ID)
         checkpoint_root(self.spark)
-        return prepare(rows).checkpoint()
+        return balanced(prepare(rows)).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:
