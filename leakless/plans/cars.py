@@ -237,9 +237,19 @@ class CarWorkflow:
 
 # ---------------------------------------------------------------- queries
 
-def car_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated listings with id-only duplicates collapsed (smallest id kept, ``copies`` counted)."""
-    return shared(spark, CarWorkflow, folder).listings
+def car_listing_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validated listings with id-only duplicates collapsed (smallest id kept, ``copies`` counted).
+
+    Writes the deduplicated table to ``<out_dir>/listings`` and the number of
+    dropped duplicates to ``<out_dir>/dropped_duplicates``; returns the table.
+    """
+    out_dir = out_dir or scratch_path(spark, "car-listing-ingest")
+    wf = shared(spark, CarWorkflow, folder)
+    write_table(wf.listings, f"{out_dir}/listings")
+    listings = spark.read.parquet(f"{out_dir}/listings")
+    dropped = listings.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("dropped"))
+    write_table(dropped, f"{out_dir}/dropped_duplicates")
+    return listings
 
 
 def car_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -587,5 +597,6 @@ def car_price_regression_job(spark: SparkSession, folder: str, out_dir: str | No
     write_table(coefficient_table(spark, wf.feature_names, w, 5), f"{out_dir}/coefficients")
     write_table(metrics.residual_summary(wf.predictions(["validation"], wf.selected), LABEL, "prediction"),
                 f"{out_dir}/residual_summary")
+    write_table(car_residual_grid(spark, folder), f"{out_dir}/residual_grid")
     write_table(final_test(wf), f"{out_dir}/final_test")
     return spark.read.parquet(f"{out_dir}/final_test")

@@ -230,9 +230,17 @@ class CensusWorkflow:
 
 # ---------------------------------------------------------------- queries
 
-def census_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, whitespace-clean census records with a 0/1 income label (metadata lines left out)."""
-    return shared(spark, CensusWorkflow, folder).records
+def census_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, whitespace-clean census records with a 0/1 income label.
+
+    Metadata lines are left out and written to ``<out_dir>/quarantine``; the
+    cleaned table is written to ``<out_dir>/records`` and returned.
+    """
+    out_dir = out_dir or scratch_path(spark, "census-ingest")
+    wf = shared(spark, CensusWorkflow, folder)
+    write_table(wf.quarantine, f"{out_dir}/quarantine")
+    write_table(wf.records, f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/records")
 
 
 def census_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -434,9 +434,17 @@ def compare_scores(a: DataFrame, b: DataFrame, tol: float = 1e-6) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def loan_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled loans with MIS_Status 0 or 1 (others quarantined), declared schema, index kept as id."""
-    return shared(spark, LoanWorkflow, folder).accepted
+def loan_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled loans with MIS_Status 0 or 1, declared schema, index kept as id.
+
+    Rows without a valid label go to ``<out_dir>/quarantine``; the accepted
+    table is written to ``<out_dir>/accepted`` and returned.
+    """
+    out_dir = out_dir or scratch_path(spark, "loan-ingest")
+    wf = shared(spark, LoanWorkflow, folder)
+    write_table(wf.quarantine, f"{out_dir}/quarantine")
+    write_table(wf.accepted, f"{out_dir}/accepted")
+    return spark.read.parquet(f"{out_dir}/accepted")
 
 
 def loan_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
