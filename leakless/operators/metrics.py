@@ -201,7 +201,3 @@ def residual_summary(df: DataFrame, label: str, pred: str) -> DataFrame:
     r = col(label) - col(pred)
     return df.agg(F.count(F.lit(1)).alias("rows"), F.max(r).alias("largest_positive"),
                   F.min(r).alias("largest_negative"), F.stddev_pop(r).alias("residual_std"))
-
-
-def finite(x) -> bool:
-    return x is not None and not (isinstance(x, float) and (math.isnan(x) or math.isinf(x)))

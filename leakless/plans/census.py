@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakless.functions.clean import binarize_label, clean_label_text, strip, to_number
-from leakless.functions.hashing import order_key
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
 from leakless.session import checkpoint_root, scratch_path, shared
