@@ -6,9 +6,11 @@ buffer.  Instead: one pass computes counts and approximate quantiles
 and above each wanted fraction; a second pass counts the values below each
 bracket and the distinct values inside it.  The exact order statistic is then
 located by walking the small bracket on the driver.  Brackets hold about
-4n / accuracy rows, and if a bracket misses its rank (it cannot by the
-sketch's guarantee, but the code checks) that group falls back to Spark's
-exact ``percentile``.
+6n / accuracy rows; one with too many distinct values to collect is narrowed
+by equal-width histogram passes first, so the driver never receives more
+than a bounded number of values.  If a bracket misses its rank (it cannot by
+the sketch's guarantee, but the code checks) that group falls back to
+Spark's exact ``percentile``.
 
 Quantiles use linear interpolation at position ``(n - 1) * q`` of the sorted
 non-null values, so the median of an even count averages the middle two.
@@ -37,11 +39,13 @@ def long_form(df: DataFrame, cols: list[str], name: str = "feature", value: str
 
 
 def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float], value: str = "value",
-                    accuracy: int = _ACCURACY) -> dict:
+                    accuracy: int = _ACCURACY, max_distinct: int = 200_000) -> dict:
     """Exact interpolated quantiles per group: ``{group_tuple: {q: value}}``.
 
     ``long`` has the group columns and a non-null double ``value`` column.
     Groups must be few (features of a table, or a fixed sample of queries).
+    A bracket holding more than ``max_distinct`` distinct values is narrowed
+    by histogram passes before its values are collected.
     """
     delta = 3.0 / accuracy
     probes = sorted({min(1.0, max(0.0, round(p + s * delta, 12))) for p in probs for s in (-1, 1)})
@@ -68,30 +72,76 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
                         + ["_bid int", "_alo double", "_ahi double"])
     bdf = spark.createDataFrame([(*b[0], i, b[4], b[5]) for i, b in enumerate(brackets)], bschema)
     joined = long.join(F.broadcast(bdf), list(group_cols))
-    below = joined.groupBy("_bid").agg(F.sum((F.col(value) < F.col("_alo")).cast("long")).alias("below"))
-    inside = (joined.filter((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")))
-              .groupBy("_bid", value).count())
-    below_map = {r["_bid"]: r["below"] or 0 for r in below.collect()}
+    inside_rows = joined.filter((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")))
+    stats_b = joined.groupBy("_bid").agg(
+        F.sum((F.col(value) < F.col("_alo")).cast("long")).alias("below"),
+        F.count_distinct(F.when((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")),
+                                F.col(value))).alias("distinct")).collect()
+    below_map = {r["_bid"]: r["below"] or 0 for r in stats_b}
+    small = [r["_bid"] for r in stats_b if (r["distinct"] or 0) <= max_distinct]
     values = defaultdict(list)
-    for r in inside.collect():
-        values[r["_bid"]].append((r[value], r["count"]))
+    if small:
+        inside = inside_rows.filter(F.col("_bid").isin(*small)).groupBy("_bid", value).count()
+        for r in inside.collect():
+            values[r["_bid"]].append((r[value], r["count"]))
     fallback = []
-    for i, (g, q, r_lo, r_hi, _, _, pos) in enumerate(brackets):
-        found = _locate(sorted(values.get(i, [])), below_map.get(i, 0), (r_lo, r_hi))
+    for i, (g, q, r_lo, r_hi, a_lo, a_hi, pos) in enumerate(brackets):
+        if i in small or i not in below_map:
+            found = _locate(sorted(values.get(i, [])), below_map.get(i, 0), (r_lo, r_hi))
+        else:
+            found = _narrow(_group_rows(long, group_cols, g), value, a_lo, a_hi, below_map[i], (r_lo, r_hi),
+                            max_distinct)
         if found is None:
             fallback.append((g, q))
             continue
         v_lo, v_hi = found
         result[g][q] = v_lo + (pos - r_lo) * (v_hi - v_lo)
-    if fallback:
-        for g, q in fallback:
-            cond = F.lit(True)
-            for c, v in zip(group_cols, g):
-                cond = cond & (F.col(c) == F.lit(v))
-            result[g][q] = long.filter(cond).agg(F.percentile(value, q)).collect()[0][0]
+    for g, q in fallback:
+        result[g][q] = _group_rows(long, group_cols, g).agg(F.percentile(value, q)).collect()[0][0]
     return result
 
 
+def _group_rows(long: DataFrame, group_cols: list[str], g: tuple) -> DataFrame:
+    cond = F.lit(True)
+    for c, v in zip(group_cols, g):
+        cond = cond & (F.col(c) == F.lit(v))
+    return long.filter(cond)
+
+
+def _narrow(rows: DataFrame, value: str, lo: float, hi: float, below: int, ranks: tuple, max_distinct: int,
+            bins: int = 4096):
+    """Values at ``ranks`` when the bracket [lo, hi] holds too many distinct values to collect.
+
+    Each round counts rows in ``bins`` equal-width slices of the bracket (one
+    pass, ``bins`` numbers to the driver) and keeps only the slices holding
+    the wanted ranks, until few distinct values remain; those are walked.
+    """
+    x = F.col(value)
+    current = rows.filter((x >= F.lit(lo)) & (x <= F.lit(hi)))
+    while True:
+        st = current.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
+                         F.count_distinct(value).alias("distinct")).collect()[0]
+        if st["distinct"] is None or st["distinct"] <= max_distinct or st["lo"] == st["hi"]:
+            counts = sorted((r[value], r["count"]) for r in current.groupBy(value).count().collect())
+            return _locate(counts, below, ranks)
+        lo, hi = st["lo"], st["hi"]
+        width = (hi - lo) / bins
+        slot = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+        hist = sorted((r["slot"], r["count"]) for r in current.groupBy(slot.alias("slot")).count().collect())
+        seen, first, last, new_below = below, None, None, below
+        for b, c in hist:
+            if first is None and ranks[0] < seen + c:
+                first, new_below = b, seen
+            if ranks[-1] < seen + c:
+                last = b
+                break
+            seen += c
+        if first is None or last is None:
+            return None
+        below = new_below
+        current = current.filter(slot.between(first, last))
+
+
 def _locate(sorted_counts, below, ranks):
     """Values at the given 0-based ranks, or None if a rank lies outside the bracket."""
     out = []

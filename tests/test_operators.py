@@ -65,6 +65,15 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
         assert got[("a",)][q] == pytest.approx(np.quantile(x, q), abs=1e-12)
 
 
+def test_exact_quantiles_narrow_wide_brackets(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=3000), np.full(500, 0.25)])
+    df = spark.createDataFrame(pd.DataFrame({"g": ["a"] * len(x), "value": x}))
+    got = quantiles.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9], accuracy=50, max_distinct=5)
+    for q in (0.1, 0.5, 0.9):
+        assert got[("a",)][q] == pytest.approx(np.quantile(x, q), abs=1e-12)
+
+
 def test_median_even_count_averages_middle(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "v double")
     assert quantiles.exact_medians(df, ["v"])["v"] == 3.0
