@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the steps whose result SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for the steps whose result SQL can state exactly.
 
 Each constant computes one step over the raw tables, registered as views under
 their own names (``census_rows``, ``car_listings``, ``loan_applications``).
@@ -319,8 +319,8 @@ ORDER BY md5('42:' || CAST("index" AS VARCHAR)), "index" LIMIT 40000
 """
 
 
-def reference_sql() -> dict[str, str]:
-    """Step name -> reference SQL."""
+def step_sql() -> dict[str, str]:
+    """Step name -> expected-result SQL."""
     return {
         "census_ingest": CENSUS_RECORDS_SQL,
         "census_class_balance": CENSUS_CLASS_BALANCE_SQL,

@@ -266,7 +266,7 @@ def test_ridge_and_lasso(spark):
         assert np.all(np.abs(grad[~active]) <= a + 1e-6)
 
 
-def test_logistic_grid_matches_newton_reference(spark):
+def test_logistic_grid_matches_plain_newton_solution(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(500, 3))
     y = (X @ np.array([1.0, -2.0, 0.5]) + rng.logistic(size=500) > 0).astype(int)
