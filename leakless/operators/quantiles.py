@@ -73,12 +73,14 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
     bdf = spark.createDataFrame([(*b[0], i, b[4], b[5]) for i, b in enumerate(brackets)], bschema)
     joined = long.join(F.broadcast(bdf), list(group_cols))
     inside_rows = joined.filter((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")))
+    # A HyperLogLog estimate (no distinct-aggregate expansion) with a 2x margin decides
+    # whether a bracket's values are few enough to collect; the values collected stay exact.
     stats_b = joined.groupBy("_bid").agg(
         F.sum((F.col(value) < F.col("_alo")).cast("long")).alias("below"),
-        F.count_distinct(F.when((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")),
-                                F.col(value))).alias("distinct")).collect()
+        F.approx_count_distinct(F.when((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")),
+                                       F.col(value)), 0.05).alias("distinct")).collect()
     below_map = {r["_bid"]: r["below"] or 0 for r in stats_b}
-    small = [r["_bid"] for r in stats_b if (r["distinct"] or 0) <= max_distinct]
+    small = [r["_bid"] for r in stats_b if 2 * (r["distinct"] or 0) <= max_distinct]
     values = defaultdict(list)
     if small:
         inside = inside_rows.filter(F.col("_bid").isin(*small)).groupBy("_bid", value).count()
