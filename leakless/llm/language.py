@@ -42,8 +42,8 @@ def hashed_ngrams(text: str | None) -> np.ndarray:
     letter = _letters()[codes]
     if not letter.any():
         return np.empty(0, np.int64)
-    codes = np.where(letter, codes, 32)[letter | np.r_[True, letter[:-1]]]
-    codes = np.concatenate(([32], codes, [32])).astype(np.uint64)
+    codes, letter = np.r_[32, np.where(letter, codes, 32), 32].astype(np.uint64), np.r_[False, letter, False]
+    codes = codes[letter | np.r_[True, letter[:-1]]]
     found, rolling = [], np.zeros(len(codes), np.uint64)
     for n in range(1, max(SIZES) + 1):
         rolling = (rolling[: len(codes) - n + 1] * np.uint64(0x100000001B3)) ^ codes[n - 1:]
