@@ -93,7 +93,8 @@ def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "tex
     characters or common words diverge from those of its language.
     """
     profiles = stored(text_profile(docs, key_col, text_col, lang_col), "profiles")
-    judged = profiles.join(language_references(profiles), "lang", "left").select(
+    references = stored(language_references(profiles), "references")  # its size is then known, so that it is broadcast while small
+    judged = profiles.join(references, "lang", "left").select(
         "*", divergence("classes", "classes_of_lang").alias("class_divergence"), divergence("common", "common_of_lang").alias("word_divergence"),
         F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words").alias("base_failed"))
     odd = F.expr(f"""(word_chars >= {LEAST_CHARS} and coalesce(class_divergence, 0) > {MOST_CLASS_DIVERGENCE})
