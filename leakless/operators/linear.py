@@ -120,7 +120,7 @@ def ols_min_norm(g: GramStats, tol: float = NULL_TOL) -> tuple[np.ndarray, float
     if d == 0:
         return np.zeros(0), g.y_mean
     diag = np.diag(g.C).copy()
-    live = diag > 1e-12 * max(diag.max(initial=0.0), 1e-300)
+    live = diag > 1e-13 * (diag + g.n * g.x_mean ** 2)  # else constant, as far as its own rounding can tell
     D = np.where(live, 1.0 / np.sqrt(np.where(live, diag, 1.0)), 0.0)
     S = g.C * D[:, None] * D[None, :]
     vals, vecs = np.linalg.eigh(S)

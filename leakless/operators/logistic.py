@@ -123,61 +123,70 @@ def _objective(loss: np.ndarray, thetas: np.ndarray, lam: np.ndarray, alpha: np.
     return loss / total_w + lam * (alpha * np.abs(w).sum(axis=1) + (1 - alpha) / 2 * (w * w).sum(axis=1))
 
 
-def _newton_targets(thetas, grad, hess, lam, alpha, total_w, cd_sweeps: int = 150,
-                    cd_tol: float = 1e-9) -> np.ndarray:
-    """Minimisers of each candidate's quadratic model plus its L1 term (vectorised over candidates)."""
+def minimise_l1_quadratic(H: np.ndarray, c: np.ndarray, l1: float, start: np.ndarray, free: int = 1) -> np.ndarray:
+    """Exact minimiser of ``c·u + u·Hu/2 + l1·Σ|u|``, where the last ``free`` entries carry no penalty.
+
+    With the signs of the non-zero entries fixed the problem is linear. Entries that change sign on
+    the way are dropped, and zero entries that break optimality are taken in, until none does: all of
+    them in the first rounds, which is fast, then only the worst, which cannot go in circles.
+    """
+    d = len(c) - free
+    u = start.copy()
+    penalty = np.r_[np.full(d, l1), np.zeros(free)]
+    sign = np.sign(u)
+    sign[d:] = 1.0
+    jitter = 1e-11 * max(float(np.trace(H)) / len(c), 1e-300)
+    value = lambda x: c @ x + x @ H @ x / 2 + penalty @ np.abs(x)
+    for number in range(50 * len(c)):
+        S = np.flatnonzero(sign)
+        goal = np.zeros_like(u)
+        goal[S] = np.linalg.solve(H[np.ix_(S, S)] + jitter * np.eye(len(S)), -(c[S] + penalty[S] * sign[S]))
+        crossed = S[(S < d) & (goal[S] * sign[S] < 0)] if len(S) else S
+        if len(crossed):
+            move = goal - u
+            ways = [u + t * move for t in [*np.unique(np.clip(u[crossed] / (u[crossed] - goal[crossed]), 0, 1)), 1.0]]
+            u = min(ways, key=value)
+            u[np.abs(u) < 1e-14 * max(1.0, float(np.abs(u).max()))] = 0.0
+            sign[:d] = np.sign(u[:d])
+            continue
+        u = goal
+        slope = c + H @ u
+        excess = np.where(sign[:d] == 0, np.abs(slope[:d]) - l1, 0.0)
+        worst = int(excess.argmax()) if d else 0
+        if not d or excess[worst] <= 1e-9 * max(l1, 1e-300) + 1e-13:
+            break
+        taken = np.flatnonzero(excess > 0) if number < 10 else [worst]
+        sign[taken] = -np.sign(slope[taken])
+    return u
+
+
+def _newton_targets(thetas, grad, hess, lam, alpha, total_w) -> tuple[np.ndarray, np.ndarray]:
+    """Minimiser of each candidate's quadratic model plus its L1 term, and by how much it lowers the objective."""
     K, d1 = thetas.shape
     d = d1 - 1
-    g = grad / total_w[:, None]
-    H = hess / total_w[:, None, None]
-    l2 = lam * (1 - alpha)
-    l1 = lam * alpha
-    ridge = np.zeros((K, d1))
-    ridge[:, :d] = l2[:, None]
-    # Smooth part: loss + L2; its quadratic model around theta.
-    gs = g + ridge * thetas
-    Hs = H + ridge[:, :, None] * np.eye(d1)[None, :, :]
-    out = thetas.copy()
-    pure = l1 <= 0
-    if pure.any():
-        step = np.linalg.solve(Hs[pure] + 1e-12 * np.eye(d1)[None], gs[pure][..., None])[..., 0]
-        out[pure] = thetas[pure] - step
-    rest = np.nonzero(~pure)[0]
-    if rest.size:
-        u = thetas[rest].copy()
-        Hr, gr, th, l1r = Hs[rest], gs[rest], thetas[rest], l1[rest]
-        # Gradient of the model at u: gr + Hr (u - th)
-        mg = gr.copy()
-        diag = np.einsum("kii->ki", Hr)
-        for _ in range(cd_sweeps):
-            biggest = 0.0
-            for j in range(d1):
-                hj = diag[:, j]
-                cur = u[:, j]
-                rho = hj * cur - mg[:, j]
-                if j < d:
-                    new = np.sign(rho) * np.maximum(np.abs(rho) - l1r, 0.0) / np.where(hj > 0, hj, 1.0)
-                else:
-                    new = rho / np.where(hj > 0, hj, 1.0)
-                delta = new - cur
-                if np.any(delta != 0):
-                    u[:, j] = new
-                    mg += Hr[:, :, j] * delta[:, None]
-                    biggest = max(biggest, float(np.max(np.abs(delta))))
-            if biggest < cd_tol * (1.0 + float(np.max(np.abs(u)))):
-                break
-        out[rest] = u
-    return out
+    out, gain = thetas.copy(), np.zeros(K)
+    for k in range(K):
+        l1, l2 = lam[k] * alpha[k], np.r_[np.full(d, lam[k] * (1 - alpha[k])), 0.0]
+        H = hess[k] / total_w[k] + np.diag(l2)
+        g = grad[k] / total_w[k] + l2 * thetas[k]
+        out[k] = minimise_l1_quadratic(H, g - H @ thetas[k], l1, thetas[k])
+        step = out[k] - thetas[k]
+        gain[k] = -(g @ step + step @ H @ step / 2 + l1 * (np.abs(out[k, :d]).sum() - np.abs(thetas[k, :d]).sum()))
+    return out, gain
 
 
 def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candidate],
-             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 25,
-             tol: float = 1e-8, hessian_every: int = 4) -> list[tuple[np.ndarray, float]]:
+             mean: np.ndarray | None = None, scale: np.ndarray | None = None, max_passes: int = 100,
+             tol: float = 2e-8, hessian_every: int = 4) -> list[tuple[np.ndarray, float]]:
     """Fit every candidate; returns ``(coefficients, intercept)`` on the raw feature columns.
 
-    Hessians are refreshed every ``hessian_every`` passes (and after a
-    rejected step); other passes compute only losses and gradients, which fix
+    Hessians are refreshed every ``hessian_every`` passes (after a rejected
+    step, and once few candidates are left, in every pass); other passes compute only losses and gradients, which fix
     the optimum, so a lagged Hessian changes the path, not the answer.
+
+    A fit ends when the best step from it would lower the objective by no more than ``tol`` of its
+    value. If one stays further than 1e-6 from that after ``max_passes``, or where no shorter step
+    helps, ``RuntimeError`` is raised instead of returning an unfinished fit.
     """
     d = train.select(F.max(F.size(features))).collect()[0][0] or 0
     K, d1 = len(candidates), d + 1
@@ -201,11 +210,12 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
     active = np.ones(K, dtype=bool)
     hessians = np.zeros((K, d1, d1))
     stale = np.ones(K, dtype=bool)
+    left = np.full(K, np.inf)  # relative gain still expected of each fit
     for number in range(max_passes):
         ks = np.nonzero(active)[0]
         if ks.size == 0:
             break
-        refresh = number % hessian_every == 0 or bool(stale[ks].any())
+        refresh = number % hessian_every == 0 or bool(stale[ks].any()) or ks.size <= K // 3
         loss, grad, hess = _pass(train, features, label, thetas[ks], groups[ks], cw[ks], mean, scale, refresh)
         if refresh:
             hessians[ks] = hess
@@ -214,10 +224,7 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
         improved = obj <= best[ks]
         for j, k in enumerate(ks):
             if improved[j]:
-                gain = best[k] - obj[j]
                 best[k], best_theta[k] = obj[j], thetas[k].copy()
-                if np.isfinite(gain) and gain <= tol * max(abs(obj[j]), 1e-300):
-                    active[k] = False
             else:
                 # The step overshot: retry a shorter one and refresh the curvature.
                 shrink[k] *= 0.5
@@ -230,12 +237,16 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
         if fresh.size:
             pos = {k: j for j, k in enumerate(ks)}
             idx = [pos[k] for k in fresh]
-            target = _newton_targets(thetas[fresh], grad[idx], hessians[fresh], lam[fresh], alpha[fresh],
-                                     total_w[fresh])
+            target, gain = _newton_targets(thetas[fresh], grad[idx], hessians[fresh], lam[fresh], alpha[fresh],
+                                           total_w[fresh])
+            left[fresh] = gain / np.maximum(np.abs(best[fresh]), 1e-300)
+            active[fresh[left[fresh] <= tol]] = False
             step_from[fresh] = thetas[fresh]
             step_to[fresh] = target
             shrink[fresh] = 1.0
             thetas[fresh] = target
+    if K and left.max() > 1e-6:
+        raise RuntimeError(f"{int((left > 1e-6).sum())} of {K} fits have not reached their minimum (relative gain left: {left.max():.1e})")
     out = []
     for k, c in enumerate(candidates):
         w, b = best_theta[k, :-1], float(best_theta[k, -1])

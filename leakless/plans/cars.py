@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from leakless.operators import encode, linear, metrics, split
 from leakless.plans.census import matrix_check, numeric_profile
 from leakless.session import checkpoint_root, scratch_path, shared
-from leakless.sources.tables import balanced, read_table, write_table
+from leakless.sources.tables import checkpointed, read_table, write_table
 
 ID = "listing_id"
 LABEL = "price"
@@ -64,6 +64,8 @@ def deduplicate(df: DataFrame) -> DataFrame:
 class CarWorkflow:
     """Shared state of one car job; all fitted state comes from training rows."""
 
+    tables = ("car_listings",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -90,7 +92,7 @@ class CarWorkflow:
     def rows(self) -> DataFrame:
         """Deduplicated listings with their split, checkpointed: every fit reads it."""
         checkpoint_root(self.spark)
-        return balanced(self.listings.join(self.split_assignment, ID)).checkpoint()
+        return checkpointed(self.listings.join(self.split_assignment, ID))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -181,7 +183,7 @@ class CarWorkflow:
     def stored_matrix(self) -> DataFrame:
         """The matrix checkpointed once: the Gram pass and every scoring pass read it."""
         checkpoint_root(self.spark)
-        return balanced(self.matrix).checkpoint()
+        return checkpointed(self.matrix)
 
     @cached_property
     def gram(self) -> linear.GramStats:
@@ -530,7 +532,7 @@ class FactorModel:
     def fit(self, lambdas: list[float]) -> dict:
         rows = self.entries(self.wf.rows)
         checkpoint_root(self.wf.spark)
-        rows = balanced(rows).checkpoint()
+        rows = checkpointed(rows)
         self.rows = rows
         g = linear.sparse_gram(rows.filter(F.col("split") == "train"), "entries", LABEL, self.d)
         fits = {}

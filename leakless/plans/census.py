@@ -21,7 +21,7 @@ from leakless.functions.clean import binarize_label, clean_label_text, strip, to
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
 from leakless.session import checkpoint_root, scratch_path, shared
-from leakless.sources.tables import balanced, read_table, write_table
+from leakless.sources.tables import checkpointed, read_table, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
           "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
@@ -71,6 +71,8 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
 class CensusWorkflow:
     """Shared state of one census job; everything fitted comes from training rows."""
 
+    tables = ("census_rows",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -99,7 +101,7 @@ class CensusWorkflow:
         dev = self.development.join(self.split_assignment.select("row_id", "split"), "row_id")
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
         checkpoint_root(self.spark)
-        return balanced(dev.unionByName(test)).checkpoint()
+        return checkpointed(dev.unionByName(test))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -186,7 +188,7 @@ class CensusWorkflow:
         cache = self.__dict__.setdefault("_stored", {})
         if key not in cache:
             checkpoint_root(self.spark)
-            cache[key] = balanced(self.features(encoding, scaled)).checkpoint()
+            cache[key] = checkpointed(self.features(encoding, scaled))
         return cache[key]
 
     def neighbours(self, queries: str, k: int, metrics_: tuple[str, ...], encoding: str = "target") -> DataFrame:
@@ -382,6 +384,16 @@ def census_knn_validation_metrics(spark: SparkSession, folder: str, k: int = 5,
                          "f1", "tn", "fp", "fn", "tp")
 
 
+def census_knn_agreement(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """How often the k-NN vote on validation rows is the same under Euclidean and Manhattan distance."""
+    preds = shared(spark, CensusWorkflow, folder).predictions("validation", [k], ("euclidean", "manhattan"))
+    votes = preds.groupBy("query_id").agg(*[F.max(F.when(F.col("metric") == m, F.col("prediction"))).alias(m) for m in ("euclidean", "manhattan")])
+    counts = votes.agg(F.count("*").alias("rows"), F.count_if(F.col("euclidean") == F.col("manhattan")).alias("same_vote"),
+                       F.count_if(F.col("euclidean") > F.col("manhattan")).alias("euclidean_only"),
+                       F.count_if(F.col("euclidean") < F.col("manhattan")).alias("manhattan_only"))
+    return counts.withColumn("agreement", F.expr("same_vote / nullif(rows, 0)"))
+
+
 def census_encoding_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """One-hot against target encoding of native_country under 5-NN, on validation rows."""
     wf = shared(spark, CensusWorkflow, folder)

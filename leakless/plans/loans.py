@@ -12,7 +12,7 @@ nothing.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from leakless.plans.cars import coefficient_table
 from leakless.plans.census import matrix_check
 from leakless.session import checkpoint_root, scratch_path, shared
 from leakless.sources.bundle import load_bundle, save_bundle
-from leakless.sources.tables import balanced, read_table, write_json_document, write_table
+from leakless.sources.tables import checkpointed, read_table, write_json_document, write_table
 
 ID = "index"
 LABEL = "MIS_Status"
@@ -184,6 +184,8 @@ def infer_roles(train: DataFrame, max_levels: int = MAX_LEVELS) -> list[tuple]:
 class LoanWorkflow:
     """Shared state of one loan training job."""
 
+    tables = ("loan_applications",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -210,7 +212,7 @@ class LoanWorkflow:
         """Accepted rows with split, engineered and cleaned, checkpointed: every fit reads it."""
         rows = self.accepted.join(self.split_assignment.select(ID, "split"), ID)
         checkpoint_root(self.spark)
-        return balanced(prepare(rows)).checkpoint()
+        return checkpointed(prepare(rows))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -224,7 +226,7 @@ class LoanWorkflow:
     def matrix(self) -> DataFrame:
         """Every labelled row's model matrix, checkpointed once for the many fits that read it."""
         checkpoint_root(self.spark)
-        return balanced(self.model.matrix(self.prepared, [ID, "split", LABEL])).checkpoint()
+        return checkpointed(self.model.matrix(self.prepared, [ID, "split", LABEL]))
 
     @cached_property
     def n_train(self) -> int:
@@ -611,6 +613,28 @@ def loan_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
                                  "family string, threshold double, macro_f1 double")
 
 
+def threshold_curve(scored: DataFrame, label: str, score: str, by: str, steps: int = 100) -> DataFrame:
+    """Macro F1, precision and recall of each group at every threshold ``i / steps``, from one count of its score bins."""
+    bins = scored.groupBy(by, metrics.threshold_bins(F.col(score), steps).alias("bin")).agg(
+        F.sum(F.col(label).cast("long")).alias("pos"), F.sum(1 - F.col(label).cast("long")).alias("neg"))
+    at = scored.sparkSession.range(1, steps).withColumnRenamed("id", "i")
+    over = lambda column, inside: F.sum(F.when(inside, F.col(column)).otherwise(0))
+    above = F.col("bin") >= F.col("i")
+    counts = bins.join(F.broadcast(at)).groupBy(by, "i").agg(over("pos", above).alias("tp"), over("neg", above).alias("fp"),
+                                                           over("pos", ~above).alias("fn"), over("neg", ~above).alias("tn"))
+    share = lambda part, whole: F.coalesce(F.expr(f"({part}) / nullif({whole}, 0)"), F.lit(0.0))
+    return counts.select(by, (F.col("i") / steps).alias("threshold"),
+                         ((share("2 * tp", "2 * tp + fp + fn") + share("2 * tn", "2 * tn + fp + fn")) / 2).alias("macro_f1"),
+                         share("tp", "tp + fp").alias("precision"), share("tp", "tp + fn").alias("recall"))
+
+
+def loan_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Macro F1, precision and recall of each family's best model on validation rows at 99 thresholds."""
+    wf = shared(spark, LoanWorkflow, folder)
+    scored = [wf.probabilities(fam, ["validation"]).select(F.lit(fam).alias("family"), LABEL, "probability") for fam in FAMILIES]
+    return threshold_curve(reduce(DataFrame.unionByName, scored), LABEL, "probability", "family")
+
+
 def loan_binary_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """AUC, average precision, log loss and confusion counts of the selected model per split."""
     return shared(spark, LoanWorkflow, folder).evaluation()
@@ -695,8 +719,7 @@ def loan_default_training_job(spark: SparkSession, folder: str, out_dir: str | N
     write_table(_grid_table(wf, "glm"), f"{out_dir}/glm_grid")
     evaluation = wf.evaluation()
     write_table(evaluation, f"{out_dir}/evaluation")
-    w, _ = wf.best_fit(wf.selected_family)
-    write_table(coefficient_table(spark, wf.model.feature_names, w, 15), f"{out_dir}/coefficients")
+    write_table(loan_coefficient_table(spark, folder), f"{out_dir}/coefficients")
     wf.save(f"{out_dir}/bundle")
     return spark.read.parquet(f"{out_dir}/evaluation")
 

@@ -40,12 +40,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leakl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is chosen only when none is configured."""
+    """The session's checkpoint folder; a fresh one is chosen only for a local session that has none configured.
+
+    Elsewhere a folder of one machine would be out of reach of the others, so the setting is required.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    root = sc.getConf().get(_CHECKPOINT_KEY, None) or tempfile.mkdtemp(prefix="leakless-ckpt-")
+    root = sc.getConf().get(_CHECKPOINT_KEY, None)
+    if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
+        root = tempfile.mkdtemp(prefix="leakless-ckpt-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
@@ -64,15 +71,22 @@ def table_path(folder: str, name: str) -> str:
 _SHARED: dict = {}
 
 
+def _input_state(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> frozenset:
+    """Name, size and time of change of every file below the given tables, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(folder, t) for t in tables])
+    return frozenset(tuple(r) for r in files.select("path", "length", "modificationTime").collect())
+
+
 def shared(spark: SparkSession, kind: type, folder: str):
-    """One workflow object per (session, workflow kind, input folder).
+    """One workflow object per (session, workflow kind, input folder), as long as its input files stay the same.
 
     Workflows hold fitted state and checkpointed tables; sharing them lets
     several reports of one job reuse a single fit instead of refitting.
     """
-    key = (id(spark), kind.__qualname__, os.path.abspath(folder))
-    found = _SHARED.get(key)
-    if found is None or found.spark is not spark:
+    key = (id(spark), kind.__qualname__, str(folder))
+    state = _input_state(spark, folder, kind.tables)
+    found, known = _SHARED.get(key, (None, None))
+    if found is None or found.spark is not spark or state != known:
         found = kind(spark, folder)
-        _SHARED[key] = found
+        _SHARED[key] = found, state
     return found

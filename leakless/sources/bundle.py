@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +24,14 @@ def save_bundle(spark: SparkSession, path: str, params: dict, tables: dict[str,
     return path
 
 
+def has_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether a bundle was saved at ``path``."""
+    try:
+        return bool(spark.read.text(f"{path}/params").take(1))
+    except AnalysisException:
+        return False
+
+
 def load_bundle(spark: SparkSession, path: str) -> tuple[dict, dict[str, DataFrame]]:
     """Read a bundle written by ``save_bundle``: ``(params, tables)``."""
     text = "".join(r["value"] for r in spark.read.text(f"{path}/params").collect())

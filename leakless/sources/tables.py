@@ -17,9 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leakless.session import checkpoint_root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, and spread over the cluster's cores if it came to rest in fewer partitions.
+
+    The partitions are counted on the stored result, so the plan runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    done = df.checkpoint()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return done if done.rdd.getNumPartitions() >= cores else done.repartition(cores).checkpoint()
+
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it arrives in fewer partitions.
+    """Spread a plain file scan over the cluster's cores when it arrives in fewer partitions.
 
     A table stored as one large row group scans as a single task, and every
     narrow step after it would run on one core.  Inputs that already split
@@ -53,15 +66,22 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], comment: st
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_tokens: tuple[str, ...] = ("", "NA", "null", "NaN")) -> DataFrame:
-    """Comma file with a header.  A declared schema is preferred to inference."""
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            df = df.withColumn(field.name, F.when(~F.col(f"`{field.name}`").isin(*null_tokens),
-                                                  F.col(f"`{field.name}`")))
-    return df
+    """Comma file with a header.  Tokens for missing values become null before types are applied.
+
+    Without a schema, a column is ``bigint`` or ``double`` if all its other
+    values are, else text; that takes one more pass over the file.
+    """
+    text = spark.read.option("header", "true").csv(path)
+    text = text.select([F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns])
+    if schema is not None:
+        kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
+    else:
+        fails = lambda i, c, kind: F.expr(f"count_if(`{c}` is not null and try_cast(`{c}` as {kind}) is null) as {kind}_{i}")
+        found = text.agg(F.lit(0), *[f for i, c in enumerate(text.columns) for f in (
+            F.count(f"`{c}`").alias(f"n_{i}"), fails(i, c, "bigint"), fails(i, c, "double"))]).first()
+        kinds = {c: next((k for k in ("bigint", "double") if found[f"n_{i}"] and not found[f"{k}_{i}"]), "string")
+                 for i, c in enumerate(text.columns)}
+    return text.select([F.expr(f"try_cast(`{c}` as {kind})").alias(c) for c, kind in kinds.items()])
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.csv*",

@@ -74,17 +74,20 @@ def loan_stream_scoring(spark: SparkSession, folder: str, model_type: str = "log
                         bundle_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score ``loan_holdout`` as a stream until the available files are exhausted; returns the predictions.
 
-    Without a bundle, one is trained from ``loan_applications`` first.
+    Without a bundle, one is trained from ``loan_applications`` first; a restart with the same ``out_dir``
+    goes on with that one, so that all its predictions come from one model.
     """
     from leakless.plans.loans import MODEL_TYPES, train_and_save
     from leakless.session import scratch_path
+    from leakless.sources.bundle import has_bundle
 
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}")
     out_dir = out_dir or scratch_path(spark, "loan-stream-scoring")
     if bundle_dir is None:
         bundle_dir = f"{out_dir}/bundle"
-        train_and_save(spark, folder, bundle_dir)
+        if not has_bundle(spark, bundle_dir):
+            train_and_save(spark, folder, bundle_dir)
     query = start_scoring(spark, folder, bundle_dir, model_type, f"{out_dir}/predictions", f"{out_dir}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out_dir}/predictions")
