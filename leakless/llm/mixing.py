@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leakless.llm.common import read_table, stored, words
+from leakless.session import checkpoint_root
 
 #: No document is taken more often than this.
 MOST_COPIES = 3
@@ -106,9 +107,10 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     """
     spark = docs.sparkSession
     docs = docs.drop("source_size", "target", "copies")
-    slim = stored(docs.select(F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"),
-                              F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(SPREAD)).alias("spread"))
-                  .groupBy("source", "size", "spread").agg(F.count("*").alias("n")), "lengths")
+    checkpoint_root(spark)
+    slim = (docs.select(F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"),
+                        F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(SPREAD)).alias("spread"))
+            .groupBy("source", "size", "spread").agg(F.count("*").alias("n")).checkpoint())
     sizes = {r["source"]: r["words"] for r in slim.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words")).collect()}
     targets = source_targets(sizes, most=most)
     plan = []
