@@ -240,7 +240,9 @@ def fit_grid(train: DataFrame, features: str, label: str, candidates: list[Candi
             target, gain = _newton_targets(thetas[fresh], grad[idx], hessians[fresh], lam[fresh], alpha[fresh],
                                            total_w[fresh])
             left[fresh] = gain / np.maximum(np.abs(best[fresh]), 1e-300)
-            active[fresh[left[fresh] <= tol]] = False
+            done = left[fresh] <= tol
+            best_theta[fresh[done]] = target[done]  # the last step changes the objective by less than tol
+            active[fresh[done]] = False
             step_from[fresh] = thetas[fresh]
             step_to[fresh] = target
             shrink[fresh] = 1.0
