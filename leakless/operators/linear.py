@@ -69,8 +69,16 @@ def dense_gram(df: DataFrame, features: str, label: str, names: list[str] | None
             acc += Z.T @ Z
         yield pd.DataFrame({"g": [acc.ravel()]})
 
+    def added(batches):
+        total = np.zeros((d + 1) * (d + 1))
+        for pdf in batches:
+            total += np.stack([np.zeros_like(total), *pdf["g"]]).sum(axis=0)
+        yield pd.DataFrame({"g": [total]})
+
+    # Partial sums travel as whole arrays and are added there, so that what is exploded doesn't grow with the input.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = (df.select(F.col(features).alias("f"), F.col(label).cast("double").alias("y"))
-             .mapInPandas(partial, "g array<double>"))
+             .mapInPandas(partial, "g array<double>").repartition(width).mapInPandas(added, "g array<double>"))
     summed = parts.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).collect()
     flat = np.zeros((d + 1) * (d + 1))
     for r in summed:

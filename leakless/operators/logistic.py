@@ -106,7 +106,11 @@ def _pass(train: DataFrame, features: str, label: str, thetas: np.ndarray, group
 
     parts = train.select(F.col(features).alias("f"), F.col(label).cast("double").alias("y")).mapInPandas(
         partial, "chunk long, part array<double>")
-    summed = parts.groupBy("chunk").agg(Summarizer.sum(array_to_vector("part")).alias("s")).select(
+    # There are few chunks but a partial of each from every partition: they are added in lots first.
+    lots = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot_sums = (parts.select("chunk", F.pmod(F.spark_partition_id(), F.lit(lots)).alias("lot"), array_to_vector("part").alias("part"))
+                .groupBy("chunk", "lot").agg(Summarizer.sum(F.col("part")).alias("part")))
+    summed = lot_sums.groupBy("chunk").agg(Summarizer.sum(F.col("part")).alias("s")).select(
         "chunk", vector_to_array("s").alias("s")).collect()
     flat = np.zeros(size)
     for r in summed:

@@ -4,21 +4,19 @@ ranking metrics (ROC AUC, average precision), log loss and threshold search.
 Every metric takes ``by`` columns, so one job scores every split or candidate.
 Ranking metrics need running counts in score order; a window over all scores
 of a split would run in one task, so scores are first reduced to distinct
-values, cut into score-range buckets, bucket totals are prefix-summed into a
-small offsets table, and the running window covers one bucket at a time.
+values and dealt to ranges of about equal size; range totals are prefix-summed
+into a small offsets table, and the running window covers one range at a time.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakless.functions.clean import col
+from leakless.session import checkpoint_root
 
 EPS = 2.220446049250313e-16
-_SCORE_BUCKETS = 4096
 
 
 def _safe(num: Column, den: Column) -> Column:
@@ -95,51 +93,42 @@ def log_loss(df: DataFrame, label: str, score: str, by: list[str] | None = None)
     return df.groupBy(*(by or [])).agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"))
 
 
-def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None = None,
-                    rows_per_bucket: int = 200_000, max_buckets: int = _SCORE_BUCKETS) -> DataFrame:
+def score_ranges(df: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
+    """Distinct scores ``s`` per group with their ``pos`` and ``neg`` rows, dealt in descending order to ranges ``b``.
+
+    Spark cuts the ranges from a sample of the scores, so they hold about equally many however the
+    scores cluster. The result is checkpointed: cuts drawn anew would move rows between ranges.
+    """
+    spark = df.sparkSession
+    distinct = df.groupBy(*by, col(score).cast("double").alias("s")).agg(
+        F.sum(col(label).cast("long")).alias("pos"), F.sum((1 - col(label)).cast("long")).alias("neg"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    return distinct.repartitionByRange(ranges, *by, F.col("s").desc()).withColumn("b", F.spark_partition_id()).checkpoint()
+
+
+def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC (ties count half) and average precision per group.
 
     Average precision is the step sum of ``(R_k - R_{k-1}) * P_k`` over
-    distinct scores in descending order.  Running counts come from windows
-    over score-range buckets sized so that each holds about
-    ``rows_per_bucket`` distinct scores; bucket totals are prefix-summed into
-    a small offsets table.  Groups (splits, candidates) must be few: their
-    totals are collected.
+    distinct scores in descending order.  Running counts are taken within
+    ranges of scores and start from the totals of the ranges before.
     """
     by = list(by or [])
     whole = not by
     if whole:
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
-    s = col(score).cast("double")
-    distinct = df.groupBy(*by, s.alias("s")).agg(
-        F.sum(col(label).cast("long")).alias("pos"), F.sum((1 - col(label)).cast("long")).alias("neg"))
-    totals = distinct.groupBy(*by).agg(F.min("s").alias("smin"), F.max("s").alias("smax"),
-                                       F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                       F.count(F.lit(1)).alias("distinct")).collect()
-    largest = max((r["distinct"] for r in totals), default=0)
-    buckets = max(1, min(max_buckets, math.ceil(largest / rows_per_bucket)))
-    spark = df.sparkSession
-    schema = distinct.select(*by).schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    small = spark.createDataFrame([tuple(r[c] for c in by) + (r["smin"], r["smax"], r["P"], r["N"])
-                                   for r in totals], f"{schema}, smin double, smax double, P long, N long")
-    keyed = distinct.join(F.broadcast(small), by)
-    if buckets == 1:
-        upto = Window.partitionBy(*by).orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = keyed.withColumn("cpos", F.sum("pos").over(upto)).withColumn("cneg", F.sum("neg").over(upto))
-    else:
-        width = F.when(F.col("smax") > F.col("smin"), F.col("smax") - F.col("smin")).otherwise(F.lit(1.0))
-        bucket = F.least(F.floor((F.col("smax") - F.col("s")) / width * buckets), F.lit(buckets - 1)).cast("int")
-        keyed = keyed.withColumn("b", bucket)
-        btot = keyed.groupBy(*by, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-        before = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = btot.select(*by, "b", F.coalesce(F.sum("bpos").over(before), F.lit(0)).alias("opos"),
-                              F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("oneg"))
-        if len(totals) * buckets <= 1_000_000:
-            offsets = F.broadcast(offsets)
-        upto = Window.partitionBy(*by, "b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = (keyed.join(offsets, [*by, "b"])
-                  .withColumn("cpos", F.col("opos") + F.sum("pos").over(upto))
-                  .withColumn("cneg", F.col("oneg") + F.sum("neg").over(upto)))
+    ranges = score_ranges(df, label, score, by)
+    group = Window.partitionBy(*by)
+    before = group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*by, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg")).select(
+        *by, "b", F.coalesce(F.sum("bpos").over(before), F.lit(0)).alias("opos"),
+        F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("oneg"),
+        F.sum("bpos").over(group).alias("P"), F.sum("bneg").over(group).alias("N"))
+    upto = Window.partitionBy(*by, "b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranges.join(offsets, [*by, "b"])
+              .withColumn("cpos", F.col("opos") + F.sum("pos").over(upto))
+              .withColumn("cneg", F.col("oneg") + F.sum("neg").over(upto)))
     auc_terms = F.col("pos") * (F.col("N") - F.col("cneg") + 0.5 * F.col("neg"))
     ap_terms = F.col("pos") / F.col("P") * F.col("cpos") / (F.col("cpos") + F.col("cneg"))
     out = ranked.groupBy(*by).agg(

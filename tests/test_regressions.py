@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leakless import session
-from leakless.operators import linear, logistic
+from leakless.operators import linear, logistic, metrics
 from leakless.plans import cars, loans
 from leakless.sources.tables import checkpointed, read_csv
 
@@ -107,3 +108,18 @@ def test_threshold_curve_of_a_worked_example(spark):
     rows = {round(r["threshold"], 2): r for r in loans.threshold_curve(scored, "y", "p", "family").collect()}
     assert len(rows) == 99 and (rows[0.36]["precision"], rows[0.36]["recall"], rows[0.36]["macro_f1"]) == (0.5, 0.5, 0.5)
     assert rows[0.9]["precision"] == rows[0.9]["recall"] == 0
+
+
+def test_clustered_scores_are_ranked_in_balanced_ranges(spark):
+    rng = np.random.default_rng(3)
+    p = np.r_[0.5 + 1e-7 * rng.integers(0, 100_000, 8000), 0.0, 1.0]  # nearly all in a millionth part of the range
+    y = rng.random(len(p)) < 0.3 + 3e5 * np.clip(p - 0.5, 0, 1e-6)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "y int, p double").withColumn("g", F.lit("x"))
+    sizes = [r["count"] for r in metrics.score_ranges(df, "y", "p", ["g"]).groupBy("b").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+    order = np.argsort(p)
+    values, first, counts = np.unique(p[order], return_index=True, return_counts=True)
+    rank = np.repeat(first + (counts + 1) / 2, counts)  # mean rank of equal scores
+    n = y.sum()
+    auc = (rank[y[order]].sum() - n * (n + 1) / 2) / (n * (len(y) - n))
+    assert metrics.ranking_metrics(df, "y", "p", by=["g"]).first()["auc"] == pytest.approx(auc, abs=1e-12)
