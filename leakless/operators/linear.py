@@ -183,6 +183,8 @@ def lasso(g: GramStats, alpha: float, max_sweeps: int = 20_000, rel_tol: float =
             if last - obj <= rel_tol * abs(obj):
                 break
             last = obj
+    else:
+        raise RuntimeError(f"the lasso fit for alpha {alpha} has not reached its minimum after {max_sweeps} sweeps")
     return w, float(g.y_mean - g.x_mean @ w)
 
 
