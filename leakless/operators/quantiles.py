@@ -3,14 +3,12 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer.  Instead: one pass computes counts and approximate quantiles
 (Greenwald-Khanna, rank error at most n / accuracy) at fractions just below
-and above each wanted fraction; a second pass counts the values below each
-bracket and the distinct values inside it.  The exact order statistic is then
-located by walking the small bracket on the driver.  Brackets hold about
-6n / accuracy rows; one with too many distinct values to collect is narrowed
-by equal-width histogram passes first, so the driver never receives more
-than a bounded number of values.  If a bracket misses its rank (it cannot by
-the sketch's guarantee, but the code checks) that group falls back to
-Spark's exact ``percentile``.
+and above each wanted fraction.  Further passes count the rows in slices of
+these ranges and keep the slice that holds the wanted rank, until it consists
+of one value.  A pass narrows the ranges of all groups and fractions together,
+so the number of passes depends on the values' precision (two or three for
+usual data), not on how many quantiles are asked for, and the driver receives
+only the counts of ``bins`` slices for each range.
 
 Quantiles use linear interpolation at position ``(n - 1) * q`` of the sorted
 non-null values, so the median of an even count averages the middle two.
@@ -27,10 +25,6 @@ from pyspark.sql import functions as F
 _ACCURACY = 10_000
 
 
-def _group_key(row, group_cols):
-    return tuple(row[c] for c in group_cols)
-
-
 def long_form(df: DataFrame, cols: list[str], name: str = "feature", value: str = "value") -> DataFrame:
     """Stack numeric columns into ``(feature, value)`` rows, dropping nulls."""
     stacked = df.select(F.explode(F.array(*[
@@ -39,128 +33,71 @@ def long_form(df: DataFrame, cols: list[str], name: str = "feature", value: str
 
 
 def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float], value: str = "value",
-                    accuracy: int = _ACCURACY, max_distinct: int = 200_000) -> dict:
+                    accuracy: int = _ACCURACY, bins: int = 1024) -> dict:
     """Exact interpolated quantiles per group: ``{group_tuple: {q: value}}``.
 
     ``long`` has the group columns and a non-null double ``value`` column.
     Groups must be few (features of a table, or a fixed sample of queries).
-    A bracket holding more than ``max_distinct`` distinct values is narrowed
-    by histogram passes before its values are collected.
     """
     delta = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, round(p + s * delta, 12))) for p in probs for s in (-1, 1)})
+    edges = [(max(0.0, q - delta), min(1.0, q + delta)) for q in probs]
     stats = (long.groupBy(*group_cols)
              .agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
-                  F.percentile_approx(value, probes, accuracy).alias("approx"))
+                  F.percentile_approx(value, [p for edge in edges for p in edge], accuracy).alias("approx"))
              .collect())
-    brackets = []  # (group, q, rank_lo, rank_hi, a_lo, a_hi)
+    whole, ranges = {}, []  # a range: group, lowest and highest value, the 0-based ranks sought in it
     for row in stats:
-        g = _group_key(row, group_cols)
-        n = row["n"]
-        approx = dict(zip(probes, row["approx"]))
-        for q in probs:
-            pos = (n - 1) * q
-            r_lo, r_hi = math.floor(pos), math.ceil(pos)
-            a_lo = approx[min(1.0, max(0.0, round(q - delta, 12)))]
-            a_hi = approx[min(1.0, max(0.0, round(q + delta, 12)))]
-            brackets.append((g, q, r_lo, r_hi, float(a_lo), float(a_hi), pos))
+        group = tuple(row[c] for c in group_cols)
+        whole[group] = row
+        for i, q in enumerate(probs):
+            position = (row["n"] - 1) * q
+            ranges.append((group, *row["approx"][2 * i:2 * i + 2], {math.floor(position), math.ceil(position)}))
+    found: dict = defaultdict(dict)
+    while ranges:
+        slices = _slice_counts(long, group_cols, value, ranges, bins)
+        narrower = []
+        for i, (group, _, _, ranks) in enumerate(ranges):
+            missed = set(ranks)
+            for first, last, lo, hi in slices[i]:
+                here = {r for r in ranks if first <= r < last}
+                missed -= here
+                if here and lo == hi:
+                    found[group].update(dict.fromkeys(here, lo))
+                elif here:
+                    narrower.append((group, lo, hi, here))
+            if missed:  # beyond the sketch's promise
+                narrower.append((group, whole[group]["lo"], whole[group]["hi"], missed))
+        ranges = narrower
     result: dict = defaultdict(dict)
-    if not brackets:
-        return result
-    spark = long.sparkSession
-    bschema = ", ".join([f"`{c}` {long.schema[c].dataType.simpleString()}" for c in group_cols]
-                        + ["_bid int", "_alo double", "_ahi double"])
-    bdf = spark.createDataFrame([(*b[0], i, b[4], b[5]) for i, b in enumerate(brackets)], bschema)
-    joined = long.join(F.broadcast(bdf), list(group_cols))
-    inside_rows = joined.filter((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")))
-    # A HyperLogLog estimate (no distinct-aggregate expansion) with a 2x margin decides
-    # whether a bracket's values are few enough to collect; the values collected stay exact.
-    stats_b = joined.groupBy("_bid").agg(
-        F.sum((F.col(value) < F.col("_alo")).cast("long")).alias("below"),
-        F.approx_count_distinct(F.when((F.col(value) >= F.col("_alo")) & (F.col(value) <= F.col("_ahi")),
-                                       F.col(value)), 0.05).alias("distinct")).collect()
-    below_map = {r["_bid"]: r["below"] or 0 for r in stats_b}
-    small = [r["_bid"] for r in stats_b if 2 * (r["distinct"] or 0) <= max_distinct]
-    values = defaultdict(list)
-    if small:
-        inside = inside_rows.filter(F.col("_bid").isin(*small)).groupBy("_bid", value).count()
-        for r in inside.collect():
-            values[r["_bid"]].append((r[value], r["count"]))
-    fallback = []
-    for i, (g, q, r_lo, r_hi, a_lo, a_hi, pos) in enumerate(brackets):
-        if i in small or i not in below_map:
-            found = _locate(sorted(values.get(i, [])), below_map.get(i, 0), (r_lo, r_hi))
-        else:
-            found = _narrow(_group_rows(long, group_cols, g), value, a_lo, a_hi, below_map[i], (r_lo, r_hi),
-                            max_distinct)
-        if found is None:
-            fallback.append((g, q))
-            continue
-        v_lo, v_hi = found
-        result[g][q] = v_lo + (pos - r_lo) * (v_hi - v_lo)
-    for g, q in fallback:
-        result[g][q] = _group_rows(long, group_cols, g).agg(F.percentile(value, q)).collect()[0][0]
+    for group, row in whole.items():
+        for q in probs:
+            position = (row["n"] - 1) * q
+            below, above = found[group][math.floor(position)], found[group][math.ceil(position)]
+            result[group][q] = below + (position - math.floor(position)) * (above - below)
     return result
 
 
-def _group_rows(long: DataFrame, group_cols: list[str], g: tuple) -> DataFrame:
-    cond = F.lit(True)
-    for c, v in zip(group_cols, g):
-        cond = cond & (F.col(c) == F.lit(v))
-    return long.filter(cond)
-
-
-def _narrow(rows: DataFrame, value: str, lo: float, hi: float, below: int, ranks: tuple, max_distinct: int,
-            bins: int = 4096):
-    """Values at ``ranks`` when the bracket [lo, hi] holds too many distinct values to collect.
+def _slice_counts(long: DataFrame, group_cols: list[str], value: str, ranges: list[tuple], bins: int) -> dict:
+    """For each range its slices in order: first rank, rank after the last, lowest and highest value.
 
-    Each round counts rows in ``bins`` equal-width slices of the bracket (one
-    pass, ``bins`` numbers to the driver) and keeps only the slices holding
-    the wanted ranks, until few distinct values remain; those are walked.
+    The lowest and the highest value of a range are slices of their own, so every pass makes progress.
     """
-    x = F.col(value)
-    current = rows.filter((x >= F.lit(lo)) & (x <= F.lit(hi)))
-    while True:
-        st = current.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                         F.count_distinct(value).alias("distinct")).collect()[0]
-        if st["distinct"] is None or st["distinct"] <= max_distinct or st["lo"] == st["hi"]:
-            counts = sorted((r[value], r["count"]) for r in current.groupBy(value).count().collect())
-            return _locate(counts, below, ranks)
-        lo, hi = st["lo"], st["hi"]
-        width = (hi - lo) / bins
-        slot = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        hist = sorted((r["slot"], r["count"]) for r in current.groupBy(slot.alias("slot")).count().collect())
-        seen, first, last, new_below = below, None, None, below
-        for b, c in hist:
-            if first is None and ranks[0] < seen + c:
-                first, new_below = b, seen
-            if ranks[-1] < seen + c:
-                last = b
-                break
-            seen += c
-        if first is None or last is None:
-            return None
-        below = new_below
-        current = current.filter(slot.between(first, last))
-
-
-def _locate(sorted_counts, below, ranks):
-    """Values at the given 0-based ranks, or None if a rank lies outside the bracket."""
-    out = []
-    for r in ranks:
-        if r < below:
-            return None
-        seen = below
-        hit = None
-        for v, c in sorted_counts:
-            seen += c
-            if r < seen:
-                hit = v
-                break
-        if hit is None:
-            return None
-        out.append(hit)
-    return out
+    kinds = [long.schema[c].dataType.simpleString() for c in group_cols]
+    schema = ", ".join([*(f"_g{i} {kind}" for i, kind in enumerate(kinds)), "_range int, _lo double, _hi double"])
+    table = long.sparkSession.createDataFrame([(*g, i, float(lo), float(hi)) for i, (g, lo, hi, _) in enumerate(ranges)], schema)
+    same_group = [F.col(f"`{c}`").eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
+    x, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
+    inner = F.floor(F.nanvl((x - lo) / (hi - lo), F.lit(0.0)) * bins)
+    slot = F.when(x < lo, -1).when(x == lo, 0).when(x == hi, bins + 1).otherwise(F.least(inner, F.lit(bins - 1)) + 1)
+    counts = (long.join(F.broadcast(table), same_group).filter(x <= hi).groupBy("_range", slot.alias("slot"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).collect())
+    slices, below = defaultdict(list), defaultdict(int)
+    for row in sorted(counts, key=lambda r: (r["_range"], r["slot"])):
+        first = below[row["_range"]]
+        below[row["_range"]] += row["n"]
+        if row["slot"] >= 0:
+            slices[row["_range"]].append((first, first + row["n"], row["lo"], row["hi"]))
+    return slices
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict:

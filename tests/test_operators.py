@@ -69,11 +69,18 @@ def test_exact_quantiles_narrow_wide_brackets(spark):
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(size=3000), np.full(500, 0.25)])
     df = spark.createDataFrame(pd.DataFrame({"g": ["a"] * len(x), "value": x}))
-    got = quantiles.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9], accuracy=50, max_distinct=5)
+    got = quantiles.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9], accuracy=50, bins=3)
     for q in (0.1, 0.5, 0.9):
         assert got[("a",)][q] == pytest.approx(np.quantile(x, q), abs=1e-12)
 
 
+def test_exact_quantiles_of_groups_with_a_null_and_extreme_values(spark):
+    rows = [(g, v) for g in (None, "a") for v in (-1e308, 1e308, 0.0, 3.0, 3.0, float("inf"))] + [("one", 5.0)]
+    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "g string, value double"), ["g"], [0.0, 0.4, 0.5, 0.8], bins=2)
+    assert got[None,] == got["a",] == {0.0: -1e308, 0.4: 3.0, 0.5: 3.0, 0.8: 1e308}
+    assert set(got["one",].values()) == {5.0}
+
+
 def test_median_even_count_averages_middle(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "v double")
     assert quantiles.exact_medians(df, ["v"])["v"] == 3.0
