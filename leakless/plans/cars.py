@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from leakless.operators import encode, linear, metrics, split
 from leakless.plans.census import matrix_check, numeric_profile
-from leakless.session import checkpoint_root, scratch_path, shared
-from leakless.sources.tables import checkpointed, read_table, write_table
+from leakless.session import checkpoint_root, scratch_path, shared, table_path
+from leakless.sources.tables import checkpointed, read_csv, read_table, write_table
 
 ID = "listing_id"
 LABEL = "price"
@@ -41,6 +41,14 @@ ZERO_COEF = 1e-8
 
 # ---------------------------------------------------------------- ingest
 
+def import_text(spark: SparkSession, path: str, folder: str) -> None:
+    """Write a comma file of adverts as the ``car_listings`` table of ``folder``; its first, unnamed column is the row number."""
+    row_number = spark.read.option("header", "true").csv(path).columns[0]
+    kinds = {row_number: T.LongType(), **dict.fromkeys(NUMERIC, T.LongType()), LABEL: T.DoubleType()}
+    schema = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in (row_number, *REQUIRED)])
+    write_table(read_csv(spark, path, schema).withColumnRenamed(row_number, ID), table_path(folder, "car_listings"), mode="error")
+
+
 def validate(df: DataFrame) -> None:
     """Fail unless every required column is present and the price is numeric."""
     missing = [c for c in REQUIRED if c not in df.columns]

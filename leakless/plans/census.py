@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from leakless.functions.clean import binarize_label, clean_label_text, strip, to_number
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
-from leakless.session import checkpoint_root, scratch_path, shared
-from leakless.sources.tables import checkpointed, read_table, write_table
+from leakless.session import checkpoint_root, scratch_path, shared, table_path
+from leakless.sources.tables import checkpointed, read_delimited, read_table, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
           "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
@@ -61,6 +61,17 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.filter(~is_meta).select(*cols), quarantine
 
 
+def import_text(spark: SparkSession, development: str, test: str, folder: str) -> None:
+    """Write the two headerless comma files of census records as the ``census_rows`` table of ``folder``.
+
+    Fields stay text.  Line numbers don't survive a distributed read, so rows get unique ids of their own.
+    """
+    files = [read_delimited(spark, path, FIELDS).withColumn("source_file", F.lit(name))
+             for path, name in ((development, DEV_FILE), (test, TEST_FILE))]
+    write_table(files[0].union(files[1]).select(F.monotonically_increasing_id().alias("row_id"), "source_file", *FIELDS),
+                table_path(folder, "census_rows"), mode="error")
+
+
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The census lines with the fixed all-text schema (ids and file name kept)."""
     raw = read_table(spark, folder, "census_rows")

@@ -25,9 +25,9 @@ from leakless.operators import encode, logistic, metrics, split
 from leakless.operators.quantiles import exact_medians
 from leakless.plans.cars import coefficient_table
 from leakless.plans.census import matrix_check
-from leakless.session import checkpoint_root, scratch_path, shared
+from leakless.session import checkpoint_root, scratch_path, shared, table_path
 from leakless.sources.bundle import load_bundle, save_bundle
-from leakless.sources.tables import checkpointed, read_table, write_json_document, write_table
+from leakless.sources.tables import checkpointed, read_table, read_zipped_csv, write_json_document, write_table
 
 ID = "index"
 LABEL = "MIS_Status"
@@ -77,6 +77,14 @@ def rule_counts() -> list[Column]:
             F.count_if(c("NAICS") <= 0).alias("naics_zero_or_missing")]
 
 
+def import_text(spark: SparkSession, source: str, folder: str) -> None:
+    """Write the plain and zipped comma files of loan records below ``source`` as tables of ``folder``.
+
+    Files with ``holdout`` in their names are left out of the labelled records.
+    """
+    write_table(read_zipped_csv(spark, source, SCHEMA), table_path(folder, "loan_applications"), mode="error")
+
+
 def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled loan records with their declared schema (holdout files are never training input)."""
     return conform(read_table(spark, folder, "loan_applications"), with_label=True)

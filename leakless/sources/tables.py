@@ -13,7 +13,7 @@ import os
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,13 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], comment: st
     return reader.csv(path)
 
 
+def _typed(name: str, kind: str) -> Column:
+    """A text column as a type, null where it does not parse; whole numbers may be written like ``7.0``."""
+    if kind in ("int", "bigint"):
+        return F.expr(f"coalesce(try_cast(`{name}` as {kind}), try_cast(regexp_extract(`{name}`, '^ *(-?[0-9]+)[.]0* *$', 1) as {kind}))").alias(name)
+    return F.expr(f"try_cast(`{name}` as {kind})").alias(name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_tokens: tuple[str, ...] = ("", "NA", "null", "NaN")) -> DataFrame:
     """Comma file with a header.  Tokens for missing values become null before types are applied.
@@ -81,38 +88,39 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             F.count(f"`{c}`").alias(f"n_{i}"), fails(i, c, "bigint"), fails(i, c, "double"))]).first()
         kinds = {c: next((k for k in ("bigint", "double") if found[f"n_{i}"] and not found[f"{k}_{i}"]), "string")
                  for i, c in enumerate(text.columns)}
-    return text.select([F.expr(f"try_cast(`{c}` as {kind})").alias(c) for c, kind in kinds.items()])
+    return text.select([_typed(c, kind) for c, kind in kinds.items()])
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.csv*",
                     exclude: str = "holdout") -> DataFrame:
     """Read every ``.csv`` or ``.csv.zip`` file under ``folder`` whose name lacks ``exclude``.
 
-    Files are listed by the ``binaryFile`` source and unzipped on executors
-    with ``mapInPandas``; each file is one task, so many files read in parallel.
+    Plain files go through Spark's own reader, which splits large ones, and must share one header.  Zip archives
+    can't be split: each is unpacked by one task, some rows at a time.  Columns that a file lacks are null.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-             .filter(~F.lower(F.col("path")).contains(exclude.lower())))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+    paths = sorted(r["path"] for r in files.filter(~F.lower(F.element_at(F.split("path", "/"), -1)).contains(exclude.lower())).collect())
     names = [f.name for f in schema.fields]
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
-    def parse(batches):
+    def unpack(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                raw = bytes(content)
-                if path.lower().endswith(".zip"):
-                    with zipfile.ZipFile(io.BytesIO(raw)) as zf:
-                        members = [m for m in zf.namelist() if m.lower().endswith(".csv")]
-                        frames = [pd.read_csv(zf.open(m), dtype=str, keep_default_na=False) for m in members]
-                else:
-                    frames = [pd.read_csv(io.BytesIO(raw), dtype=str, keep_default_na=False)]
-                for frame in frames:
-                    out = pd.DataFrame({n: frame[n] if n in frame.columns else None for n in names})
-                    yield out.astype(object).where(out != "", None)
-
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = files.select("path", "content").mapInPandas(parse, text_schema)
-    return raw.select([F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
-                       for f in schema.fields])
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
+                    for member in sorted(m for m in archive.namelist() if m.lower().endswith(".csv")):
+                        for rows in pd.read_csv(archive.open(member), dtype=str, keep_default_na=False, chunksize=100_000):
+                            out = pd.DataFrame({n: rows[n] if n in rows.columns else None for n in names}, index=rows.index)
+                            yield out.astype(object).where(out != "", None)
+
+    raw = spark.createDataFrame([], text_schema)
+    zipped = [p for p in paths if p.lower().endswith(".zip")]
+    plain = [p for p in paths if p not in zipped]
+    if zipped:
+        raw = raw.union(spark.read.format("binaryFile").load(zipped).select("content").mapInPandas(unpack, text_schema))
+    if plain:
+        found = spark.read.option("header", "true").csv(plain)
+        raw = raw.union(found.select([F.col(f"`{n}`") if n in found.columns else F.lit(None).cast("string").alias(n) for n in names]))
+    return raw.select([_typed(f.name, f.dataType.simpleString()) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
