@@ -169,7 +169,9 @@ def fit_preprocessing(train: DataFrame) -> LoanModel:
     lookups = {}
     for c in target:
         stats_c = encode.level_stats(filled_text, F.col(c), LABEL)
-        lookups[c] = encode.smoothed_lookup(stats_c, g, SMOOTHING)
+        # Stored once, as every later transform joins it; its size is then known, so that it is broadcast while small.
+        path = write_table(encode.smoothed_lookup(stats_c, g, SMOOTHING), scratch_path(train.sparkSession, f"target-{c}"))
+        lookups[c] = train.sparkSession.read.parquet(path)
     return LoanModel(roles, medians, means, stds, scales, levels, lookups, g)
 
 
