@@ -99,12 +99,19 @@ def fit_mean_std(train: DataFrame, exprs: dict, ddof: int = 0) -> dict:
     """Training mean and standard deviation (population for ddof=0, sample for ddof=1) per expression."""
     if not exprs:
         return {}
+    found = element_stats(train.select(F.array(*[e.cast("double") for e in exprs.values()]).alias("x")), "x", ddof)
+    return {name: found.get(i, (None, None)) for i, name in enumerate(exprs)}
+
+
+def element_stats(df: DataFrame, array_col: str, ddof: int = 0) -> dict:
+    """Mean and standard deviation of each position of an array column.
+
+    One aggregate over (position, value) rows: a pair of aggregates for each of many columns makes generated
+    code too long to compile well, and took three times as long for 65 of them.
+    """
     std = F.stddev_pop if ddof == 0 else F.stddev_samp
-    aggs = []
-    for i, (name, e) in enumerate(exprs.items()):
-        aggs += [F.avg(e).alias(f"m{i}"), std(e).alias(f"s{i}")]
-    row = train.agg(*aggs).collect()[0]
-    return {name: (row[f"m{i}"], row[f"s{i}"]) for i, name in enumerate(exprs)}
+    stats = df.select(F.posexplode(array_col).alias("i", "x")).groupBy("i").agg(F.avg("x").alias("mean"), std("x").alias("std"))
+    return {r["i"]: (r["mean"], r["std"]) for r in stats.collect()}
 
 
 def standardize(c: Column, mean: float, std: float | None, eps: float = 0.0) -> Column:

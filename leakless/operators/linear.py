@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leakless.operators.encode import element_stats
+
 NULL_TOL = 1e-9
 
 
@@ -52,12 +54,10 @@ class GramStats:
 
 def dense_gram(df: DataFrame, features: str, label: str, names: list[str] | None = None) -> GramStats:
     """Gram statistics of an ``array<double>`` feature column over the rows of ``df``."""
-    d = df.select(F.max(F.size(features))).collect()[0][0] or 0
-    means = df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double")).alias("y"),
-                   *[F.avg(F.col(features)[i]).alias(f"m{i}") for i in range(d)]).collect()[0]
-    n = means["n"]
-    x_mean = np.array([means[f"m{i}"] or 0.0 for i in range(d)], dtype=np.float64)
-    y_mean = float(means["y"] or 0.0)
+    stats = element_stats(df, features)
+    d = len(stats)
+    n, y_mean = df.agg(F.count(F.lit(1)), F.coalesce(F.avg(F.col(label).cast("double")), F.lit(0.0))).first()
+    x_mean = np.array([stats[i][0] or 0.0 for i in range(d)], dtype=np.float64)
 
     def partial(batches):
         acc = np.zeros((d + 1, d + 1))

@@ -247,10 +247,9 @@ class LoanWorkflow:
         """Train mean and population std of every matrix column (std 0 -> 1)."""
         d = len(self.model.feature_names)
         tr = self.matrix.filter(F.col("split") == "train")
-        row = tr.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(d)],
-                     *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(d)]).collect()[0]
-        mean = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
-        std = np.array([row[f"s{i}"] or 0.0 for i in range(d)])
+        stats = encode.element_stats(tr, "features")
+        mean = np.array([stats[i][0] or 0.0 for i in range(d)])
+        std = np.array([stats[i][1] or 0.0 for i in range(d)])
         return mean, np.where(std > 0, std, 1.0)
 
     @cached_property
