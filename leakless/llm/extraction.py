@@ -28,11 +28,15 @@ STOP_WORDS = frozenset(w for found in COMMON_WORDS.values() for w in found)
 SILENT = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "select", "button", "math", "canvas", "audio", "video"}
 #: Elements that hold no main text.
 ASIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "header"}
-#: Words in class, id and role that mark such a part.
+#: Names in class, id and role that mark such a part, alone or joined as in ``cookie-notice``.
 ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
 notice notices notification alert popup modal overlay dialog sidebar aside complementary widget menu nav navbar navigation breadcrumb breadcrumbs
 footer contentinfo header masthead comment comments commentlist reply replies respond disqus share sharing social related recommended
 newsletter subscribe subscription signup login search toolbar pagination pager form hidden""".split())
+#: Words that leave such a name its sense when they begin or end it, as in ``site-footer`` or ``comments-area``; ``has-sidebar`` names something else.
+PLACES = {"site", "page", "main", "global", "top", "bottom", "post"}
+HOLDERS = frozenset("""area articles bar block body box button buttons container icons inner item items link links list posts section slot stories unit
+wrap wrapper""".split())
 ARTICLE = {"article", "main"}
 #: Elements inside a line of text; every other one starts a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -44,18 +48,28 @@ _MARKS = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*
 _HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
+def _aside_words(name: str) -> set[str]:
+    """The words of a class name, id or role if they mark a part without main text as a whole, else none."""
+    found = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()) if w]
+    found = found[1:] if len(found) > 1 and found[0] in PLACES else found
+    found = found[:-1] if len(found) > 1 and found[-1] in HOLDERS else found
+    return set(found) if ASIDE_WORDS.issuperset(found) else set()
+
+
 def _marked_aside(rest: str) -> set[str]:
     """The words in an element's class, id and role that mark it as no main text."""
     if not rest or "=" not in rest and "hidden" not in rest:
         return set()
-    found = {w for groups in _MARKS.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(groups)).lower())}
-    return (found & ASIDE_WORDS) | ({"hidden"} if _HIDDEN.search(rest) else set())
+    found = {w for groups in _MARKS.findall(rest) for name in "".join(groups).split() for w in _aside_words(name)}
+    return found | ({"hidden"} if _HIDDEN.search(rest) else set())
 
 
 def text_blocks(html: str | None) -> list[tuple[str, int, bool, bool]]:
     """Blocks of a page in order: text, characters in links, whether in an article, whether in a part without main text.
 
-    Unclosed elements end with the one around them; a script or comment that never closes takes the rest.
+    An article in a part that only its class, id or role marks is main text all the same, unless it is marked itself or
+    stands in another article, as comments do. Unclosed elements end with the one around them; a script or comment that
+    never closes takes the rest.
     """
     html = html or ""
     blocks: list[tuple[str, int, bool, bool]] = []
@@ -107,7 +121,11 @@ def text_blocks(html: str | None) -> list[tuple[str, int, bool, bool]]:
             if stack and stack[-1][0] == "p" and name not in INLINE or stack and name == "li" == stack[-1][0]:
                 stack.pop()
             _, inside, aside = stack[-1] if stack else ("", False, False)
-            marks = set() if name in ARTICLE | {"html", "body"} else _marked_aside(tag["rest"])
+            marks = set() if name in ("html", "body") else _marked_aside(tag["rest"])
+            if name in ARTICLE:
+                open_names = {e[0] for e in stack} if aside else set()
+                stack.append((name, True, aside and (bool(marks) or "article" in open_names or not open_names.isdisjoint(ASIDE - {"header"}))))
+                continue
             own = name in ASIDE or bool(marks)
             if inside and (name == "header" or marks == {"header"}):  # an article's own heading
                 own = False

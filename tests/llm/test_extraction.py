@@ -17,6 +17,11 @@ PROSE = "This is the first part of the story and it was written for the people o
     (f"<article><header><h1>Title</h1></header><p>{PROSE}</p><form>Name</form></article>", f"Title {PROSE}"),
     (f"<p>{PROSE}</p><ul><li><a href=x>{PROSE}</a></li></ul>", PROSE),
     (f'<article><p title="a > b">{PROSE}</p><!-- <p>no</p> --></article>', PROSE),
+    *[(f'<div class="{name}"><article><p>{PROSE}</p></article></div>', PROSE) for name in ("overflow-hidden", "site has-sidebar", "long-form", "widget")],
+    *[(f'<div class="{name}"><p>{PROSE}</p></div>', PROSE) for name in ("overflow-hidden", "site has-sidebar", "long-form")],
+    *[(f'<div class="{name}"><p>{PROSE}</p></div>', "") for name in ("wide sidebar", "site-footer", "commentsArea", "hidden")],
+    *[(f"<{name}><article><p>{PROSE}</p></article></{name}>", "") for name in ("nav", "aside", "footer", "form")],
+    (f"<main><article><p>{PROSE}</p></article><div id=comments><article class=comment><p>No.</p><p>{PROSE}</p></article></div></main>", PROSE),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
