@@ -1,8 +1,9 @@
 """Main text of web pages by two passes over text blocks.
 
 The first pass decides the clear blocks: by the element they stand in, the share of their text in
-links, their length and their share of stop words. The second gives each short block that
-stayed open the label of its nearest decided neighbour.
+links, their length and their share of stop words. The second labels those that stayed open from
+their decided neighbours, long ones first. Few stop words alone never drop a long block, as its
+language may be none of those with a list.
 """
 
 from __future__ import annotations
@@ -14,15 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakless.llm.common import read_table, row_function
-from leakless.llm.quality import COMMON_WORDS
 
 #: Blocks of fewer characters stay open in the first pass unless something else decides.
 SHORT_CHARS = 70
 #: Share of a block's characters in links above which it is no main text.
 MOST_LINKED = 0.5
 #: Share of stop words from which a block counts as prose.
-LEAST_STOP_WORDS = 0.2
-STOP_WORDS = frozenset(w for found in COMMON_WORDS.values() for w in found)
+LEAST_STOP_WORDS = 0.15
+#: Frequent function words of German, English, Spanish and French.
+STOP_WORDS = frozenset("""
+aber alle als also am an auch auf aus bei bin bis da damit dann das dass dem den denn der des die dies diese dieser doch dort du durch ein eine einem
+einen einer eines er es für haben hat hatte hier ich ihr ihre im in ist ja jetzt kann kein keine können man mehr mein mit muss nach nicht noch nur ob
+oder ohne schon sehr sein seine sich sie sind so über um und uns unter vom von vor war waren was wenn werden wie wieder will wir wird wo wurde zu zum zur
+a about after all also an and any are as at be because been before but by can could did do does for from had has have he her here him his how i if in into
+is it its just me more most my no not now of on one only or other our out over she should so some such than that the their them then there these they this
+those through to too under up very was we were what when where which while who will with would you your
+al algo como con cuando de del desde donde dos el él ella ellos en entre era es esa ese eso esta está estaba este esto fue ha había han hasta hay la las le
+les lo los más me mi mientras muy nada ni no nos o otra otro para pero por porque que qué quien se sea según ser si sí sin sobre son su sus también tan
+tiene todo todos tu un una uno y ya yo
+ai au aussi autre aux avait avec avoir c ce ces cette comme d dans de depuis des deux dont du elle elles en encore entre est et était été être eux fait il ils
+j je jusque l la le les leur leurs lui m ma mais même mes moi mon n ne nos notre nous on ont ou où par pas peu peut plus pour qu quand que qui s sa sans se
+ses si son sont sous sur t ta te tous tout toute très tu un une vers votre vous y à""".split())
 
 #: Elements whose content is no text to read.
 SILENT = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "select", "button", "math", "canvas", "audio", "video"}
@@ -45,6 +58,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 _MARKUP = re.compile(r"""<(?:!--(?:.*?--!?>|.*)|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$))?|[^>=])*+)(?:>|$)|[!?/][^>]*+(?:>|$))""", re.S)
 _MARKS = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
+_WORD = re.compile(r"[^\W\d_]+")
 _HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
@@ -135,43 +149,52 @@ def text_blocks(html: str | None) -> list[tuple[str, int, bool, bool]]:
 
 
 def classify(text: str, linked: int, inside: bool, aside: bool) -> bool | None:
-    """First pass: whether a block is main text, or None if it is short and nothing else decides."""
+    """First pass: whether a block is main text, or None if nothing decides: it is short, or has few stop words outside an article."""
     if aside or linked > MOST_LINKED * len(text):
         return False
     if len(text) < SHORT_CHARS:
         return None
     if inside:
         return True
-    found = text.lower().split()
-    return sum(w.strip(".,;:!?") in STOP_WORDS for w in found) >= LEAST_STOP_WORDS * len(found)
+    found = _WORD.findall(text.lower())
+    return True if found and sum(w in STOP_WORDS for w in found) >= LEAST_STOP_WORDS * len(found) else None
+
+
+def _neighbours(labels: list[bool | None]) -> list[list[tuple[int, bool]]]:
+    """For each block the distance and label of the nearest decided one before it and after it, as far as there are any."""
+    near: list[list[tuple[int, bool]]] = [[] for _ in labels]
+    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        last = None
+        for i in order:
+            if last is not None:
+                near[i].append((abs(i - last), labels[last]))
+            last = i if labels[i] is not None else last
+    return near
 
 
 def main_text(html: str | None) -> str:
     """Main text of a page, its blocks joined by a blank; empty for null and for pages without any.
 
-    A page with an article has its main text there. Open blocks take the label of the nearest decided
-    block of the same part, of the one before if two are as near; without any they count as main text
-    in an article only.
+    A page with an article has its main text there. Of the open blocks, long ones are main text if a nearest decided block
+    on either side is. All of them are where they hold more text than the blocks with stop words: the page's language then
+    has no list. Short ones take the label of the nearest decided block of the same part, of the one before if two are as
+    near; without any they count as main text in an article only.
     """
     blocks = text_blocks(html)
     if any(inside and not aside for _, _, inside, aside in blocks):
         blocks = [b for b in blocks if b[2]]
     labels = [classify(*block) for block in blocks]
-    decided = [None if b[3] and b[2] else label for b, label in zip(blocks, labels, strict=True)]  # what stands apart in an article says nothing of it
-    before, after, last = [], [], None
-    for i, label in enumerate(decided):
-        last = (i, label) if label is not None else last
-        before.append(last)
-    last = None
-    for i in range(len(decided) - 1, -1, -1):
-        last = (i, decided[i]) if decided[i] is not None else last
-        after.append(last)
-    after.reverse()
+    unsure = [i for i, (block, label) in enumerate(zip(blocks, labels, strict=True)) if label is None and len(block[0]) >= SHORT_CHARS]
+    if unsure:
+        unlisted = sum(len(blocks[i][0]) for i in unsure) > sum(len(block[0]) for block, label in zip(blocks, labels, strict=True) if label)
+        near = _neighbours(labels)
+        for i in unsure:
+            labels[i] = unlisted or any(label for _, label in near[i])
+    near = _neighbours([None if b[3] and b[2] else label for b, label in zip(blocks, labels, strict=True)])  # what stands apart in an article says nothing of it
     kept = []
-    for i, (block, label) in enumerate(zip(blocks, labels, strict=True)):
+    for block, label, around in zip(blocks, labels, near, strict=True):
         if label is None:
-            near = min((x for x in (before[i], after[i]) if x), key=lambda x: abs(x[0] - i), default=(i, block[2]))
-            label = near[1]
+            label = min(around, key=lambda x: x[0], default=(0, block[2]))[1]
         if label:
             kept.append(block[0])
     return " ".join(kept)

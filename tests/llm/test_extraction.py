@@ -4,6 +4,8 @@ import pytest
 
 from leakless.llm.extraction import extract_main_text, main_text
 
+RUSSIAN = "Утром жители города собрались на площади, чтобы послушать первую часть рассказа о старой мельнице."
+FEW_STOP_WORDS = "Ingredients: flour, butter, sugar, eggs, vanilla, cinnamon, almonds, raisins, lemon peel, baking powder."
 PROSE = "This is the first part of the story and it was written for the people of the town, in the morning."
 
 
@@ -21,6 +23,9 @@ PROSE = "This is the first part of the story and it was written for the people o
     *[(f'<div class="{name}"><p>{PROSE}</p></div>', PROSE) for name in ("overflow-hidden", "site has-sidebar", "long-form")],
     *[(f'<div class="{name}"><p>{PROSE}</p></div>', "") for name in ("wide sidebar", "site-footer", "commentsArea", "hidden")],
     *[(f"<{name}><article><p>{PROSE}</p></article></{name}>", "") for name in ("nav", "aside", "footer", "form")],
+    (f"<ul><li><a href=/>Главная</a></ul><p>{RUSSIAN}</p><p>{RUSSIAN}</p><p>Конец.</p><footer>{PROSE}</footer>", f"{RUSSIAN} {RUSSIAN} Конец."),
+    (f"<p><a href=/>Home</a></p><p>{FEW_STOP_WORDS}</p><p>Short.</p><p>{PROSE}</p>", f"{FEW_STOP_WORDS} Short. {PROSE}"),
+    (f"<p>{PROSE}</p><p>{PROSE}</p><p><a href=/>Home</a></p><p>{FEW_STOP_WORDS}</p><p><a href=/>Next</a></p>", f"{PROSE} {PROSE}"),
     (f"<main><article><p>{PROSE}</p></article><div id=comments><article class=comment><p>No.</p><p>{PROSE}</p></article></div></main>", PROSE),
 ])
 def test_main_text(html, text):
