@@ -16,6 +16,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 #: A text fails with fewer words, or with a greater percentage of its words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 10, 20
+BASE_FAILED = f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words"
 #: Divergences (0 to 1) above which a text fails, and the least length at which each is judged.
 MOST_CLASS_DIVERGENCE, LEAST_CHARS = 0.185, 350
 MOST_WORD_DIVERGENCE, LEAST_COMMON_WORDS = 0.28, 80
@@ -76,14 +77,16 @@ def text_profile(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text
 
 
 def language_references(profiles: DataFrame) -> DataFrame:
-    """Make-up of each language over all its rows with words: for each class and common word the median of the rows' shares.
+    """Make-up of each language: for each class and common word the median share over its long texts that pass the base rules.
 
-    Medians keep the reference that of usual texts while less than half of a language is junk.
+    Rows with the same profile, as copies have, count once. Medians keep the reference that of usual texts while less than
+    half of a language's different texts are junk.
     """
     def usual(column: str, n: int, whole: str) -> Column:
         return F.array(*[F.percentile_approx(F.col(column)[i] / F.col(whole), 0.5, 1000) for i in range(n)]).alias(f"{column}_of_lang")
-    long_enough = profiles.where(f"n_words >= {LEAST_COMMON_WORDS}")
-    return long_enough.groupBy("lang").agg(usual("classes", 6, "word_chars"), usual("common", 13, "n_words"))
+    sound = profiles.where(f"n_words >= {LEAST_COMMON_WORDS} and not ({BASE_FAILED})")
+    different = sound.select("lang", "n_words", "word_chars", "classes", "common").distinct()
+    return different.groupBy("lang").agg(usual("classes", 6, "word_chars"), usual("common", 13, "n_words"))
 
 
 def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -96,7 +99,7 @@ def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "tex
     references = stored(language_references(profiles), "references")  # its size is then known, so that it is broadcast while small
     judged = profiles.join(references, "lang", "left").select(
         "*", divergence("classes", "classes_of_lang").alias("class_divergence"), divergence("common", "common_of_lang").alias("word_divergence"),
-        F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words").alias("base_failed"))
+        F.expr(BASE_FAILED).alias("base_failed"))
     odd = F.expr(f"""(word_chars >= {LEAST_CHARS} and coalesce(class_divergence, 0) > {MOST_CLASS_DIVERGENCE})
                   or (n_words >= {LEAST_COMMON_WORDS} and coalesce(word_divergence, 0) > {MOST_WORD_DIVERGENCE})""")
     return judged.select("key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

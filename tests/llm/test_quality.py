@@ -37,5 +37,15 @@ def test_divergent_texts_are_dropped_and_usual_ones_kept(spark, docs):
     assert all(kept[i] == (i < 1000) for i in kept) and len(kept) > 10
 
 
+def test_copies_of_one_junk_text_do_not_set_the_reference(spark, docs):
+    usual = docs.where("doc_id < 60 and n_chars > 500").select("doc_id", "text", "lang").dropDuplicates(["doc_id"])
+    # Made-up junk without a repeated window, in more copies than there are other texts.
+    junk = " ".join(f"%%{i}$$ #{i * 7}#" for i in range(100))
+    copies = usual.select("lang").distinct().crossJoin(spark.range(1000, 1100)).selectExpr("id as doc_id", f"'{junk}' as text", "lang")
+    rows = judge_quality(usual.union(copies)).collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert all(r["kept"] == (r["key"] < 1000) for r in rows) and len(rows) > 110
+
+
 def test_no_rows(no_docs):
     assert judge_quality(no_docs).count() == 0
