@@ -30,14 +30,20 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Loose candidates: an address with "at" and "dot" spelled out, and digits with any usual separators.
-_SPELLED = re.compile(r"(?i)(?<![a-z0-9._%+-])[a-z0-9][a-z0-9._%+-]{0,63} ?(?:@|\(at\)|\[at\]| at ) ?[a-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[a-z0-9-]{2,63}){1,4}")
-_MAY_BE_SPELLED = re.compile(r"(?i)[(\[]at[)\]]|[(\[ ]dot[)\] ]")
-_NUMBER = re.compile(r"(?<![\w.+$€£-])\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,18}+(?!\w)")
-
 #: Endings of domains and starts of phone and card numbers that are in common use.
 KNOWN_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu", "us", "it", "nl", "ch", "at", "ca", "au"}
-KNOWN_STARTS = {"phone": re.compile(r"00[1-9]|\(?0[1-9]|\(?[2-9][0-9]{2}\)?[ .-]"), "card": re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65")}
+KNOWN_STARTS = {"phone": re.compile(r"00[1-9]|\(?0[1-9]|\(?[2-9][0-9]{2}\)?(?:[ .-]|[0-9]{7}$)"), "card": re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65")}
+
+#: Loose candidates: an address with blanks or with "at" and "dot" spelled out, and digits with any usual separators.
+#: A dot before a blank ends a sentence, unless a known ending follows.
+_AT = r"(?:@|\(at\)|\[at\]| at ) ?"
+_DOT = rf" ?(?:\.(?! )|\. (?=(?-i:{'|'.join(sorted(KNOWN_ENDINGS))})\b)|(?:\(dot\)|\[dot\]| dot ) ?)"
+_SPELLED = re.compile(rf"(?i)(?<![a-z0-9._%+-])[a-z0-9][a-z0-9._%+-]{{0,63}} ?{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{2,63}}){{1,4}}")
+#: What every match of _SPELLED holds; quicker to look for.
+_MAY_BE_SPELLED = re.compile(rf"(?i){_AT}[a-z0-9-]{{1,63}}{_DOT}")
+_NAMES_SITE = re.compile(r"(?i) at (?!.*(?: dot |[(\[]dot[)\]]))")
+_NUMBER = re.compile(r"(?<![\w.+$€£-])\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,18}+(?!\w)")
+
 CUES = {
     "email": re.compile(r"(?i)e-?mail|contact|write|reach|correo|courriel|adresse|kontakt"),
     "phone": re.compile(r"(?i)phone|\btel\b|\bcall|mobile|\bcell\b|\bfax|telefon|teléfono|téléphone|móvil|handy|whatsapp"),
@@ -95,11 +101,13 @@ def candidates(text: str, fixed: list[tuple[int, int, str]]) -> list[tuple[int,
     """Start, end, kind, votes (1 yes, 0 no, -1 none) and features of loose candidates, and of the fixed spans of the same kinds."""
     spans = [(s, e, kind, True) for s, e, kind in fixed if kind != "ip"]
     loose = [(*m.span(), "email") for m in _SPELLED.finditer(text)] if _MAY_BE_SPELLED.search(text) else []
+    # "Read more at example.com" names a site: with a bare "at" and a plain dot, only a cue before it makes an address.
+    loose = [x for x in loose if not _NAMES_SITE.search(text[x[0]:x[1]]) or CUES["email"].search(text, max(0, x[0] - CONTEXT), x[0])]
     for m in _NUMBER.finditer(text):
         n = len(_digits(m[0]))
         if n >= 13 and passes_luhn(_digits(m[0])):
             loose.append((*m.span(), "card"))
-        elif n <= 15 and n != len(m[0]):
+        elif n <= 15 and (n != len(m[0]) or CUES["phone"].search(text, max(0, m.start() - CONTEXT), m.start())):
             loose.append((*m.span(), "phone"))
     taken = iter([*fixed, (len(text) + 1, len(text) + 1, "")])
     near = next(taken)
@@ -117,7 +125,7 @@ def candidates(text: str, fixed: list[tuple[int, int, str]]) -> list[tuple[int,
             grouped = " at " not in span.lower() or " dot " in span.lower()
         else:
             known = span[0] == "+" or bool(KNOWN_STARTS[kind].match(span))
-            grouped = span[0] == "+" or bool(_GROUPED[kind].fullmatch(span))
+            grouped = span[0] == "+" or bool(_GROUPED[kind].fullmatch(span)) or kind == "phone" and span.isdigit()  # plain digits have no grouping to be wrong
         n = len(_digits(span))
         votes = (_vote(strict, kind != "email"), int(known), _vote(cue and not counter, counter), int(grouped))
         out.append((start, end, kind, votes, (1, int(strict), int(known), int(cue), int(counter), int(grouped), int(n >= 9), int(n >= 12), int("(" in span))))

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from leakless.llm.pii import KINDS, estimate_truth, find_personal_data, fit_span_model, fixed_spans, passes_luhn, redact, redact_personal_data
+from leakless.llm.pii import KINDS, candidates, estimate_truth, find_personal_data, fit_span_model, fixed_spans, passes_luhn, redact, redact_personal_data
 
 
 def plain_spans(text: str) -> list[tuple[int, int, str]]:
@@ -52,6 +52,21 @@ def test_classifier_adds_spelled_out_addresses_and_keeps_the_fixed_spans(spark):
     assert found[300] == found[301] == found[302] == []
 
 
+def test_an_address_or_number_is_judged_alike_in_every_document(spark):
+    # Made-up people and numbers.
+    rows = [(i, f"Contact a{i}@mail.example.com or phone +1 (555) 010-{1000 + i}.") for i in range(60)]
+    rows += [(100 + i, f"Please write an email: ann{i} (at) example (dot) com, or call phone (555) 010-{2000 + i}") for i in range(60)]
+    model = fit_span_model(spark.createDataFrame(rows, "doc_id int, text string"))
+    for text, hidden in [("Write to anna @ example.com. She answers.", "Write to <email>. She answers."),
+                         ("Write to anna@ example.com", "Write to <email>"), ("Send an email to anna @ example . com", "Send an email to <email>"),
+                         ("Contact anna at example.com", "Contact <email>"), ("Read more at example.com",) * 2,
+                         ("Phone: 5550101234.", "Phone: <phone>."), ("Telefon 03055501012", "Telefon <phone>"),
+                         ("We write at noon. It rains at home. Then 5550101234 drops fell.",) * 2]:
+        assert redact(text, model.find(text)) == hidden
+    for text in ("anna @ example.com", "anna at example dot com", "anna@example .com", "anna [at] example.com", "anna @ example. com"):
+        assert [c[:3] for c in candidates(text, [])] == [(0, len(text), "email")]
+
+
 def test_redaction(docs, no_docs):
     assert redact("ab cd", [{"kind": "email", "start": 0, "end": 2}, {"kind": "ip", "start": 1, "end": 4}]) == "<email>d"
     assert redact(None, []) is None
