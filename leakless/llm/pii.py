@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from leakless.llm.common import read_table, row_function
 
 KINDS = ("email", "ip", "card", "phone")
-#: About so many documents are read to train the classifier.
-SAMPLE_DOCUMENTS = 20_000
 #: Characters before a span in which cue words count.
 CONTEXT = 40
 
@@ -161,7 +159,7 @@ def _fit_classifier(features: np.ndarray, true: np.ndarray, counts: np.ndarray,
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Classifier weights and labeler reliabilities by kind; kinds without candidates in the sample add no spans."""
+    """Classifier weights and labeler reliabilities by kind; kinds without candidates add no spans."""
 
     weights: dict[str, np.ndarray]
     reliability: dict[str, np.ndarray]
@@ -186,15 +184,13 @@ def _vote_batches(batches):
                                          ["kind", "votes", "features"])
 
 
-def fit_span_model(docs: DataFrame, text_col: str = "text", most: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Train on the candidates of about ``most`` documents, chosen by a hash of their text.
+def fit_span_model(docs: DataFrame, text_col: str = "text") -> SpanModel:
+    """Train on the candidates of all documents.
 
     Only counts of distinct vote and feature patterns, of which there are few, reach the Spark driver.
     """
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    share = min(1.0, most / max(1, texts.count()))
-    drawn = texts.where(F.pmod(F.xxhash64(F.lit("pii"), F.substring("text", 1, 200), F.length("text")), F.lit(1 << 20)) < share * (1 << 20))
-    rows = (drawn.mapInArrow(_vote_batches, "kind string, votes array<int>, features array<int>")
+    rows = (texts.mapInArrow(_vote_batches, "kind string, votes array<int>, features array<int>")
             .groupBy("kind", "votes", "features").agg(F.count("*").alias("n")).orderBy("kind", "votes", "features").collect())
     weights, reliability = {}, {}
     for kind in sorted({r["kind"] for r in rows}):

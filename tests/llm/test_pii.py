@@ -67,6 +67,12 @@ def test_an_address_or_number_is_judged_alike_in_every_document(spark):
         assert [c[:3] for c in candidates(text, [])] == [(0, len(text), "email")]
 
 
+def test_a_rare_kind_is_learned_from_a_large_table(spark):
+    # One made-up card number among 200,000 documents.
+    docs = spark.range(200_000).selectExpr("if(id = 77, 'Visa card 4111 1111 1111 1111', concat('text ', id)) as text")
+    assert set(fit_span_model(docs).weights) == {"card"}
+
+
 def test_redaction(docs, no_docs):
     assert redact("ab cd", [{"kind": "email", "start": 0, "end": 2}, {"kind": "ip", "start": 1, "end": 4}]) == "<email>d"
     assert redact(None, []) is None
