@@ -46,7 +46,7 @@ class Rules:
 def url_features(host: str, path: str) -> np.ndarray:
     """Distinct buckets of the 3- to 5-grams of host and path, which are told apart. Digits count as one character."""
     found = set()
-    for part in (f"h^{host}$", f"p^{path[:2000]}$" if path else ""):
+    for part in (f"h^{host}$", f"p^{path}$" if path else ""):
         part = re.sub(r"[0-9]+", "0", part)
         found.update(part[0] + part[i:i + n] for n in SIZES for i in range(1, len(part) - n + 1))
     return np.array(sorted({zlib.crc32(gram.encode("utf-8", "surrogatepass")) & ((1 << BITS) - 1) for gram in found}), np.int64)

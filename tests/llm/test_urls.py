@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from leakless.llm.urls import Rules, filter_urls, fit_url_model, split_url
+from leakless.llm.urls import Rules, filter_urls, fit_url_model, split_url, url_features
 
 
 def test_parts_of_urls():
@@ -30,3 +30,8 @@ def test_model_judges_urls_without_a_rule(spark):
 def test_one_label_only(spark):
     model = fit_url_model(spark.createDataFrame([("http://a/", 0)], "url string, blocked int"))
     assert model.block_probability("b", "/") < 0.01
+
+
+def test_the_whole_path_counts():
+    start = "/ab" * 1000
+    assert len(url_features("h", start + "/casino")) > len(url_features("h", start))
