@@ -61,3 +61,18 @@ def row_function(start: Callable[[], Callable], returns: str) -> Callable[..., C
 
     single, multiple = (F.arrow_udf(f, kind).asNondeterministic() for f in (one, several))
     return lambda *columns: (single if len(columns) == 1 else multiple)(*columns)
+
+
+#: Keys with more than one in so many rows are joined by broadcast; there are fewer than this many of them.
+FREQUENT = 4096
+
+
+def join_by_frequency(rows: DataFrame, lookup: DataFrame, on: list[str], count_col: str = "copies") -> DataFrame:
+    """``rows`` joined with ``lookup``, which has one row for each key and, as ``count_col``, its number of rows.
+
+    Keys with over a 4096th of all rows go to every task, the others by a shuffle, so no task gets the rows of a frequent key.
+    """
+    total = lookup.agg(F.sum(count_col)).first()[0] or 0
+    frequent = F.col(count_col) * FREQUENT > total
+    often, seldom = F.broadcast(lookup.where(frequent)), lookup.where(~frequent)
+    return rows.join(often, on).unionByName(rows.join(often, on, "left_anti").join(seldom, on))
