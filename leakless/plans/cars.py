@@ -92,15 +92,15 @@ class CarWorkflow:
     def dropped(self) -> int:
         return self.listings.agg(F.sum(F.col("copies") - 1)).collect()[0][0] or 0
 
-    @cached_property
-    def split_assignment(self) -> DataFrame:
-        return split.random_split3(self.listings.select(ID), ID, 0.20, 0.20, SEED).select(ID, "split")
-
     @cached_property
     def rows(self) -> DataFrame:
-        """Deduplicated listings with their split, checkpointed: every fit reads it."""
+        """Deduplicated listings, checkpointed as every fit reads them, with their split."""
         checkpoint_root(self.spark)
-        return checkpointed(self.listings.join(self.split_assignment, ID))
+        return split.random_split3(checkpointed(self.listings), ID, 0.20, 0.20, SEED)
+
+    @cached_property
+    def split_assignment(self) -> DataFrame:
+        return self.rows.select(ID, "split")
 
     @cached_property
     def train(self) -> DataFrame:

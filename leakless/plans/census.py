@@ -100,19 +100,21 @@ class CensusWorkflow:
     def development(self) -> DataFrame:
         return self.records.filter(F.col("source_file") == DEV_FILE)
 
+    @cached_property
+    def assigned(self) -> DataFrame:
+        """Development rows with their split (train / validation)."""
+        return split.stratified_holdout(self.development, "label", "row_id", 0.25, SEED)
+
     @cached_property
     def split_assignment(self) -> DataFrame:
-        """``row_id, label, split`` for development rows (train / validation)."""
-        dev = self.development.select("row_id", "label")
-        return split.stratified_holdout(dev, "label", "row_id", 0.25, SEED).select("row_id", "label", "split")
+        return self.assigned.select("row_id", "label", "split")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Every record with its split (test-file rows are 'test'), checkpointed: every fit reads it."""
-        dev = self.development.join(self.split_assignment.select("row_id", "split"), "row_id")
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
         checkpoint_root(self.spark)
-        return checkpointed(dev.unionByName(test))
+        return checkpointed(self.assigned.unionByName(test))
 
     @cached_property
     def train(self) -> DataFrame:

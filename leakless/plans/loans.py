@@ -94,6 +94,11 @@ def read_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loan_holdout")
 
 
+def read_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled loan and every application to score, without labels."""
+    return conform(read_table(spark, folder, "loan_applications"), with_label=False).union(conform(read_holdout(spark, folder), with_label=False))
+
+
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: rows with MIS_Status 0 or 1, and the rest."""
     ok = F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))
@@ -212,17 +217,20 @@ class LoanWorkflow:
     def quarantine(self) -> DataFrame:
         return ingest(self.raw)[1]
 
+    @cached_property
+    def assigned(self) -> DataFrame:
+        """Accepted rows with their split."""
+        return split.stratified_split3(self.accepted, LABEL, ID, 0.30, 0.5, SEED)
+
     @cached_property
     def split_assignment(self) -> DataFrame:
-        return split.stratified_split3(self.accepted.select(ID, LABEL), LABEL, ID, 0.30, 0.5, SEED).select(
-            ID, LABEL, "split")
+        return self.assigned.select(ID, LABEL, "split")
 
     @cached_property
     def prepared(self) -> DataFrame:
         """Accepted rows with split, engineered and cleaned, checkpointed: every fit reads it."""
-        rows = self.accepted.join(self.split_assignment.select(ID, "split"), ID)
         checkpoint_root(self.spark)
-        return checkpointed(prepare(rows))
+        return checkpointed(prepare(self.assigned))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -238,6 +246,11 @@ class LoanWorkflow:
         checkpoint_root(self.spark)
         return checkpointed(self.model.matrix(self.prepared, [ID, "split", LABEL]))
 
+    @cached_property
+    def scoring_matrix(self) -> DataFrame:
+        """``index, features`` of every application to score; nothing is fitted on them."""
+        return self.model.matrix(prepare(conform(read_holdout(self.spark, self.folder), with_label=False)), [ID])
+
     @cached_property
     def n_train(self) -> int:
         return self.matrix.filter(F.col("split") == "train").count()
@@ -516,13 +529,13 @@ def loan_split_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_categorical_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised RevLineCr, LowDoc, NewExist and UrbanRural for every labelled loan row."""
-    return loan_cleanup(read_labelled(spark, folder)).select(ID, "RevLineCr", "LowDoc", "NewExist", "UrbanRural")
+    """Normalised RevLineCr, LowDoc, NewExist and UrbanRural for every loan, labelled or to be scored."""
+    return loan_cleanup(read_both(spark, folder)).select(ID, "RevLineCr", "LowDoc", "NewExist", "UrbanRural")
 
 
 def loan_engineered_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen stateless engineered features for every labelled loan row."""
-    return loan_engineered(read_labelled(spark, folder)).select(ID, *LOAN_ENGINEERED)
+    """The fifteen stateless engineered features for every loan, labelled or to be scored."""
+    return loan_engineered(read_both(spark, folder)).select(ID, *LOAN_ENGINEERED)
 
 
 def loan_role_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,15 +573,15 @@ def loan_onehot_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """``index, features`` for every labelled row, from train-fitted state in frozen column order."""
-    return shared(spark, LoanWorkflow, folder).matrix.select(ID, "features")
+    """``index, features`` for every labelled row and every row to score, from train-fitted state in frozen column order."""
+    wf = shared(spark, LoanWorkflow, folder)
+    return wf.matrix.select(ID, "features").union(wf.scoring_matrix)
 
 
 def loan_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, vector length and completeness for train, validation, test and the scoring input."""
     wf = shared(spark, LoanWorkflow, folder)
-    scoring = wf.model.matrix(prepare(conform(read_holdout(spark, folder), with_label=False)), [ID]).withColumn(
-        "split", F.lit("scoring"))
+    scoring = wf.scoring_matrix.withColumn("split", F.lit("scoring"))
     both = wf.matrix.select("split", "features").unionByName(scoring.select("split", "features"))
     out = matrix_check(both, ["split"], F.col("split") == "train")
     if out.filter(~F.col("same_length") | F.col("any_missing")).count():
@@ -701,7 +714,7 @@ def loan_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_sample(spark: SparkSession, folder: str, n: int = 40_000) -> DataFrame:
     """Exactly min(n, rows) loan records, the first in (md5('42:' || index), index) order."""
-    return split.sample_n(read_labelled(spark, folder), ID, n, SEED).select(ID, LABEL)
+    return split.sample_n(read_labelled(spark, folder), ID, n, SEED)
 
 
 # ---------------------------------------------------------------- jobs

@@ -263,6 +263,10 @@ SELECT split, count(*) AS rows, avg(MIS_Status) AS positive_share FROM ({LOAN_ST
 """
 
 
+# Every loan, labelled or to be scored, without labels.
+_ALL_LOANS = "(SELECT * EXCLUDE (MIS_Status) FROM loan_applications UNION ALL BY NAME SELECT * FROM loan_holdout)"
+
+
 def _yes_no(c: str) -> str:
     s = f"upper({_strip(c)})"
     return (f"CASE WHEN {c} IS NULL THEN 'MISSING' WHEN {s} IN ('Y', '1') THEN 'Y' "
@@ -274,7 +278,7 @@ LOAN_CATEGORICAL_CLEANUP_SQL = f"""
 SELECT "index", {_yes_no('RevLineCr')} AS RevLineCr, {_yes_no('LowDoc')} AS LowDoc,
        CASE WHEN NewExist = 1 THEN 'EXISTING' WHEN NewExist = 2 THEN 'NEW' ELSE 'UNK' END AS NewExist,
        CASE coalesce(UrbanRural, 0) WHEN 1 THEN 'URBAN' WHEN 2 THEN 'RURAL' ELSE 'UNDEF' END AS UrbanRural
-FROM loan_applications
+FROM {_ALL_LOANS}
 """
 
 
@@ -289,7 +293,7 @@ def _clip0(x: str) -> str:
 # The fifteen stateless engineered loan features.
 LOAN_ENGINEERED_FEATURES_SQL = f"""
 WITH t AS (SELECT *, CAST(coalesce(CreateJob, 0) + coalesce(RetainedJob, 0) AS DOUBLE) AS total_jobs
-           FROM loan_applications)
+           FROM {_ALL_LOANS})
 SELECT "index",
   CASE WHEN {_ratio('SBA_Appv', 'GrAppv + 1')} < 0 THEN 0.0 WHEN {_ratio('SBA_Appv', 'GrAppv + 1')} > 1 THEN 1.0
        ELSE {_ratio('SBA_Appv', 'GrAppv + 1')} END AS sba_guarantee_ratio,
@@ -314,7 +318,7 @@ FROM t
 
 # The first 40,000 loan records in md5 order of the index.
 LOAN_SAMPLE_SQL = """
-SELECT "index", MIS_Status FROM loan_applications
+SELECT * FROM loan_applications
 ORDER BY md5('42:' || CAST("index" AS VARCHAR)), "index" LIMIT 40000
 """
 

@@ -7,6 +7,7 @@ import hashlib
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,7 +119,9 @@ def test_distance_diagnostics_equal_numpy(spark, small):
 
 def test_loan_roles_and_matrix_equal_pandas(spark, small):
     wf = session.shared(spark, loans.LoanWorkflow, small)
-    rows = wf.prepared.toPandas().sort_values("index")
+    to_score = loans.prepare(loans.conform(loans.read_holdout(spark, small), with_label=False)).toPandas()
+    rows = pd.concat([wf.prepared.toPandas(), to_score.assign(split="scoring")]).sort_values("index")
+    assert (rows.split == "scoring").sum() == len(to_score) > 0
     train = rows[rows.split == "train"]
     text = [c for c, kind in wf.prepared.dtypes if kind == "string" and c in loans.CANDIDATES]
     roles = {r["feature"]: r["role"] for r in loans.loan_role_inference(spark, small).collect()}

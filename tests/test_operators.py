@@ -5,6 +5,7 @@ All inputs here are small tables made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -49,7 +50,6 @@ def test_stratified_split_ignores_partitioning(spark):
 def test_ordered_position_matches_global_sort(spark):
     df = spark.range(0, 3000).withColumnRenamed("id", "rid")
     got = {r["rid"]: r["_pos"] for r in split.ordered_position(df, "rid").collect()}
-    import hashlib
     order = sorted(range(3000), key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
     assert all(got[i] == p for p, i in enumerate(order))
 
@@ -294,3 +294,14 @@ def test_logistic_grid_matches_plain_newton_solution(spark):
     g = X.T @ (p - y) / 500
     active = w1 != 0
     assert np.allclose(g[active], -lam * np.sign(w1[active]), atol=1e-5)
+
+
+def test_border_keys_of_many_rows_equal_a_full_sort(spark):
+    rows = spark.range(40_000).withColumn("y", F.expr("if(id % 7 = 0, 'a', 'b')"))
+    keys: dict = {"a": [], "b": []}
+    for i in range(40_000):
+        keys["a" if i % 7 == 0 else "b"].append(hashlib.md5(f"42:{i}".encode()).hexdigest())
+    sizes = {c: len(k) for c, k in keys.items()}
+    ranks = {"a": [0, 77, sizes["a"]], "b": [5000, 5001, sizes["b"] - 1]}
+    found = split.border_keys(rows, "id", sizes, ranks, "y")
+    assert found == {c: {r: sorted(keys[c])[r] for r in ranks[c] if r < sizes[c]} for c in ranks}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pandas as pd
@@ -38,8 +37,8 @@ def test_knn_plan_has_no_pair_join(spark):
     assert "FlatMapCoGroupsInPandas" in plan
 
 
-def test_split_windows_are_partitioned_by_bucket(spark, data_root):
-    plan = _plan(census.census_stratified_split(spark, os.path.join(data_root, "sf0.001")))
-    windows = [line for line in plan.split("\n") if "Window [row_number()" in line]
-    partitions = [re.search(r"AS _we\d+#\d+\], \[([^\]]*)\], \[", line).group(1) for line in windows]
-    assert partitions and all("_obkt" in p for p in partitions), partitions
+def test_splits_neither_sort_nor_shuffle_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for rows in (census.census_stratified_split(spark, folder), loans.loan_stratified_split(spark, folder), loans.loan_sample(spark, folder, 100)):
+        plan = _plan(rows)
+        assert "Window" not in plan and "Sort" not in plan and "hashpartitioning" not in plan
