@@ -6,12 +6,10 @@ scalars.  One pass over the training rows computes them; every candidate of a
 sweep (13 fits for the car models) is then solved from the same ``d x d``
 state, and one more pass scores every candidate on every split.
 
-* Dense features: each partition folds its Arrow batches into a partial Gram
+* Each partition folds its Arrow batches into a partial Gram
   with NumPy (``mapInPandas``); partials are summed element-wise by a grouped
   aggregate, so the driver receives ``d^2`` numbers, never rows.
-* Sparse one-hot designs (thousands of levels): each row is a short list of
-  ``(index, value)`` entries; index pairs are exploded and summed by a hash
-  aggregate with map-side combining, giving the non-zeros of the Gram.
+* One-hot designs with thousands of levels have a module of their own, ``factors``.
 
 The OLS solution is the minimum-norm minimiser, which fixes predictions even
 when the design is singular (collinear columns, full indicator blocks).  The
@@ -87,60 +85,31 @@ def dense_gram(df: DataFrame, features: str, label: str, names: list[str] | None
     return GramStats(n, x_mean, y_mean, G[:d, :d], G[:d, d], float(G[d, d]), list(names or []))
 
 
-def sparse_gram(df: DataFrame, entries: str, label: str, d: int, names: list[str] | None = None) -> GramStats:
-    """Gram statistics of rows given as ``array<struct<i:int, v:double>>`` non-zero entries.
+def null_space_solution(C: np.ndarray, b: np.ndarray, scale: np.ndarray, tol: float = NULL_TOL) -> tuple[np.ndarray, np.ndarray]:
+    """A solution of ``C w = b`` for a positive semidefinite ``C``, and an orthonormal basis of its null space.
 
-    The label rides along as index ``d``, so ``Xᵀy`` and ``yᵀy`` come from the
-    same aggregate.  The uncentred sums are centred on the driver.
+    With ``D = diag(C)^-1/2`` the scaled matrix ``S = DCD`` is well conditioned; its eigenvalues below ``tol``
+    (relative) mark exact collinearity. ``scale`` holds each column's sum of squares before centring: a
+    diagonal entry that is only rounding next to it belongs to a constant column.
     """
-    with_y = df.select(F.concat(F.col(entries), F.array(F.struct(F.lit(d).alias("i"),
-                                                                 F.col(label).cast("double").alias("v"))))
-                       .alias("e"))
-    pairs = with_y.select(F.explode("e").alias("a"), "e").select(
-        "a", F.explode(F.filter("e", lambda x: x["i"] >= F.col("a")["i"])).alias("b"))
-    sums = pairs.groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j")).agg(
-        F.sum(F.col("a.v") * F.col("b.v")).alias("v"))
-    firsts = with_y.select(F.explode("e").alias("a")).groupBy(F.col("a.i").alias("i")).agg(
-        F.sum("a.v").alias("s"))
-    n = df.count()
-    S = np.zeros((d + 1, d + 1))
-    for r in sums.collect():
-        S[r["i"], r["j"]] = r["v"]
-        S[r["j"], r["i"]] = r["v"]
-    s = np.zeros(d + 1)
-    for r in firsts.collect():
-        s[r["i"]] = r["s"]
-    mean = s / max(n, 1)
-    G = S - n * np.outer(mean, mean)
-    return GramStats(n, mean[:d], float(mean[d]), G[:d, :d], G[:d, d], float(G[d, d]), list(names or []))
+    diag = np.diag(C)
+    live = diag > 1e-13 * scale
+    D = 1.0 / np.sqrt(diag[live])
+    vals, vecs = np.linalg.eigh(C[np.ix_(live, live)] * D[:, None] * D)
+    keep = vals > tol * max(vals.max(initial=0.0), 1e-300)
+    w = np.zeros(len(C))
+    w[live] = D * (vecs[:, keep] @ ((vecs[:, keep].T @ (D * b[live])) / vals[keep]))
+    null = np.zeros((len(C), int((~keep).sum())))
+    null[live] = np.linalg.qr(D[:, None] * vecs[:, ~keep])[0]
+    return w, np.column_stack([null, np.eye(len(C))[:, ~live]])
 
 
 def ols_min_norm(g: GramStats, tol: float = NULL_TOL) -> tuple[np.ndarray, float]:
-    """Minimum-norm least-squares coefficients and intercept ``ȳ - x̄·w``.
-
-    With ``D = diag(C)^-1/2`` the scaled Gram ``S = DCD`` is well conditioned;
-    its eigenvalues below ``tol`` (relative) mark exact collinearity.  A
-    particular solution comes from the truncated pseudo-inverse of ``S``, and
-    the minimum-norm one removes its component along the null space mapped
-    back to the original coordinates.
-    """
-    d = g.C.shape[0]
-    if d == 0:
+    """Minimum-norm least-squares coefficients and intercept ``ȳ - x̄·w``: a solution freed of its part in the null space."""
+    if g.C.shape[0] == 0:
         return np.zeros(0), g.y_mean
-    diag = np.diag(g.C).copy()
-    live = diag > 1e-13 * (diag + g.n * g.x_mean ** 2)  # else constant, as far as its own rounding can tell
-    D = np.where(live, 1.0 / np.sqrt(np.where(live, diag, 1.0)), 0.0)
-    S = g.C * D[:, None] * D[None, :]
-    vals, vecs = np.linalg.eigh(S)
-    keep = vals > tol * max(vals.max(initial=0.0), 1e-300)
-    Vr = vecs[:, keep]
-    w = D * (Vr @ ((Vr.T @ (D * g.b)) / vals[keep]))
-    basis = np.column_stack([D[:, None] * vecs[:, ~keep], np.eye(d)[:, ~live]])
-    if basis.size:
-        q, r = np.linalg.qr(basis)
-        rd = np.abs(np.diag(r))
-        q = q[:, rd > 1e-10 * max(rd.max(initial=0.0), 1e-300)]
-        w = w - q @ (q.T @ w)
+    w, null = null_space_solution(g.C, g.b, np.diag(g.C) + g.n * g.x_mean ** 2, tol)
+    w = w - null @ (null.T @ w)
     return w, float(g.y_mean - g.x_mean @ w)
 
 

@@ -5,8 +5,8 @@ Steps: ingest listings (dropping id-only duplicates), profile them, split
 encodings and scaling from training rows, build the regression matrix, and fit
 least squares, ridge and lasso models from one distributed Gram matrix; pick
 the best on validation and report it on the test split.  A factor model with
-every categorical fully expanded (thousands of indicator columns) is fitted
-from a sparse Gram.
+every categorical fully expanded (thousands of indicator columns) is fitted by
+eliminating its largest factor.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakless.operators import encode, linear, metrics, split
+from leakless.operators.factors import FactorDesign, FactorFit
+from leakless.operators.rank import ranked
 from leakless.plans.census import matrix_check, numeric_profile
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
 from leakless.sources.tables import checkpointed, read_csv, read_table, write_table
@@ -37,6 +39,7 @@ RARE = "__RARE__"
 SEED = 42
 ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 ZERO_COEF = 1e-8
+FACTOR_PENALTY = 0.001
 
 
 # ---------------------------------------------------------------- ingest
@@ -239,6 +242,10 @@ class CarWorkflow:
     def selected(self) -> int:
         return self.selection.filter("overall_best").collect()[0]["candidate"]
 
+    @cached_property
+    def factor_model(self) -> FactorModel:
+        return FactorModel(self)
+
     def predictions(self, splits: list[str], candidate: int) -> DataFrame:
         w, b = self.candidates[candidate]["fit"]
         return self.stored_matrix.filter(F.col("split").isin(*splits)).select(
@@ -503,84 +510,101 @@ def car_matrix_check(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- factor model
 
 class FactorModel:
-    """Gaussian linear model on standardized numerics and fully expanded categoricals.
+    """Gaussian linear model on standardized numerics and fully expanded categoricals, fitted on train rows.
 
-    The design has thousands of indicator columns, so rows are encoded as
-    sparse ``(index, value)`` entries and the Gram is built from exploded
-    index pairs; predictions join per-factor coefficient lookups.
+    The column with the most levels stays text in ``rows``; the levels of the others are numbered columns.
     """
 
     def __init__(self, wf: CarWorkflow):
         self.wf = wf
         train = wf.imputed(wf.train)
         self.stats = encode.fit_mean_std(train, {c: F.col(c) for c in NUMERIC}, ddof=0)
-        self.levels = encode.fit_levels(train, CATEGORICAL)
-        self.offsets = {}
-        pos = len(NUMERIC)
-        for c in CATEGORICAL:
-            self.offsets[c] = pos
-            pos += len(self.levels[c])
-        self.d = pos
-
-    def level_index(self, c: str) -> DataFrame:
-        spark = self.wf.spark
-        return spark.createDataFrame([(lv, self.offsets[c] + i) for i, lv in enumerate(self.levels[c])],
-                                     f"_lv_{c} string, _ix_{c} int")
+        counts = train.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
+        self.largest = max(CATEGORICAL, key=lambda c: counts[c])
+        levels = encode.fit_levels(train, [c for c in CATEGORICAL if c != self.largest])
+        self.numbered = [(c, level) for c, found in levels.items() for level in found]
+        self.rows = checkpointed(self.entries(wf.rows))
+        self.design = FactorDesign(self.rows.filter(F.col("split") == "train"), "level", "entries", LABEL, len(NUMERIC) + len(self.numbered))
+        self.fits: dict[float, FactorFit] = {}
 
     def entries(self, df: DataFrame) -> DataFrame:
-        out = self.wf.imputed(df)
+        """``listing_id, split, price, level`` (of the largest factor) and the non-zero numbered columns as ``entries``."""
+        out, ones = self.wf.imputed(df), []
         for c in CATEGORICAL:
-            out = out.join(self.level_index(c), F.col(c) == F.col(f"_lv_{c}"), "left")
-        num = [F.struct(F.lit(i).alias("i"), encode.standardize(F.col(c), *self.stats[c]).alias("v"))
-               for i, c in enumerate(NUMERIC)]
-        ind = [F.struct(F.col(f"_ix_{c}").alias("i"), F.lit(1.0).alias("v")) for c in CATEGORICAL]
-        entries = F.filter(F.array(*num, *ind), lambda e: e["i"].isNotNull())
-        return out.select(ID, "split", F.col(LABEL).cast("double").alias(LABEL), entries.alias("entries"))
-
-    def fit(self, lambdas: list[float]) -> dict:
-        rows = self.entries(self.wf.rows)
-        checkpoint_root(self.wf.spark)
-        rows = checkpointed(rows)
-        self.rows = rows
-        g = linear.sparse_gram(rows.filter(F.col("split") == "train"), "entries", LABEL, self.d)
-        fits = {}
-        for lam in lambdas:
-            fits[lam] = linear.ols_min_norm(g) if lam == 0 else linear.ridge(g, lam * g.n)
-        return fits
-
-    def predict(self, w: np.ndarray, b: float, splits: list[str]) -> DataFrame:
-        coefs = self.wf.spark.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "i int, w double")
-        rows = self.rows.filter(F.col("split").isin(*splits))
-        exploded = rows.select(ID, "split", LABEL, F.explode("entries").alias("e"))
-        joined = exploded.join(coefs, F.col("e.i") == F.col("i"))
-        return joined.groupBy(ID, "split", LABEL).agg(
-            (F.lit(float(b)) + F.sum(F.col("e.v") * F.col("w"))).alias("prediction"))
+            own = [(level, len(NUMERIC) + i) for i, (factor, level) in enumerate(self.numbered) if factor == c]
+            if own:
+                index = self.wf.spark.createDataFrame(own, f"_lv_{c} string, _ix_{c} int")
+                out = out.join(index, F.col(c) == F.col(f"_lv_{c}"), "left")
+                ones.append(F.struct(F.col(f"_ix_{c}").alias("i"), F.lit(1.0).alias("v")))
+        numbers = [F.struct(F.lit(i).alias("i"), encode.standardize(F.col(c), *self.stats[c]).alias("v")) for i, c in enumerate(NUMERIC)]
+        entries = F.filter(F.array(*numbers, *ones), lambda e: e["i"].isNotNull())
+        return out.select(ID, "split", F.col(LABEL).cast("double").alias(LABEL), F.col(self.largest).alias("level"), entries.alias("entries"))
+
+    def fit(self, penalty: float) -> FactorFit:
+        """The fit that minimises ``Σ(y - ŷ)²/(2n) + penalty/2·Σw²``; of least norm without a penalty."""
+        if penalty not in self.fits:
+            self.fits[penalty] = self.design.fit(penalty * self.wf.n_train)
+        return self.fits[penalty]
+
+    def metrics(self, penalty: float) -> DataFrame:
+        """Error on validation and test rows."""
+        held = self.rows.filter(F.col("split").isin("validation", "test"))
+        scored = self.fit(penalty).predict(held, "level", "entries")
+        return metrics.regression_metrics(scored, LABEL, "prediction", by=["split"])
+
+    def coefficients(self, penalty: float) -> DataFrame:
+        """``factor, level, n, coefficient`` for every train level; ``n`` is its number of train rows."""
+        fit, squares = self.fit(penalty), self.design.squares
+        numbered = [(c, level, round(float(squares[i])), float(fit.w[i])) for i, (c, level) in enumerate(self.numbered, len(NUMERIC))]
+        known = self.wf.spark.createDataFrame(numbered, "factor string, level string, n long, coefficient double")
+        return fit.levels.select(F.lit(self.largest).alias("factor"), "level", "n", "coefficient").union(known)
+
+    def selected_penalty(self, results: dict[float, DataFrame]) -> float:
+        """The penalty with the lower validation RMSE, the greatest on ties."""
+        rmse = {p: found.filter(F.col("split") == "validation").first()["rmse"] for p, found in results.items()}
+        return min(sorted(rmse, reverse=True), key=lambda p: rmse[p])
 
 
 def car_factor_glm(spark: SparkSession, folder: str) -> DataFrame:
     """Unpenalized factor model (minimum-norm least squares): validation and test error."""
-    model = FactorModel(shared(spark, CarWorkflow, folder))
-    w, b = model.fit([0.0])[0.0]
-    preds = model.predict(w, b, ["validation", "test"])
-    return metrics.regression_metrics(preds, LABEL, "prediction", by=["split"]).select("split", "mae", "rmse", "r2")
+    return shared(spark, CarWorkflow, folder).factor_model.metrics(0.0).select("split", "mae", "rmse", "r2")
+
 
+def car_factor_glm_ridge(spark: SparkSession, folder: str, penalty: float = FACTOR_PENALTY) -> DataFrame:
+    """Factor model without and with a light penalty; the lower validation RMSE is selected, the penalized one on ties."""
+    model = shared(spark, CarWorkflow, folder).factor_model
+    results = {p: model.metrics(p) for p in (0.0, penalty)}
+    chosen = model.selected_penalty(results)
+    parts = [found.select(F.lit(p).alias("lambda"), "split", "mae", "rmse", "r2", F.lit(p == chosen).alias("selected")) for p, found in results.items()]
+    return parts[0].union(parts[1])
 
-def car_factor_glm_ridge(spark: SparkSession, folder: str, penalty: float = 0.001) -> DataFrame:
-    """Factor model at lambda 0 against lambda 0.001; the lower validation RMSE wins, penalized on ties.
 
-    The penalized fit minimises ``Σ(y - ŷ)²/(2n) + lambda/2·Σw²``.
+def car_factor_glm_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every level's effect on the price in the unpenalized factor model, from the largest to the smallest of its factor."""
+    found = shared(spark, CarWorkflow, folder).factor_model.coefficients(0.0)
+    placed = ranked(found, ["factor"], [F.desc("coefficient"), F.asc("level")])
+    return placed.select("factor", "level", "n", "coefficient", F.col("position").cast("int"), F.col("group_rows").cast("int").alias("levels"))
+
+
+def car_model_family_comparison_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The best linear model on the regression matrix against the best factor model, on validation and test rows.
+
+    Both are chosen by validation error. Writes the coefficients of both winners and the comparison below ``out_dir``.
     """
-    model = FactorModel(shared(spark, CarWorkflow, folder))
-    fits = model.fit([0.0, penalty])
-    parts = []
-    for lam, (w, b) in fits.items():
-        preds = model.predict(w, b, ["validation", "test"])
-        parts.append(metrics.regression_metrics(preds, LABEL, "prediction", by=["split"])
-                     .select(F.lit(lam).alias("lambda"), "split", "mae", "rmse", "r2"))
-    out = parts[0].unionByName(parts[1])
-    val = {r["lambda"]: r["rmse"] for r in out.filter(F.col("split") == "validation").collect()}
-    chosen = penalty if val[penalty] <= val[0.0] else 0.0
-    return out.withColumn("selected", F.col("lambda") == F.lit(chosen))
+    out_dir = out_dir or scratch_path(spark, "car-model-families")
+    wf = shared(spark, CarWorkflow, folder)
+    chosen, model = wf.candidates[wf.selected], wf.factor_model
+    matrix = metrics.regression_metrics(wf.predictions(["validation", "test"], wf.selected), LABEL, "prediction", by=["split"])
+    results = {p: model.metrics(p) for p in (0.0, FACTOR_PENALTY)}
+    penalty = model.selected_penalty(results)
+    named = [("matrix", chosen["family"], chosen["alpha"] or 0.0, matrix), ("factor", "ridge" if penalty else "ols", penalty, results[penalty])]
+    parts = [found.select(F.lit(family).alias("family"), "split", F.lit(kind).alias("model"), F.lit(float(p)).alias("penalty"), "rows", "mae", "rmse", "r2")
+             for family, kind, p, found in named]
+    weights = [(name, float(w)) for name, w in zip(wf.feature_names, chosen["fit"][0], strict=True)]
+    write_table(spark.createDataFrame(weights, "feature string, coefficient double"), f"{out_dir}/matrix_coefficients")
+    write_table(model.coefficients(penalty), f"{out_dir}/factor_coefficients")
+    write_table(parts[0].union(parts[1]), f"{out_dir}/comparison")
+    return spark.read.parquet(f"{out_dir}/comparison")
 
 
 # ---------------------------------------------------------------- end to end

@@ -244,21 +244,6 @@ def test_dense_gram_and_min_norm_ols(spark):
     assert b == pytest.approx(y.mean() - X.mean(0) @ w_ref, abs=1e-7)
 
 
-def test_sparse_gram_matches_dense(spark):
-    rng = np.random.default_rng(9)
-    lv = rng.integers(0, 4, 200)
-    x = rng.normal(size=200)
-    y = x + lv + rng.normal(size=200)
-    entries = [[{"i": 0, "v": float(a)}, {"i": 1 + int(b), "v": 1.0}] for a, b in zip(x, lv)]
-    df = spark.createDataFrame(pd.DataFrame({"e": entries, "y": y}),
-                               "e array<struct<i:int, v:double>>, y double")
-    g = linear.sparse_gram(df, "e", "y", 5)
-    X = np.column_stack([x, np.eye(4)[lv]])
-    Xc = X - X.mean(0)
-    assert np.allclose(g.C, Xc.T @ Xc, atol=1e-8)
-    assert np.allclose(g.b, Xc.T @ (y - y.mean()), atol=1e-8)
-
-
 def test_ridge_and_lasso(spark):
     X, y = _design(np.random.default_rng(6))
     Xc, yc = X - X.mean(0), y - y.mean()
