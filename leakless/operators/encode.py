@@ -86,6 +86,32 @@ def smoothed_lookup(stats: DataFrame, global_mean: float, m: float) -> DataFrame
         g.alias("fallback"))
 
 
+def out_of_fold_lookup(train: DataFrame, level: Column, label: str, fold: str, folds: int) -> DataFrame:
+    """``level`` with its rows and label sum outside each fold, as arrays ``n_outside`` and ``sum_outside``.
+
+    Both are the level's totals minus the fold's own, so one aggregate serves an encoding for every fold.
+    """
+    y, rows = col(label).cast("double"), train.select(level.alias("level"), col(label), col(fold))
+    outside = lambda value: F.array(*[F.sum(F.when(col(fold) == i, F.lit(0.0)).otherwise(value)) for i in range(folds)])
+    return rows.groupBy("level").agg(outside(F.lit(1.0)).alias("n_outside"), outside(y).alias("sum_outside"))
+
+
+def encode_out_of_fold(train: DataFrame, levels: dict[str, Column], label: str, fold: str, folds: int, m: float) -> DataFrame:
+    """Add a smoothed target encoding for each named level, fitted for every row on the rows of the other folds.
+
+    A row's own label never enters its encoding, neither through its level nor through the overall mean.
+    """
+    whole = out_of_fold_lookup(train, F.lit("all"), label, fold, folds).first()
+    means = F.array(*[F.lit(s / n if n else 0.0) for s, n in zip(whole["sum_outside"], whole["n_outside"], strict=True)]) if whole else F.array(F.lit(0.0))
+    out = train
+    for name, level in levels.items():
+        lookup = out_of_fold_lookup(train, level, label, fold, folds).withColumnRenamed("level", "_level")
+        joined = out.withColumn("_own", level).join(lookup, F.col("_own") == F.col("_level"))
+        value = (F.col("sum_outside")[col(fold)] + m * means[col(fold)]) / (F.col("n_outside")[col(fold)] + m)
+        out = joined.withColumn(name, value).drop("_own", "_level", "n_outside", "sum_outside")
+    return out
+
+
 def apply_lookup(df: DataFrame, level: Column, lookup: DataFrame, value_col: str, out: str,
                  fallback: float) -> DataFrame:
     """Left-join a ``(level, value)`` lookup; unseen levels take ``fallback``."""

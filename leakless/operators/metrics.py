@@ -10,10 +10,15 @@ into a small offsets table, and the running window covers one range at a time.
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakless.functions.clean import col
+from leakless.operators.quantiles import values_at_ranks
+from leakless.operators.rank import ranked
 from leakless.session import checkpoint_root
 
 EPS = 2.220446049250313e-16
@@ -139,6 +144,49 @@ def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None
     return out.drop("_all") if whole else out
 
 
+def equal_bands(df: DataFrame, score: str, id_col: str, bands: int = 10) -> DataFrame:
+    """Add ``band``: 1 for the highest scores, each band with the same number of rows but for one at most.
+
+    Equal scores are ordered by id, which must be unique. Only the first row of each band is looked for, by
+    narrowing ranges of scores; ids decide within a border's score. No order of all rows is made.
+    """
+    rows = df.select(F.lit(0).alias("all"), (-col(score).cast("double")).alias("value"), col(id_col).alias("id"))
+    firsts = lambda n: Counter(-(-k * n // bands) for k in range(1, bands))  # with few rows, bands may be empty and share one
+    sizes, found = values_at_ranks(rows, ["all"], lambda _, n: set(firsts(n)) - {n}, [k / bands for k in range(1, bands)])
+    borders = found[0,]
+    if not borders:  # one row or none
+        return df.withColumn("band", F.lit(1))
+    below = rows.agg(*[F.count_if(F.col("value") < v).alias(f"r{r}") for r, v in borders.items()]).first()
+    tied = ranked(rows.where(F.col("value").isin(*set(borders.values()))), ["value"], [F.asc("id")])
+    rank = F.coalesce(*[F.when((F.col("value") == v) & (F.col("position") == r - below[f"r{r}"] + 1), r) for r, v in borders.items()])
+    heads = tied.select("value", "id", rank.alias("rank")).where("rank is not null").collect()
+    value, started = -col(score).cast("double"), firsts(sizes[0,])
+    past = [F.when((value > r["value"]) | ((value == r["value"]) & (col(id_col) >= r["id"])), started[r["rank"]]).otherwise(0) for r in heads]
+    return df.withColumn("band", reduce(Column.__add__, past, F.lit(1)))
+
+
+def distribution_gap(df: DataFrame, by: list[str], value: str, side: str) -> DataFrame:
+    """``gap`` for each group: the largest difference, over all x, between both sides' shares of values up to x.
+
+    ``side`` is 0 or 1; null values don't count. A group with one side only has a null gap. Counts of equal values are
+    dealt to ranges, and running totals are taken within each, so no task sorts a whole column.
+    """
+    spark, one = df.sparkSession, F.col("_side")
+    counts = df.where(col(value).isNotNull()).select(*by, col(value).alias("_value"), col(side).cast("long").alias("_side")).groupBy(*by, "_value").agg(
+        F.sum(1 - one).alias("a"), F.sum(one).alias("b"))
+    checkpoint_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = counts.repartitionByRange(ranges, *by, "_value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*by, "_range").agg(F.sum("a").alias("ra"), F.sum("b").alias("rb")).select(
+        *by, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("ra", "rb")],
+        F.sum("ra").over(group).alias("all_a"), F.sum("rb").over(group).alias("all_b"))
+    upto = Window.partitionBy(*by, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda c: F.try_divide(F.col(f"r{c}_before") + F.sum(c).over(upto), F.col(f"all_{c}"))
+    return placed.join(totals, [*by, "_range"]).select(*by, F.abs(share("a") - share("b")).alias("gap")).groupBy(*by).agg(F.max("gap").alias("gap"))
+
+
 def threshold_bins(score: Column, steps: int = 100) -> Column:
     """Largest ``i`` in 0..steps-1 with ``i / steps <= score`` (exact for the decimal grid)."""
     base = F.floor(score * steps)

@@ -39,8 +39,25 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
     ``long`` has the group columns and a non-null double ``value`` column.
     Groups must be few (features of a table, or a fixed sample of queries).
     """
+    positions = lambda n: [(n - 1) * q for q in probs]
+    wanted = lambda group, n: {f(p) for p in positions(n) for f in (math.floor, math.ceil)}
+    sizes, found = values_at_ranks(long, group_cols, wanted, probs, value, accuracy, bins)
+    result: dict = defaultdict(dict)
+    for group, n in sizes.items():
+        for q, position in zip(probs, positions(n), strict=True):
+            below, above = found[group][math.floor(position)], found[group][math.ceil(position)]
+            result[group][q] = below + (position - math.floor(position)) * (above - below)
+    return result
+
+
+def values_at_ranks(long: DataFrame, group_cols: list[str], wanted, near: list[float], value: str = "value",
+                    accuracy: int = _ACCURACY, bins: int = 1024) -> tuple[dict, dict]:
+    """Each group's number of rows, and its values at some 0-based ranks of the ascending order: ``{group_tuple: {rank: value}}``.
+
+    ``wanted(group, n)`` gives the ranks for a group of ``n`` rows; ``near`` are the fractions of ``n`` about which they lie.
+    """
     delta = 3.0 / accuracy
-    edges = [(max(0.0, q - delta), min(1.0, q + delta)) for q in probs]
+    edges = [(max(0.0, q - delta), min(1.0, q + delta)) for q in near]
     stats = (long.groupBy(*group_cols)
              .agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
                   F.percentile_approx(value, [p for edge in edges for p in edge], accuracy).alias("approx"))
@@ -49,9 +66,9 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
     for row in stats:
         group = tuple(row[c] for c in group_cols)
         whole[group] = row
-        for i, q in enumerate(probs):
-            position = (row["n"] - 1) * q
-            ranges.append((group, *row["approx"][2 * i:2 * i + 2], {math.floor(position), math.ceil(position)}))
+        for rank in wanted(group, row["n"]):
+            i = min(range(len(near)), key=lambda i: abs(near[i] * (row["n"] - 1) - rank))
+            ranges.append((group, *row["approx"][2 * i:2 * i + 2], {rank}))
     found: dict = defaultdict(dict)
     while ranges:
         slices = _slice_counts(long, group_cols, value, ranges, bins)
@@ -68,13 +85,7 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
             if missed:  # beyond the sketch's promise
                 narrower.append((group, whole[group]["lo"], whole[group]["hi"], missed))
         ranges = narrower
-    result: dict = defaultdict(dict)
-    for group, row in whole.items():
-        for q in probs:
-            position = (row["n"] - 1) * q
-            below, above = found[group][math.floor(position)], found[group][math.ceil(position)]
-            result[group][q] = below + (position - math.floor(position)) * (above - below)
-    return result
+    return {group: row["n"] for group, row in whole.items()}, found
 
 
 def _slice_counts(long: DataFrame, group_cols: list[str], value: str, ranges: list[tuple], bins: int) -> dict:

@@ -16,14 +16,15 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import NumericType
 
 from leakless.operators import encode, linear, metrics, split
 from leakless.operators.factors import FactorDesign, FactorFit
 from leakless.operators.rank import ranked
 from leakless.plans.census import matrix_check, numeric_profile
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
-from leakless.sources.tables import checkpointed, read_csv, read_table, write_table
+from leakless.sources.records import read_headed
+from leakless.sources.tables import checkpointed, read_table, typed, write_table
 
 ID = "listing_id"
 LABEL = "price"
@@ -44,12 +45,29 @@ FACTOR_PENALTY = 0.001
 
 # ---------------------------------------------------------------- ingest
 
+def read_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """A comma file of adverts with its types; the first, unnamed column is the row number.
+
+    Fails if a required column is absent, and, once it is read, if a price is neither missing nor a number.
+    """
+    text = read_headed(spark, path)
+    text = text.withColumnRenamed(text.columns[0], ID)
+    missing = [c for c in REQUIRED if c not in text.columns]
+    if missing:
+        raise ValueError(f"the file lacks required columns: {missing}")
+    price = F.expr(f"try_cast({LABEL} as double)")
+    price = F.when(F.col(LABEL).isNotNull() & price.isNull(), F.raise_error(F.concat(F.lit("not a price: "), F.col(LABEL)))).otherwise(price)
+    return text.select(typed(ID, "bigint"), *[typed(c, "bigint") if c in NUMERIC else price.alias(c) if c == LABEL else F.col(c) for c in REQUIRED])
+
+
 def import_text(spark: SparkSession, path: str, folder: str) -> None:
-    """Write a comma file of adverts as the ``car_listings`` table of ``folder``; its first, unnamed column is the row number."""
-    row_number = spark.read.option("header", "true").csv(path).columns[0]
-    kinds = {row_number: T.LongType(), **dict.fromkeys(NUMERIC, T.LongType()), LABEL: T.DoubleType()}
-    schema = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in (row_number, *REQUIRED)])
-    write_table(read_csv(spark, path, schema).withColumnRenamed(row_number, ID), table_path(folder, "car_listings"), mode="error")
+    """Write a comma file of adverts as the ``car_listings`` table of ``folder``."""
+    write_table(read_text_file(spark, path), table_path(folder, "car_listings"), mode="error")
+
+
+def ingest_text_file(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Listings straight from a comma file, checked and without repeats; writes what ``car_listing_ingest`` writes."""
+    return write_listings(spark, deduplicate(read_text_file(spark, path)), out_dir or scratch_path(spark, "car-text-file"))
 
 
 def validate(df: DataFrame) -> None:
@@ -57,7 +75,7 @@ def validate(df: DataFrame) -> None:
     missing = [c for c in REQUIRED if c not in df.columns]
     if missing:
         raise ValueError(f"car listings lack required columns: {missing}")
-    if not isinstance(df.schema[LABEL].dataType, T.NumericType):
+    if not isinstance(df.schema[LABEL].dataType, NumericType):
         raise ValueError("car price column is not numeric")
 
 
@@ -261,9 +279,12 @@ def car_listing_ingest(spark: SparkSession, folder: str, out_dir: str | None = N
     dropped duplicates to ``<out_dir>/dropped_duplicates``; returns the table.
     """
     out_dir = out_dir or scratch_path(spark, "car-listing-ingest")
-    wf = shared(spark, CarWorkflow, folder)
-    write_table(wf.listings, f"{out_dir}/listings")
-    listings = spark.read.parquet(f"{out_dir}/listings")
+    return write_listings(spark, shared(spark, CarWorkflow, folder).listings, out_dir)
+
+
+def write_listings(spark: SparkSession, found: DataFrame, out_dir: str) -> DataFrame:
+    """Write deduplicated listings and how many repeats were dropped; returns the listings."""
+    listings = spark.read.parquet(write_table(found, f"{out_dir}/listings"))
     dropped = listings.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("dropped"))
     write_table(dropped, f"{out_dir}/dropped_duplicates")
     return listings

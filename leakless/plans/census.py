@@ -30,6 +30,7 @@ NUMERIC = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "ho
 CATEGORICAL = ["workclass", "education", "marital_status", "occupation", "relationship", "race", "sex",
                "native_country"]
 TEXT = CATEGORICAL + ["income"]
+SUBGROUPS = ["sex", "race", "native_country"]
 MISSING_MARKER = "?"
 POSITIVE = ">50K"
 DEV_FILE, TEST_FILE = "adult.data", "adult.test"
@@ -61,14 +62,30 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.filter(~is_meta).select(*cols), quarantine
 
 
+def read_text_files(spark: SparkSession, development: str, test: str) -> DataFrame:
+    """The fields of both headerless comma files as they stand, with ``source_file``; fields that a record lacks are null."""
+    files = [read_delimited(spark, path, FIELDS).withColumn("source_file", F.lit(name)) for path, name in ((development, DEV_FILE), (test, TEST_FILE))]
+    return files[0].union(files[1])
+
+
+def ingest_text_files(spark: SparkSession, development: str, test: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, clean records straight from the two comma files; blank text is null.
+
+    Metadata lines go to ``<out_dir>/quarantine``; the records are written to ``<out_dir>/records`` and returned.
+    """
+    out_dir = out_dir or scratch_path(spark, "census-text-files")
+    records, quarantine = ingest(read_text_files(spark, development, test).withColumn("row_id", F.lit(None).cast("long")))
+    write_table(quarantine.drop("row_id"), f"{out_dir}/quarantine")
+    blank_is_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if c in TEXT else F.col(c) for c in records.columns if c != "row_id"]
+    return spark.read.parquet(write_table(records.select(blank_is_null), f"{out_dir}/records"))
+
+
 def import_text(spark: SparkSession, development: str, test: str, folder: str) -> None:
     """Write the two headerless comma files of census records as the ``census_rows`` table of ``folder``.
 
     Fields stay text.  Line numbers don't survive a distributed read, so rows get unique ids of their own.
     """
-    files = [read_delimited(spark, path, FIELDS).withColumn("source_file", F.lit(name))
-             for path, name in ((development, DEV_FILE), (test, TEST_FILE))]
-    write_table(files[0].union(files[1]).select(F.monotonically_increasing_id().alias("row_id"), "source_file", *FIELDS),
+    write_table(read_text_files(spark, development, test).select(F.monotonically_increasing_id().alias("row_id"), "source_file", *FIELDS),
                 table_path(folder, "census_rows"), mode="error")
 
 
@@ -443,6 +460,27 @@ def census_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(wf.test_predictions, "label", "prediction")
 
 
+def census_subgroup_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the final test predictions for each sex, race and country, as recorded; a missing value is a group of its own."""
+    wf = shared(spark, CensusWorkflow, folder)
+    people = wf.labelled.select(F.col("row_id").alias("query_id"), *SUBGROUPS)
+    return subgroup_errors(wf.test_predictions.join(people, "query_id"), SUBGROUPS, "label", "prediction")
+
+
+def subgroup_errors(rows: DataFrame, attributes: list[str], label: str, prediction: str) -> DataFrame:
+    """Rows, label and prediction shares, accuracy, recall and false-positive rate for each level of each attribute, from one aggregate."""
+    y, p = F.col(label), F.col(prediction)
+    share = lambda column, where: F.avg(F.when(where, column.cast("double")))
+    found = rows.groupingSets([[a] for a in attributes], *attributes).agg(
+        F.grouping_id().alias("other"), F.count("*").alias("rows"), F.avg(y.cast("double")).alias("positive_share"),
+        F.avg(p.cast("double")).alias("predicted_share"), F.avg((y == p).cast("double")).alias("accuracy"),
+        share(p, y == 1).alias("recall"), share(p, y == 0).alias("false_positive_rate"))
+    # A bit of ``other`` is 0 for the attribute that the row was grouped by.
+    whole, last = 2 ** len(attributes) - 1, len(attributes) - 1
+    chosen = [F.when(F.col("other") == whole - 2 ** (last - i), F.struct(F.lit(a).alias("attribute"), F.col(a).alias("level"))) for i, a in enumerate(attributes)]
+    return found.select(F.coalesce(*chosen).alias("group"), "*").select("group.*", "rows", "positive_share", "predicted_share", "accuracy", "recall", "false_positive_rate")
+
+
 def census_distance_diagnostics(spark: SparkSession, folder: str, n_sample: int = 25,
                                 nearest_rank: int = 1) -> DataFrame:
     """Mean nearest, median and farthest train distance of a fixed validation sample, unscaled and scaled."""

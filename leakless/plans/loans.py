@@ -85,6 +85,17 @@ def import_text(spark: SparkSession, source: str, folder: str) -> None:
     write_table(read_zipped_csv(spark, source, SCHEMA), table_path(folder, "loan_applications"), mode="error")
 
 
+def ingest_text_files(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled loans straight from a folder of plain and zipped comma files; holdout files beside them are not read.
+
+    Records without a valid label go to ``<out_dir>/quarantine``; the others are written to ``<out_dir>/accepted`` and returned.
+    """
+    out_dir = out_dir or scratch_path(spark, "loan-text-files")
+    accepted, quarantine = ingest(read_zipped_csv(spark, source, SCHEMA))
+    write_table(quarantine, f"{out_dir}/quarantine")
+    return spark.read.parquet(write_table(accepted, f"{out_dir}/accepted"))
+
+
 def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled loan records with their declared schema (holdout files are never training input)."""
     return conform(read_table(spark, folder, "loan_applications"), with_label=True)

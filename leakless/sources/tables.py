@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakless.session import checkpoint_root
+from leakless.sources.records import MISSING_TEXT, read_headed, read_records, split_fields, text_schema
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -54,17 +55,16 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], comment: st
     """Headerless comma file read as all-text columns with the given names.
 
     Leading blanks after each comma are dropped; marker values such as ``?``
-    stay literal.  Lines starting with ``comment`` (for example a metadata line
+    stay literal.  Records starting with ``comment`` (for example a metadata line
     opening with a pipe) are skipped.
     """
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    reader = spark.read.schema(schema).option("header", "false").option("ignoreLeadingWhiteSpace", "true")
+    records = read_records(spark, path)
     if comment:
-        reader = reader.option("comment", comment)
-    return reader.csv(path)
+        records = records.where(~F.col("value").startswith(comment))
+    return split_fields(records, names, ignoreLeadingWhiteSpace="true")
 
 
-def _typed(name: str, kind: str) -> Column:
+def typed(name: str, kind: str) -> Column:
     """A text column as a type, null where it does not parse; whole numbers may be written like ``7.0``."""
     if kind in ("int", "bigint"):
         return F.expr(f"coalesce(try_cast(`{name}` as {kind}), try_cast(regexp_extract(`{name}`, '^ *(-?[0-9]+)[.]0* *$', 1) as {kind}))").alias(name)
@@ -72,14 +72,13 @@ def _typed(name: str, kind: str) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: tuple[str, ...] = ("", "NA", "null", "NaN")) -> DataFrame:
+             null_tokens: tuple[str, ...] = MISSING_TEXT) -> DataFrame:
     """Comma file with a header.  Tokens for missing values become null before types are applied.
 
     Without a schema, a column is ``bigint`` or ``double`` if all its other
     values are, else text; that takes one more pass over the file.
     """
-    text = spark.read.option("header", "true").csv(path)
-    text = text.select([F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns])
+    text = read_headed(spark, path, null_tokens)
     if schema is not None:
         kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
     else:
@@ -88,20 +87,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             F.count(f"`{c}`").alias(f"n_{i}"), fails(i, c, "bigint"), fails(i, c, "double"))]).first()
         kinds = {c: next((k for k in ("bigint", "double") if found[f"n_{i}"] and not found[f"{k}_{i}"]), "string")
                  for i, c in enumerate(text.columns)}
-    return text.select([_typed(c, kind) for c, kind in kinds.items()])
+    return text.select([typed(c, kind) for c, kind in kinds.items()])
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.csv*",
                     exclude: str = "holdout") -> DataFrame:
     """Read every ``.csv`` or ``.csv.zip`` file under ``folder`` whose name lacks ``exclude``.
 
-    Plain files go through Spark's own reader, which splits large ones, and must share one header.  Zip archives
-    can't be split: each is unpacked by one task, some rows at a time.  Columns that a file lacks are null.
+    Large plain files are read by many tasks; plain files must share one header.  Zip archives can't be split: each is
+    unpacked by one task, some rows at a time.  Columns that a file lacks are null, as are empty fields and ``NA``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
     paths = sorted(r["path"] for r in files.filter(~F.lower(F.element_at(F.split("path", "/"), -1)).contains(exclude.lower())).collect())
     names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
     def unpack(batches):
         for batch in batches:
@@ -110,24 +108,24 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, glob
                     for member in sorted(m for m in archive.namelist() if m.lower().endswith(".csv")):
                         for rows in pd.read_csv(archive.open(member), dtype=str, keep_default_na=False, chunksize=100_000):
                             out = pd.DataFrame({n: rows[n] if n in rows.columns else None for n in names}, index=rows.index)
-                            yield out.astype(object).where(out != "", None)
+                            yield out.astype(object).where(~out.isin(MISSING_TEXT), None)
 
-    raw = spark.createDataFrame([], text_schema)
+    raw = spark.createDataFrame([], text_schema(names))
     zipped = [p for p in paths if p.lower().endswith(".zip")]
     plain = [p for p in paths if p not in zipped]
     if zipped:
-        raw = raw.union(spark.read.format("binaryFile").load(zipped).select("content").mapInPandas(unpack, text_schema))
+        raw = raw.union(spark.read.format("binaryFile").load(zipped).select("content").mapInPandas(unpack, text_schema(names)))
     if plain:
-        found = spark.read.option("header", "true").csv(plain)
+        found = read_headed(spark, plain)
         raw = raw.union(found.select([F.col(f"`{n}`") if n in found.columns else F.lit(None).cast("string").alias(n) for n in names]))
-    return raw.select([_typed(f.name, f.dataType.simpleString()) for f in schema.fields])
+    return raw.select([typed(f.name, f.dataType.simpleString()) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     """Write a result table (Parquet by default, CSV with a header on request)."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.option("header", "true").option("escape", '"').csv(path)
     else:
         writer.parquet(path)
     return path
