@@ -1,11 +1,12 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 The model is a matrix of log-probabilities, one column per language, broadcast to the
-tasks; a document is scored by summing the rows of its n-grams in NumPy.
+tasks; the rows of the n-grams of many documents are summed by document in NumPy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakless.llm.common import read_table, row_function
+from leakless.llm.common import read_table
 
 #: Predicted for texts without a letter.
 UNDETERMINED = "und"
@@ -60,15 +61,37 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_prob: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and its posterior probability; ``("und", 0.0)`` when the text has no letter."""
-        grams = hashed_ngrams(text)
-        if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
-        total = sum(self.log_prob[grams[i:i + BLOCK]].sum(axis=0, dtype=np.float64) for i in range(0, len(grams), BLOCK))
-        odds = np.exp(total - total.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+    def predict(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
+        """Language and its posterior probability for each text; ``und`` and 0 where a text has no letter.
+
+        The n-grams of many texts are looked up together and added up by text; a long text takes several rounds.
+        """
+        totals, waiting, size = [], [], 0
+
+        def add_up() -> None:
+            owner, grams = np.concatenate([np.full(len(g), i) for i, g in waiting]), np.concatenate([g for _, g in waiting])
+            firsts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            for i, total in zip(owner[firsts].tolist(), np.add.reduceat(self.log_prob[grams], firsts, axis=0, dtype=np.float64), strict=True):
+                totals[i] = total if totals[i] is None else totals[i] + total
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            totals.append(None)
+            grams = hashed_ngrams(text) if self.languages else ()
+            for at in range(0, len(grams), BLOCK):
+                waiting.append((i, grams[at:at + BLOCK]))
+                size += len(waiting[-1][1])
+                if size >= BLOCK:
+                    add_up()
+                    size = 0
+        if waiting:
+            add_up()
+        found = [(UNDETERMINED, 0.0)] * len(totals)
+        for i, total in enumerate(totals):
+            if total is not None:
+                odds = np.exp(total - total.max())
+                found[i] = self.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+        return [lang for lang, _ in found], [score for _, score in found]
 
 
 def _count_ngrams(batches):
@@ -108,10 +131,16 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
-def language_of(spark: SparkSession, model: LanguageModel) -> "callable":
-    """A column function of a text giving ``struct<lang_pred, score>`` under a broadcast model."""
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
+    """A column function of a text giving ``struct<lang_pred, score>`` under a broadcast model, one Arrow batch at a time."""
     sent = spark.sparkContext.broadcast(model)
-    return row_function(lambda: sent.value.predict, "lang_pred string, score double")
+
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            languages, scores = sent.value.predict(text.as_py() for text in batch)
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()  # so that no filter runs it twice
 
 
 def identify_languages(docs: DataFrame, training: Column | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from leakless.session import checkpoint_root
 
 #: No document is taken more often than this.
 MOST_COPIES = 3
-#: Words left to dynamic programming after the proportional share.
+#: Words left to dynamic programming after the proportional share, at first.
 LAST_WORDS = 4096
 #: Groups into which documents of one source and length are ranked separately.
 SPREAD = 64
@@ -66,26 +66,36 @@ def _reach(lengths: list[int], counts: list[int], budget: int) -> dict[int, int]
 
 
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take, so that their words come to ``budget`` or as near below as found."""
-    total = int((lengths * counts).sum())
-    if budget >= total:
+    """How many documents of each length to take, so that their words come to ``budget`` or as near below as they can.
+
+    If the last words can't be met exactly, documents already taken are freed again and a larger part of the budget
+    is fitted, up to the whole of it.
+    """
+    if budget >= int((lengths * counts).sum()):
         return counts.copy()
-    share = max(0, budget - int(lengths.max()) - LAST_WORDS) / total
+    step = int(np.gcd.reduce(lengths))
+    best, window = np.zeros_like(counts), LAST_WORDS
+    while True:
+        taken = _fit_last(lengths, counts, budget, window)
+        best = max(best, taken, key=lambda t: int((lengths * t).sum()))
+        if window >= budget or int((lengths * best).sum()) == budget // step * step:
+            return best
+        window *= 4
+
+
+def _fit_last(lengths: np.ndarray, counts: np.ndarray, budget: int, window: int) -> np.ndarray:
+    """A proportional share of every length, then the best fit of about the last ``window`` words."""
+    share = max(0, budget - int(lengths.max()) - window) / int((lengths * counts).sum())
     edges = np.floor(np.cumsum(counts) * share).astype(np.int64)  # rounded along the lengths: off by one length at most
     taken = np.minimum(np.diff(np.r_[0, edges]), counts)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
-        more = min(int(counts[i] - taken[i]), max(0, left - LAST_WORDS) // int(lengths[i]))
+        more = min(int(counts[i] - taken[i]), max(0, left - window) // int(lengths[i]))
         taken[i] += more
         left -= more * int(lengths[i])
     fits = np.flatnonzero((counts > taken) & (lengths <= left))
-    if left > LAST_WORDS and len(fits):
-        taken[longest := fits[lengths[fits].argmax()]] += 1
-        left -= int(lengths[longest])
-        fits = np.flatnonzero((counts > taken) & (lengths <= left))
-    if len(fits) and left <= LAST_WORDS:
-        last = _reach(lengths[fits].tolist(), (counts - taken)[fits].tolist(), left)
-        taken[fits] += [last.get(n, 0) for n in lengths[fits].tolist()]
+    last = _reach(lengths[fits].tolist(), (counts - taken)[fits].tolist(), left)
+    taken[fits] += np.array([last.get(n, 0) for n in lengths[fits].tolist()], np.int64)
     return taken
 
 
@@ -106,11 +116,12 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     gets one row for each distinct length.
     """
     spark = docs.sparkSession
-    docs = docs.drop("source_size", "target", "copies")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("source_size", "target", "copies")]
+    # The given columns travel in ``row``, so their names can't clash with those used here.
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"), F.col(key_col).alias("key"),
+                       F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(SPREAD)).alias("spread"))
     checkpoint_root(spark)
-    slim = (docs.select(F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"),
-                        F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(SPREAD)).alias("spread"))
-            .groupBy("source", "size", "spread").agg(F.count("*").alias("n")).checkpoint())
+    slim = rows.groupBy("source", "size", "spread").agg(F.count("*").alias("n")).checkpoint()
     sizes = {r["source"]: r["words"] for r in slim.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words")).collect()}
     targets = source_targets(sizes, most=most)
     plan = []
@@ -125,16 +136,12 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
               .groupBy("place").applyInPandas(_fit_source, "place int, size long, wanted long"))
     before = F.sum("n").over(Window.partitionBy("place", "size").orderBy("spread").rowsBetween(Window.unboundedPreceding, -1))
     quota = (lengths.join(wanted, ["place", "size"]).withColumn("before", F.coalesce(before, F.lit(0)))
-             .select("place", F.col("size").alias("length"), "spread", F.expr("least(n, wanted - before)").alias("quota")).where("quota > 0"))
-
-    placed = docs.join(sources.withColumnRenamed("source", "__source"), docs[source_col].eqNullSafe(F.col("__source"))).drop("__source", "budget")
-    placed = placed.withColumn("__spread", F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(SPREAD)))
-    quota = quota.toDF("__place", "__length", "__spread_of", "__quota")
-    joined = placed.join(quota, (F.col("place") == F.col("__place")) & (F.col(size_col) == F.col("__length"))
-                         & (F.col("__spread") == F.col("__spread_of")), "left")
-    rank = F.row_number().over(Window.partitionBy("place", size_col, "__spread").orderBy(F.xxhash64(F.lit(seed + 1), key_col), key_col))
-    extra = F.when(F.col("__quota").isNotNull() & (rank <= F.col("__quota")), 1).otherwise(0)
-    return joined.withColumn("copies", F.col("whole") + extra).drop("place", "whole", "__spread", "__place", "__length", "__spread_of", "__quota")
+             .select("place", "size", "spread", F.expr("least(n, wanted - before)").alias("quota")).where("quota > 0"))
+
+    placed = rows.join(sources.drop("budget").withColumnRenamed("source", "known"), F.col("source").eqNullSafe(F.col("known")))
+    rank = F.row_number().over(Window.partitionBy("place", "size", "spread").orderBy(F.xxhash64(F.lit(seed + 1), "key"), "key"))
+    extra = F.when(F.col("quota").isNotNull() & (rank <= F.col("quota")), 1).otherwise(0)
+    return placed.join(quota, ["place", "size", "spread"], "left").select("row.*", "source_size", "target", (F.col("whole") + extra).alias("copies"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

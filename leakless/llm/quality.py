@@ -90,7 +90,7 @@ def language_references(profiles: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Per row: key, base counts, ``base_failed``, both divergences and ``kept``.
+    """Per row: key, base counts, ``base_failed``, ``kept`` and both divergences.
 
     A text that passes the base rules is dropped only where it is long enough to judge and its
     characters or common words diverge from those of its language.
@@ -103,7 +103,7 @@ def judge_quality(docs: DataFrame, key_col: str = "doc_id", text_col: str = "tex
     odd = F.expr(f"""(word_chars >= {LEAST_CHARS} and coalesce(class_divergence, 0) > {MOST_CLASS_DIVERGENCE})
                   or (n_words >= {LEAST_COMMON_WORDS} and coalesce(word_divergence, 0) > {MOST_WORD_DIVERGENCE})""")
     return judged.select("key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         "class_divergence", "word_divergence", (~F.col("base_failed") & ~odd).alias("kept"))
+                         (~F.col("base_failed") & ~odd).alias("kept"), "class_divergence", "word_divergence")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from leakless.llm.bpe import RANK_FILE, STRETCH, Codec, codec, read_ranks
 from leakless.llm.common import row_function
 
-#: Stretches of white space and word in one leaf.
-LEAF_STRETCHES = 32
+#: Stretches of white space and word in one leaf, and the number beyond which an edited leaf is cut again.
+LEAF_STRETCHES, MOST_STRETCHES = 32, 64
 
 
 class CountedText:
@@ -25,19 +25,26 @@ class CountedText:
 
     def __init__(self, text: str | None, own: Codec):
         self._codec = own
-        stretches = STRETCH.findall(text or "")
-        ids = own.encode_stretches(stretches)
+        self.leaves, tokens = self._cut(text or "")
+        self._build(tokens)
+        self.encoded_chars = 0
+
+    def _cut(self, text: str) -> tuple[list[str], list[int]]:
+        """A text as leaves with their token counts; one empty leaf for an empty text."""
+        stretches = STRETCH.findall(text)
+        ids = self._codec.encode_stretches(stretches)
         starts = range(0, len(stretches), LEAF_STRETCHES)
-        self.leaves = ["".join(stretches[i:i + LEAF_STRETCHES]) for i in starts] or [""]
-        tokens = [sum(map(len, ids[i:i + LEAF_STRETCHES])) // 4 for i in starts] or [0]
-        self._width = 1 << (len(self.leaves) - 1).bit_length()
-        level = np.zeros((self._width, 2), np.int64)
+        return (["".join(stretches[i:i + LEAF_STRETCHES]) for i in starts] or [""],
+                [sum(map(len, ids[i:i + LEAF_STRETCHES])) // 4 for i in starts] or [0])
+
+    def _build(self, tokens: list[int]) -> None:
+        """Sums over the leaves, level by level."""
+        level = np.zeros((1 << (len(self.leaves) - 1).bit_length(), 2), np.int64)
         level[: len(self.leaves)] = np.stack([list(map(len, self.leaves)), tokens], axis=1)
         self._levels = [level]  # leaves first, the root last
         while len(level) > 1:
             level = level[0::2] + level[1::2]
             self._levels.append(level)
-        self.encoded_chars = 0
 
     @property
     def n_chars(self) -> int:
@@ -71,7 +78,8 @@ class CountedText:
         """Replace characters ``start`` to ``end`` (clipped to the text) and return the new token count.
 
         Leaves are joined to the edited one until the border on either side stands between a character
-        and white space, where no pre-token can cross.
+        and white space, where no pre-token can cross. A leaf that has grown too long is cut and the tree
+        built anew, from known counts, so that many edits in one place stay cheap.
         """
         start = min(max(start, 0), self.n_chars)
         end = min(max(end, start), self.n_chars)
@@ -86,7 +94,13 @@ class CountedText:
             last += 1
             touched += self.leaves[last]
         self.encoded_chars += len(touched)
-        self._put(first, touched, len(self._codec.encode(touched)) // 4)
+        pieces, tokens = self._cut(touched)
+        if len(pieces) * LEAF_STRETCHES > MOST_STRETCHES:
+            known = self._levels[0][: len(self.leaves), 1].tolist()
+            self.leaves[first:last + 1] = pieces
+            self._build(known[:first] + tokens + known[last + 1:])
+            return self.n_tokens
+        self._put(first, touched, sum(tokens))
         for leaf in range(first + 1, last + 1):
             self._put(leaf, "", 0)
         return self.n_tokens

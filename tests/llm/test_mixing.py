@@ -26,6 +26,24 @@ def test_small_budgets_are_fitted_as_well_as_can_be():
         assert (taken <= counts).all() and (taken >= 0).all() and (lengths * taken).sum() == best
 
 
+def test_awkward_lengths_are_fitted_over_the_whole_budget():
+    """Few long lengths: the last words only fit if documents taken before are exchanged."""
+    lengths, counts = np.array([3001, 4999, 5003]), np.array([40, 40, 40])
+    for budget in (200_003, 250_000, 311_111):
+        taken = fit_lengths(lengths, counts, budget)
+        sums = (lengths[0] * np.arange(41))[:, None, None] + (lengths[1] * np.arange(41))[:, None] + lengths[2] * np.arange(41)
+        assert (lengths * taken).sum() == sums[sums <= budget].max() and (taken <= counts).all()
+    assert fit_lengths(np.array([700]), np.array([10**6]), 350_000_123).tolist() == [500_000]
+
+
+def test_other_columns_keep_their_values(docs):
+    named = {c: F.lit(f"own {c}") for c in ("place", "whole", "budget", "row", "key", "spread", "quota")}
+    sized = docs.withColumn("size", F.size(words(F.col("text")))).withColumns(named)
+    found = mix_sources(sized)
+    assert found.columns == [*sized.columns, "source_size", "target", "copies"]
+    assert {tuple(r[c] for c in named) for r in found.collect()} == {tuple(f"own {c}" for c in named)}
+
+
 def test_sources_come_near_their_targets_and_reruns_agree(docs, no_docs):
     sized = docs.withColumn("size", F.size(words(F.col("text")))).withColumn("copies", F.lit("clash"))
     rows = mix_sources(sized).collect()

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -23,6 +25,18 @@ def test_stages_keep_columns_and_apply_their_decisions(spark, docs, tmp_path):
             assert "<email>" in text["text"] and "@" not in text["text"] and text["n_chars"] == len(text["text"]) and text["lang"] == "en"
 
 
+def test_stages_leave_other_columns_alone(spark, docs, tmp_path):
+    named = ["place", "whole", "budget", "target", "language", "copies", "source_size", "row", "key"]
+    found = docs.withColumns({c: F.concat(F.lit(f"{c} of "), "doc_id") for c in named})
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        found = stage(spark, found, str(tmp_path))
+        found.write.parquet(str(tmp_path / str(k)))
+        found = spark.read.parquet(str(tmp_path / str(k)))
+    assert found.columns == [*docs.columns, *named]
+    rows = found.collect()
+    assert rows and all(r[c] == f"{c} of {r['doc_id']}" for r in rows for c in named)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

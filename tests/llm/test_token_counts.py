@@ -38,6 +38,16 @@ def test_a_small_edit_of_a_long_text_encodes_little(codec):
     assert counted.encoded_chars < 1000
 
 
+def test_many_edits_in_one_place_stay_cheap(codec):
+    counted, text = CountedText("some words here, " * 500, codec), "some words here, " * 500
+    for k in range(400):
+        new, before = f"inserted text number {k} with more words in it, " * 8, counted.encoded_chars
+        text = text[:4000] + new + text[4000:]
+        counted.replace(4000, 4000, new)
+        assert counted.encoded_chars - before < 2000
+    assert counted.text() == text and counted.n_tokens == len(codec.encode(text)) // 4
+
+
 def test_table_with_odd_rows(codec, docs, no_docs):
     edits = F.expr("""case when doc_id % 5 = 0 then null else array(struct(2L as start, 9L as end, 'new words' as text), null,
                       struct(null as start, 1L as end, 'x' as text), struct(-5L as start, 0L as end, null as text)) end""")
