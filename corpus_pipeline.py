@@ -17,10 +17,15 @@ from leakless.llm.pii import fit_span_model, redact_personal_data
 from leakless.llm.simhash import drop_near_duplicates
 
 
+def carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and whole rows as ``row``, so that no other column meets the names that a stage uses."""
+    return docs.select(F.struct("*").alias("row"), *needed)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null, or no letter in the text) and set ``lang`` to the one identified."""
-    known = identify_languages(docs).where(F.col("language.lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.col("language.lang_pred")).select(docs.columns)
+    known = identify_languages(carried(docs, "doc_id", "text", "lang")).where(F.col("language.lang_pred") != UNDETERMINED)
+    return known.select(*[F.col("language.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +41,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of its source asks for, from not at all to three times."""
-    mixed = mix_sources(docs.withColumn("__size", F.size(words(F.col("text"))).cast("long")), size_col="__size")
-    return mixed.withColumn("__copy", F.explode(F.expr("array_repeat(0, copies)"))).select(docs.columns)
+    sized = carried(docs, "doc_id", "source", "text").withColumn("size", F.size(words(F.col("text"))).cast("long")).drop("text")
+    return mix_sources(sized).select("row", F.explode(F.expr("array_repeat(0, copies)"))).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
