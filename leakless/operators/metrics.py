@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,6 +146,68 @@ def ranking_metrics(df: DataFrame, label: str, score: str, by: list[str] | None
     return out.drop("_all") if whole else out
 
 
+def grid_metrics(df: DataFrame, features: str, label: str, fits: list[tuple[np.ndarray, float]], range_rows: int = 1 << 22) -> DataFrame:
+    """``candidate`` (place in ``fits``), ``auc``, ``average_precision`` and ``log_loss`` of every logistic model on the rows of ``df``.
+
+    The figures are those of ``ranking_metrics`` and ``log_loss``, without a row for each pair of row and model. Each task sends a
+    model's scores in sorted blocks, equal ones counted, to ranges of about ``range_rows`` scores; a range needs only the
+    counts of those above it to finish its part of the sums.
+    """
+    weights, start = np.array([w for w, _ in fits]), np.array([b for _, b in fits])
+
+    def probabilities(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.stack(batch.column("f").to_numpy(zero_copy_only=False))
+        return 1.0 / (1.0 + np.exp(-(x @ weights.T + start)))
+
+    rows = df.select(F.col(features).alias("f"), col(label).cast("double").alias("y"))
+    cuts = np.zeros((len(fits), 0))
+    parts = -(-(n := rows.count()) // range_rows)
+    if parts > 1:
+        some = rows.sample(min(1.0, 200 * parts / n), seed=1).toArrow().combine_chunks().to_batches()[0]  # places the borders, nothing else
+        cuts = np.quantile(probabilities(some), np.arange(1, parts) / parts, axis=0).T
+
+    def blocks(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            scores, y, found = probabilities(batch), batch.column("y").to_numpy(), []
+            for k, own in enumerate(scores.T):
+                values, place = np.unique(own, return_inverse=True)
+                pos = np.bincount(place, y, len(values))
+                neg = np.bincount(place, minlength=len(values)) - pos
+                safe = np.clip(values, EPS, 1 - EPS)
+                loss = -(pos * np.log(safe) + neg * np.log(1 - safe))
+                edges = np.r_[0, np.searchsorted(values, cuts[k]), len(values)]
+                found += [(k, r, values[a:b], pos[a:b], neg[a:b], pos[a:b].sum(), neg[a:b].sum(), loss[a:b].sum())
+                          for r, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in found], schema=kinds)
+
+    names = ["candidate", "range", "score", "pos", "neg", "all_pos", "all_neg", "loss"]
+    doubles = pa.list_(pa.float64())
+    kinds = pa.schema(list(zip(names, [pa.int32(), pa.int32(), doubles, doubles, doubles, pa.float64(), pa.float64(), pa.float64()], strict=True)))
+    checkpoint_root(df.sparkSession)
+    sent = rows.mapInArrow(blocks, "candidate int, range int, score array<double>, pos array<double>, neg array<double>, all_pos double, all_neg double, loss double").checkpoint()
+    counts = np.zeros((len(fits), max(parts, 1), 2))
+    for r in sent.groupBy("candidate", "range").agg(F.sum("all_pos").alias("pos"), F.sum("all_neg").alias("neg")).collect():
+        counts[r["candidate"], r["range"]] = r["pos"], r["neg"]
+
+    def finish(lot: pa.Table) -> pa.Table:
+        k, r = lot.column("candidate")[0].as_py(), lot.column("range")[0].as_py()
+        score, pos, neg = (np.concatenate([v.values.to_numpy() for v in lot.column(c)]) for c in ("score", "pos", "neg"))
+        values, place = np.unique(-score, return_inverse=True)  # highest first
+        pos, neg = np.bincount(place, pos, len(values)), np.bincount(place, neg, len(values))
+        (p_above, n_above), (p_all, n_all) = counts[k, r + 1:].sum(axis=0), counts[k].sum(axis=0)
+        p_upto, n_upto = p_above + np.cumsum(pos), n_above + np.cumsum(neg)
+        area = (pos * (n_all - n_upto + neg / 2)).sum() / (p_all * n_all) if p_all and n_all else None
+        precision = (pos / p_all * p_upto / (p_upto + n_upto)).sum() if p_all else None
+        loss = sum(v.as_py() for v in lot.column("loss")) / (p_all + n_all)
+        return pa.table({"candidate": pa.array([k], pa.int32()), "auc": pa.array([area], pa.float64()),
+                         "average_precision": pa.array([precision], pa.float64()), "log_loss": pa.array([loss], pa.float64())})
+
+    finished = sent.groupBy("candidate", "range").applyInArrow(finish, "candidate int, auc double, average_precision double, log_loss double")
+    return finished.groupBy("candidate").agg(*[F.sum(c).alias(c) for c in ("auc", "average_precision", "log_loss")])
+
+
 def equal_bands(df: DataFrame, score: str, id_col: str, bands: int = 10) -> DataFrame:
     """Add ``band``: 1 for the highest scores, each band with the same number of rows but for one at most.
 

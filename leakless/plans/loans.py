@@ -320,25 +320,16 @@ class LoanWorkflow:
     def family_fits(self, family: str) -> list:
         return self.logistic_fits if family == "logistic" else self.glm_fits
 
-    def grid_scores(self, family: str) -> DataFrame:
-        """Validation average precision, AUC and log loss of every candidate of a family (one pass)."""
-        val = self.matrix.filter(F.col("split") == "validation")
-        scored = logistic.score_grid(val, "features", self.family_fits(family), [LABEL])
-        ranks = metrics.ranking_metrics(scored, LABEL, "probability", by=["candidate"])
-        losses = metrics.log_loss(scored, LABEL, "probability", by=["candidate"])
-        return ranks.join(losses, "candidate")
-
     @cached_property
     def grid_results(self) -> dict:
-        out = {}
+        """For each family the validation metrics of its candidates, and the place of the best by average precision."""
+        val = self.matrix.filter(F.col("split") == "validation")
+        rows = {r["candidate"]: r for r in metrics.grid_metrics(val, "features", LABEL, self.all_fits).collect()}
+        out, first = {}, 0
         for fam in FAMILIES:
-            rows = {r["candidate"]: r for r in self.grid_scores(fam).collect()}
-            best = None
-            for i in range(len(self.family_fits(fam))):
-                ap = rows[i]["average_precision"]
-                if best is None or (ap is not None and ap > rows[best]["average_precision"]):
-                    best = i
-            out[fam] = (rows, best)
+            own = [rows[first + i] for i in range(len(self.family_fits(fam)))]
+            first += len(own)
+            out[fam] = (own, max(range(len(own)), key=lambda i: (own[i]["average_precision"] or 0.0, -i)))
         return out
 
     @cached_property

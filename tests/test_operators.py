@@ -290,3 +290,20 @@ def test_border_keys_of_many_rows_equal_a_full_sort(spark):
     ranks = {"a": [0, 77, sizes["a"]], "b": [5000, 5001, sizes["b"] - 1]}
     found = split.border_keys(rows, "id", sizes, ranks, "y")
     assert found == {c: {r: sorted(keys[c])[r] for r in ranks[c] if r < sizes[c]} for c in ranks}
+
+
+def test_grid_metrics_equal_those_of_single_models(spark):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 4, (900, 3)).astype(float)  # few different rows, so many scores tie
+    x[:300] += rng.normal(size=(300, 3))
+    y = (rng.random(900) < 1 / (1 + np.exp(-x[:, 0] + 1))).astype(int)
+    df = spark.createDataFrame([(v.tolist(), int(t)) for v, t in zip(x, y, strict=True)], "f array<double>, y int").repartition(3)
+    fits = [(rng.normal(size=3), float(b)) for b in (-1, 0, 2)] + [(np.zeros(3), 0.5)]
+    scored = logistic.score_grid(df, "f", fits, ["y"])
+    expected = {r["candidate"]: r for r in metrics.ranking_metrics(scored, "y", "probability", ["candidate"]).join(
+        metrics.log_loss(scored, "y", "probability", ["candidate"]), "candidate").collect()}
+    for range_rows in (1 << 20, 100):
+        found = {r["candidate"]: r for r in metrics.grid_metrics(df, "f", "y", fits, range_rows).collect()}
+        assert len(found) == 4
+        for k, r in found.items():
+            assert [r[c] for c in ("auc", "average_precision", "log_loss")] == pytest.approx([expected[k][c] for c in ("auc", "average_precision", "log_loss")], abs=1e-12)
