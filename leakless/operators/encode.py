@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from leakless.functions.clean import col
 from leakless.operators.quantiles import exact_medians
+from leakless.operators.rank import ranked
 
-# Level lists are collected to the driver; past this size one-hot is the wrong encoding.
+# Level lists of dense indicators are collected to the driver; columns with more levels take ``sparse_indicators``.
 MAX_ONEHOT_LEVELS = 50_000
 
 
@@ -51,13 +52,33 @@ def fit_levels(train: DataFrame, cols: list[str], max_levels: int = MAX_ONEHOT_L
     sizes = {r[0]: r[1] for r in levels.groupBy("feature").count().collect()}
     too_many = {c: n for c, n in sizes.items() if n > max_levels}
     if too_many:
-        raise ValueError(f"too many levels for one-hot encoding: {too_many}")
+        raise ValueError(f"too many levels for dense indicators, use sparse_indicators: {too_many}")
     out = {c: [] for c in cols}
     for r in levels.collect():
         out[r["feature"]].append(r["level"])
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 
 
+def level_positions(train: DataFrame, cols: list[str], first: int = 0) -> DataFrame:
+    """``feature, level, position``: a place from ``first`` on for every non-null training level, by column name, then level.
+
+    The places come from counts of ranges of levels, so any number of levels works and none reaches the driver.
+    """
+    stacked = train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), col(c).cast("string").alias("level")) for c in cols])).alias("kv"))
+    levels = stacked.select("kv.*").where("level is not null").distinct()
+    return ranked(levels, [], [F.asc("feature"), F.asc("level")]).select("feature", "level", (F.col("position") - 1 + first).cast("int").alias("position"))
+
+
+def sparse_indicators(df: DataFrame, cols: list[str], positions: DataFrame, name: str = "entries") -> DataFrame:
+    """Add the non-zero indicators of each row as ``array<struct<i, v>>``; unseen and null levels have none."""
+    out = df
+    for k, c in enumerate(cols):
+        own = positions.where(F.col("feature") == c).select(F.col("level").alias(f"_level_{k}"), F.col("position").alias(f"_at_{k}"))
+        out = out.join(own, col(c).cast("string") == F.col(f"_level_{k}"), "left")
+    ones = F.array(*[F.struct(F.col(f"_at_{k}").alias("i"), F.lit(1.0).alias("v")) for k in range(len(cols))])
+    return out.withColumn(name, F.filter(ones, lambda e: e["i"].isNotNull())).drop(*[f"_{x}_{k}" for k in range(len(cols)) for x in ("level", "at")])
+
+
 def onehot_columns(c: Column, levels: list[str]) -> list[Column]:
     """One 0/1 double per training level; an unseen level gives all zeros."""
     return [F.coalesce((c == F.lit(level)).cast("double"), F.lit(0.0)) for level in levels]

@@ -542,23 +542,17 @@ class FactorModel:
         self.stats = encode.fit_mean_std(train, {c: F.col(c) for c in NUMERIC}, ddof=0)
         counts = train.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
         self.largest = max(CATEGORICAL, key=lambda c: counts[c])
-        levels = encode.fit_levels(train, [c for c in CATEGORICAL if c != self.largest])
-        self.numbered = [(c, level) for c, found in levels.items() for level in found]
+        self.others = [c for c in CATEGORICAL if c != self.largest]
+        self.positions = checkpointed(encode.level_positions(train, self.others, first=len(NUMERIC)))
         self.rows = checkpointed(self.entries(wf.rows))
-        self.design = FactorDesign(self.rows.filter(F.col("split") == "train"), "level", "entries", LABEL, len(NUMERIC) + len(self.numbered))
+        self.design = FactorDesign(self.rows.filter(F.col("split") == "train"), "level", "entries", LABEL, len(NUMERIC) + self.positions.count())
         self.fits: dict[float, FactorFit] = {}
 
     def entries(self, df: DataFrame) -> DataFrame:
         """``listing_id, split, price, level`` (of the largest factor) and the non-zero numbered columns as ``entries``."""
-        out, ones = self.wf.imputed(df), []
-        for c in CATEGORICAL:
-            own = [(level, len(NUMERIC) + i) for i, (factor, level) in enumerate(self.numbered) if factor == c]
-            if own:
-                index = self.wf.spark.createDataFrame(own, f"_lv_{c} string, _ix_{c} int")
-                out = out.join(index, F.col(c) == F.col(f"_lv_{c}"), "left")
-                ones.append(F.struct(F.col(f"_ix_{c}").alias("i"), F.lit(1.0).alias("v")))
+        out = encode.sparse_indicators(self.wf.imputed(df), self.others, self.positions, "ones")
         numbers = [F.struct(F.lit(i).alias("i"), encode.standardize(F.col(c), *self.stats[c]).alias("v")) for i, c in enumerate(NUMERIC)]
-        entries = F.filter(F.array(*numbers, *ones), lambda e: e["i"].isNotNull())
+        entries = F.concat(F.array(*numbers), "ones")
         return out.select(ID, "split", F.col(LABEL).cast("double").alias(LABEL), F.col(self.largest).alias("level"), entries.alias("entries"))
 
     def fit(self, penalty: float) -> FactorFit:
@@ -576,9 +570,9 @@ class FactorModel:
     def coefficients(self, penalty: float) -> DataFrame:
         """``factor, level, n, coefficient`` for every train level; ``n`` is its number of train rows."""
         fit, squares = self.fit(penalty), self.design.squares
-        numbered = [(c, level, round(float(squares[i])), float(fit.w[i])) for i, (c, level) in enumerate(self.numbered, len(NUMERIC))]
-        known = self.wf.spark.createDataFrame(numbered, "factor string, level string, n long, coefficient double")
-        return fit.levels.select(F.lit(self.largest).alias("factor"), "level", "n", "coefficient").union(known)
+        weights = [(i, round(float(n)), float(w)) for i, (n, w) in enumerate(zip(squares, fit.w, strict=True))]
+        known = self.positions.join(self.wf.spark.createDataFrame(weights, "position int, n long, coefficient double"), "position")
+        return fit.levels.select(F.lit(self.largest).alias("factor"), "level", "n", "coefficient").unionByName(known.drop("position").withColumnRenamed("feature", "factor"))
 
     def selected_penalty(self, results: dict[float, DataFrame]) -> float:
         """The penalty with the lower validation RMSE, the greatest on ties."""

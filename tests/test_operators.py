@@ -307,3 +307,14 @@ def test_grid_metrics_equal_those_of_single_models(spark):
         assert len(found) == 4
         for k, r in found.items():
             assert [r[c] for c in ("auc", "average_precision", "log_loss")] == pytest.approx([expected[k][c] for c in ("auc", "average_precision", "log_loss")], abs=1e-12)
+
+
+def test_indicators_of_very_many_levels(spark):
+    rows = spark.range(200_000).select(F.concat(F.lit("level "), "id").alias("a"), F.expr("if(id % 3 = 0, null, id % 3)").alias("b"))
+    positions = encode.level_positions(rows, ["a", "b"], first=5)
+    found = {(r["feature"], r["level"]): r["position"] for r in positions.collect()}
+    order = [("a", level) for level in sorted(f"level {i}" for i in range(200_000))] + [("b", "1"), ("b", "2")]
+    assert found == {name: 5 + i for i, name in enumerate(order)}
+    some = spark.createDataFrame([("level 7", 2), ("new", None)], "a string, b long")
+    ones = encode.sparse_indicators(some, ["a", "b"], positions).collect()
+    assert {r["a"]: [tuple(e) for e in r["entries"]] for r in ones} == {"level 7": [(found["a", "level 7"], 1.0), (found["b", "2"], 1.0)], "new": []}
