@@ -24,7 +24,7 @@ from leakless.operators.rank import ranked
 from leakless.plans.census import matrix_check, numeric_profile
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
 from leakless.sources.records import read_headed
-from leakless.sources.tables import checkpointed, read_table, typed, write_table
+from leakless.sources.tables import checkpointed, read_table, settled, typed, write_table
 
 ID = "listing_id"
 LABEL = "price"
@@ -117,7 +117,7 @@ class CarWorkflow:
     def rows(self) -> DataFrame:
         """Deduplicated listings, checkpointed as every fit reads them, with their split."""
         checkpoint_root(self.spark)
-        return split.random_split3(checkpointed(self.listings), ID, 0.20, 0.20, SEED)
+        return split.random_split3(settled(self.listings, ID), ID, 0.20, 0.20, SEED)
 
     @cached_property
     def split_assignment(self) -> DataFrame:

@@ -21,7 +21,7 @@ from leakless.functions.clean import binarize_label, clean_label_text, strip, to
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
-from leakless.sources.tables import checkpointed, read_delimited, read_table, write_table
+from leakless.sources.tables import checkpointed, read_delimited, read_table, settled, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
           "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
@@ -131,7 +131,7 @@ class CensusWorkflow:
         """Every record with its split (test-file rows are 'test'), checkpointed: every fit reads it."""
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
         checkpoint_root(self.spark)
-        return checkpointed(self.assigned.unionByName(test))
+        return settled(self.assigned.unionByName(test), "row_id")
 
     @cached_property
     def train(self) -> DataFrame:

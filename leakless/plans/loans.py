@@ -27,7 +27,7 @@ from leakless.plans.cars import coefficient_table
 from leakless.plans.census import matrix_check
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
 from leakless.sources.bundle import load_bundle, save_bundle
-from leakless.sources.tables import checkpointed, read_table, read_zipped_csv, write_json_document, write_table
+from leakless.sources.tables import checkpointed, read_table, read_zipped_csv, settled, write_json_document, write_table
 
 ID = "index"
 LABEL = "MIS_Status"
@@ -241,7 +241,7 @@ class LoanWorkflow:
     def prepared(self) -> DataFrame:
         """Accepted rows with split, engineered and cleaned, checkpointed: every fit reads it."""
         checkpoint_root(self.spark)
-        return checkpointed(prepare(self.assigned))
+        return settled(prepare(self.assigned), ID)
 
     @cached_property
     def train(self) -> DataFrame:
