@@ -35,6 +35,8 @@ MISSING_MARKER = "?"
 POSITIVE = ">50K"
 DEV_FILE, TEST_FILE = "adult.data", "adult.test"
 SEED = 42
+WEIGHTINGS = ["uniform", "distance"]
+SCORE_MARGIN = 1e-9  # scores this close to a threshold count as equal to it
 SWEEP_METRICS = ["euclidean", "manhattan"]
 SWEEP_KS = [1, 3, 5, 7, 9, 11, 15, 21, 31, 51]
 
@@ -564,6 +566,56 @@ def census_level_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.
         "feature", F.col("n_unique_approx").cast("long"))
 
 
+def neighbour_scores(found: DataFrame) -> DataFrame:
+    """``query_id, weighting, score``: the share of each query's neighbours with label 1, all alike or weighted by 1 / distance.
+
+    Where neighbours lie at distance 0, the weighted score counts only those.
+    """
+    near, y = F.col("distance"), F.col("train_label").cast("double")
+    weighted = F.coalesce(F.avg(F.when(near == 0, y)), F.try_divide(F.sum(F.try_divide(y, near)), F.sum(F.try_divide(F.lit(1.0), near))))
+    scores = found.groupBy("query_id").agg(F.avg(y).alias("uniform"), weighted.alias("distance"))
+    return scores.unpivot(["query_id"], WEIGHTINGS, "weighting", "score")
+
+
+def cut_off_curve(scored: DataFrame) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall and F1 of each weighting at the 99 thresholds 0.01 to 0.99."""
+    bins = scored.groupBy("weighting", metrics.threshold_bins(F.col("score") + SCORE_MARGIN).alias("bin")).agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    over = lambda name, inside: F.sum(F.when(inside, F.col(name)).otherwise(0))
+    above = F.col("bin") >= F.col("i")
+    at = F.explode(F.sequence(F.lit(1), F.lit(99))).alias("i")  # a hundred bins at most for each weighting
+    counts = bins.select("*", at).groupBy("weighting", "i").agg(over("neg", ~above).alias("tn"), over("neg", above).alias("fp"), over("pos", ~above).alias("fn"), over("pos", above).alias("tp"))
+    return metrics.with_binary_metrics(counts).withColumn("threshold", F.col("i") / 100).drop("i")
+
+
+def compare_votes(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """Metrics of the majority vote and of each weighting's tuned threshold on every split of ``scored``."""
+    tuned = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])[F.col("weighting")]
+    rules = F.array(F.struct(F.lit("majority").alias("rule"), F.lit(0.5).alias("threshold"), (F.col("score") > 0.5 + SCORE_MARGIN).cast("int").alias("prediction")),
+                    F.struct(F.lit("tuned").alias("rule"), tuned.alias("threshold"), (F.col("score") >= tuned - SCORE_MARGIN).cast("int").alias("prediction")))
+    votes = scored.select("weighting", "split", "label", F.explode(rules).alias("r")).select("*", "r.*")
+    by = ["weighting", "rule", "split", "threshold"]
+    return metrics.binary_metrics(votes, "label", "prediction", by).select(*by, "accuracy", "precision", "recall", "f1")
+
+
+def census_recall_tuning_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whether weighting neighbours by distance and tuning the vote's threshold finds more high incomes.
+
+    Thresholds have the highest F1 on validation rows and are then confirmed on the test file. Writes the validation
+    metrics at every threshold to ``<out_dir>/thresholds`` and the comparison to ``<out_dir>/comparison``.
+    """
+    out_dir = out_dir or scratch_path(spark, "census-recall-tuning")
+    wf = shared(spark, CensusWorkflow, folder)
+    k, metric = wf.chosen
+    labels = wf.stored_features().select(F.col("row_id").alias("query_id"), "split", "label")
+    scores = [neighbour_scores(wf.neighbours(part, k, (metric,))) for part in ("validation", "test")]
+    scored = checkpointed(scores[0].union(scores[1]).join(labels, "query_id"))
+    curve = spark.read.parquet(write_table(cut_off_curve(scored.where("split = 'validation'")), f"{out_dir}/thresholds"))
+    best = curve.groupBy("weighting").agg(F.max_by("threshold", F.struct("f1", -F.col("threshold"))).alias("threshold"))
+    thresholds = {r["weighting"]: r["threshold"] for r in best.collect()}
+    return spark.read.parquet(write_table(compare_votes(scored, thresholds), f"{out_dir}/comparison"))
+
+
 def census_income_knn_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: ingest, profile, split, compare encodings, tune k-NN, test; writes every table.
 
