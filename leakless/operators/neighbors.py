@@ -1,24 +1,22 @@
 """Exact k-nearest-neighbour search, voting and distance diagnostics.
 
-Exact search must compare every query with every candidate, so the work is
-queries x candidates x dimensions whatever the plan.  The plan here keeps that
-work spread and bounded and never materialises the pairs as rows:
-
-1. Queries are hashed into ``Q`` blocks and candidates into ``T`` blocks, with
-   block counts chosen from the row counts so each block is a bounded size.
-2. Each query row is sent to the ``T`` cells of its row of the grid and each
-   candidate to the ``Q`` cells of its column, and the two sides are
-   co-grouped by cell.  One task sees one query block and one candidate block
-   and keeps the local top ``k`` per query, ties broken by the smaller
-   candidate id.  Euclidean candidates are preselected with one BLAS product
-   (``|q|² + |t|² - 2 q·t``) and a safe error margin, then measured exactly by
-   summed squared differences, so near-ties keep their exact order; Manhattan
-   distances are summed directly.
-3. A ``row_number`` window per query over the ``T x k`` survivors gives the
-   global top ``k``; Spark prunes it with a group limit before the shuffle.
-
-Hash blocks are balanced whatever the key skew.  Several metrics are computed
-in the same pass, and a sweep over ``k`` reuses one search at the largest ``k``.
+Comparing every query with every candidate would take queries x candidates
+distances and as many copies of the rows. Most of them can be ruled out:
+
+1. Cuts fitted on a bounded sample of the candidates part all of them into
+   cells of about ``train_block_rows`` rows, each with its exact bounding box.
+2. Every query is first compared with the cell whose box is nearest. Its k-th
+   distance there is its reach: no neighbour can be further away.
+3. The query then visits just the cells whose boxes are within reach, where
+   small leaves are ruled out by their boxes in the same way. What is left is
+   measured exactly by summed differences, so ties and near-ties keep their order.
+4. A ``row_number`` window per query over the survivors gives the top ``k``.
+
+Boxes suit rows with indicator columns well, as most of these are constant in
+a cell. The cuts only decide how much is ruled out, never the result. Cells with
+many queries or many equal candidates are shared out by hash, so that no task
+sees more than a bounded block of each. Several metrics are computed in the same
+pass, and a sweep over ``k`` reuses one search at the largest ``k``.
 """
 
 from __future__ import annotations
@@ -30,8 +28,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakless.sources.tables import checkpointed
+
 METRICS = ("euclidean", "manhattan")
 NEIGHBOR_SCHEMA = "query_id long, metric string, rank int, train_id long, distance double, train_label int"
+_SAMPLE = 65_536  # candidates from which the cuts between cells are drawn
+_MAX_TASKS = 4096
 
 
 def _block_count(n: int, rows_per_block: int) -> int:
@@ -116,34 +118,192 @@ def _manhattan_top_k(q: np.ndarray, t: np.ndarray, tids: np.ndarray, k: int, chu
     return np.concatenate(out_rows), np.concatenate(out_idx), np.concatenate(out_dist)
 
 
-def _cell_search(k: int, metrics: tuple[str, ...]):
+def divide(points: np.ndarray, rows: int) -> list[tuple]:
+    """Cuts that part ``points`` into leaves of at most ``rows`` rows, unless these are all equal.
+
+    A node is ``(dimension, cut, below, above)``; values up to the cut go below. A leaf is ``(-1, number, 0, 0)``.
+    """
+    nodes: list = [None]
+    todo, leaves = [(0, points)], 0
+    while todo:
+        at, part = todo.pop()
+        widest = int(part.var(axis=0).argmax()) if len(part) > rows else 0
+        x = part[:, widest]
+        if len(part) <= rows or x.min() == x.max():
+            nodes[at] = (-1, leaves, 0, 0)
+            leaves += 1
+            continue
+        cut = float(np.partition(x, len(x) // 2)[len(x) // 2])
+        if cut == x.max():
+            cut = float(x[x < cut].max())
+        nodes[at] = (widest, cut, len(nodes), len(nodes) + 1)
+        todo += [(len(nodes), part[x <= cut]), (len(nodes) + 1, part[x > cut])]
+        nodes += [None, None]
+    return nodes
+
+
+def leaf_of(nodes: list[tuple], points: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each point falls in."""
+    out = np.zeros(len(points), dtype=np.int32)
+    todo = [(0, np.arange(len(points)))]
+    while todo:
+        at, rows = todo.pop()
+        dim, cut, below, above = nodes[at]
+        if dim < 0:
+            out[rows] = cut
+        elif len(rows):
+            low = points[rows, dim] <= cut
+            todo += [(below, rows[low]), (above, rows[~low])]
+    return out
+
+
+def box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray, metric: str) -> np.ndarray:
+    """The least distance from each point to each box, a little short of it so that rounding never hides a row."""
+    out = np.empty((len(points), len(low)))
+    step = max(1, 131_072 // max(1, len(low)))
+    for s in range(0, len(points), step):
+        total = np.zeros((len(points[s:s + step]), len(low)))
+        for j in range(points.shape[1]):
+            x = points[s:s + step, j:j + 1]
+            gap = np.maximum(low[:, j] - x, x - high[:, j])
+            np.maximum(gap, 0.0, out=gap)
+            total += gap * gap if metric == "euclidean" else gap
+        out[s:s + step] = np.sqrt(total) if metric == "euclidean" else total
+    return out * (1 - 1e-9) - 1e-9
+
+
+def _measured(q: np.ndarray, t: np.ndarray, iq: np.ndarray, it: np.ndarray, metric: str) -> np.ndarray:
+    """Exact distances between the rows ``iq`` of ``q`` and ``it`` of ``t``, some pairs at a time."""
+    out = np.empty(len(iq))
+    for s in range(0, len(iq), 65_536):
+        diff = t[it[s:s + 65_536]] - q[iq[s:s + 65_536]]
+        out[s:s + 65_536] = np.sqrt(np.einsum("ij,ij->i", diff, diff)) if metric == "euclidean" else np.abs(diff).sum(axis=1)
+    return out
+
+
+def _top_k_within(q: np.ndarray, t: np.ndarray, tids: np.ndarray, reach: np.ndarray, k: int, metric: str,
+                  leaf_rows: int = 256, chunk_elems: int = 4_000_000):
+    """Top ``k`` per query among the candidates no further than the query's ``reach``, exact.
+
+    Candidates are parted into small leaves. A leaf is measured only for the queries that reach its box: roughly at
+    first, over the dimensions in which it has any width, then exactly for the candidates that may be within reach.
+    """
+    leaf = leaf_of(divide(t, leaf_rows), t)
+    order = np.argsort(leaf, kind="stable")
+    t, tids = t[order], tids[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(leaf[order]) > 0])
+    ends = np.r_[starts[1:], len(t)]
+    low, high = np.minimum.reduceat(t, starts), np.maximum.reduceat(t, starts)
+    out = []
+    step = max(1, chunk_elems // len(t))
+    for s in range(0, len(q), step):
+        block, within = q[s:s + step], reach[s:s + step]
+        near = box_distances(block, low, high, metric) <= within[:, None]
+        pairs = []
+        for j in np.flatnonzero(near.any(axis=0)):
+            rows, cell = np.flatnonzero(near[:, j]), slice(starts[j], ends[j])
+            flat = low[j] == high[j]
+            a, b = block[rows][:, ~flat], t[cell][:, ~flat]
+            offset = np.abs(block[rows][:, flat] - low[j, flat])
+            if metric == "euclidean":
+                squares, others = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+                rough = (squares + np.einsum("ij,ij->i", offset, offset))[:, None] + others - 2.0 * (a @ b.T)
+                limit = within[rows] ** 2 * (1 + 1e-9) + 1e-9 * (squares + others.max()) + 1e-12
+            else:
+                rough = np.repeat(offset.sum(axis=1)[:, None], len(b), axis=1)
+                for d in range(a.shape[1]):
+                    rough += np.abs(a[:, d:d + 1] - b[:, d])
+                limit = within[rows] * (1 + 1e-9) + 1e-9
+            i, c = np.nonzero(rough <= limit[:, None])
+            pairs.append((rows[i], c + starts[j]))
+        if pairs:
+            iq, it = (np.concatenate(p) for p in zip(*pairs, strict=True))
+            distance = _measured(block, t, iq, it, metric)
+            best = np.lexsort((tids[it], distance, iq))
+            iq, it, distance = iq[best], it[best], distance[best]
+            first = np.flatnonzero(np.r_[True, np.diff(iq) > 0]) if len(iq) else np.array([], dtype=int)
+            place = np.arange(len(iq)) - np.repeat(first, np.diff(np.r_[first, len(iq)]))
+            keep = place < k
+            out.append((iq[keep] + s, order[it[keep]], distance[keep]))
+    if not out:
+        return np.array([], dtype=int), np.array([], dtype=int), np.array([])
+    return tuple(np.concatenate(p) for p in zip(*out, strict=True))
+
+
+def _kth_distances(k: int, metrics: tuple[str, ...]):
     searches = {"euclidean": _euclidean_top_k, "manhattan": _manhattan_top_k}
 
+    def measure(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({"row": qpdf["row"], **{m: np.inf for m in metrics}})
+        if len(qpdf) and len(tpdf) >= k:
+            q, t = np.stack(qpdf["features"].to_numpy()), np.stack(tpdf["features"].to_numpy())
+            for m in metrics:
+                out[m] = searches[m](q, t, tpdf["id"].to_numpy(), k)[2][k - 1::k]
+        return out
+    return measure
+
+
+def _cell_search(k: int, metrics: tuple[str, ...]):
     def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or tpdf.empty:
-            return pd.DataFrame({c: [] for c in ["query_id", "metric", "rank", "train_id", "distance",
-                                                 "train_label"]})
+            return pd.DataFrame({c: [] for c in ["row", "query_id", "metric", "train_id", "distance", "train_label"]})
         q = np.stack(qpdf["features"].to_numpy()).astype(np.float64)
         t = np.stack(tpdf["features"].to_numpy()).astype(np.float64)
-        qids = qpdf["id"].to_numpy(dtype=np.int64)
+        rows, qids = qpdf["row"].to_numpy(), qpdf["id"].to_numpy(dtype=np.int64)
         tids = tpdf["id"].to_numpy(dtype=np.int64)
         labels = tpdf["label"].to_numpy(dtype=np.int64)
         parts = []
         for metric in metrics:
-            iq, it, dd = searches[metric](q, t, tids, k)
-            counts = np.bincount(iq, minlength=len(qids))
-            ranks = np.concatenate([np.arange(1, c + 1) for c in counts if c > 0])
+            iq, it, dd = _top_k_within(q, t, tids, qpdf[metric].to_numpy(), k, metric)
             parts.append(pd.DataFrame({
-                "query_id": qids[iq], "metric": metric, "rank": ranks.astype(np.int32),
-                "train_id": tids[it], "distance": dd, "train_label": labels[it].astype(np.int32)}))
+                "row": rows[iq], "query_id": qids[iq], "metric": metric, "train_id": tids[it], "distance": dd,
+                "train_label": labels[it].astype(np.int32)}))
         return pd.concat(parts, ignore_index=True)
     return search
 
 
+def _by_cell(queries: DataFrame, train: DataFrame, sizes: dict[int, int], query_rows: int, train_rows: int):
+    """Queries and candidates of each ``cell`` that has queries, cogrouped in blocks of bounded size.
+
+    ``sizes`` are the candidates of each cell. Every block of a cell's queries meets every part of its candidates.
+    """
+    counts = {r["cell"]: r["count"] for r in queries.groupBy("cell").count().collect()}
+    shares = [(c, _block_count(sizes[c], train_rows), _block_count(n, query_rows)) for c, n in counts.items()]
+    plan = F.broadcast(train.sparkSession.createDataFrame(shares, "cell int, parts int, blocks int"))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    share = lambda name, count: F.pmod(F.xxhash64(name), F.col(count)).cast("int")
+    q = queries.join(plan, "cell").withColumn("block", share("row", "blocks")).withColumn("part", each("parts"))
+    t = train.join(plan, "cell").withColumn("part", share("id", "parts")).withColumn("block", each("blocks"))
+    # Distance work is heavy per byte shuffled, so the partitioning is explicit:
+    # adaptive execution would otherwise merge the small-looking blocks into one task.
+    keys, tasks = ["cell", "part", "block"], max(1, min(_MAX_TASKS, sum(p * b for _, p, b in shares)))
+    return q.drop("parts", "blocks").repartition(tasks, *keys).groupBy(*keys).cogroup(
+        t.drop("parts", "blocks").repartition(tasks, *keys).groupBy(*keys))
+
+
+def _celled(train: DataFrame, n: int, rows: int) -> tuple[DataFrame, dict[int, int], np.ndarray, np.ndarray]:
+    """``train`` with its ``cell``, the size of each cell, and the lowest and highest values of all cells by number."""
+    every = max(1, n // _SAMPLE)
+    sample = train.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("features").toPandas()["features"]
+    nodes = divide(np.stack(sample.to_numpy()), max(1, rows * len(sample) // n)) if len(sample) else [(-1, 0, 0, 0)]
+
+    @F.pandas_udf("int")
+    def cell(features: pd.Series) -> pd.Series:
+        return pd.Series(leaf_of(nodes, np.stack(features.to_numpy())) if len(features) else [], dtype="int32")
+
+    celled = train.withColumn("cell", cell("features"))
+    found = (celled.select("cell", F.posexplode("features").alias("dim", "x")).groupBy("cell", "dim")
+             .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count(F.lit(1)).alias("n")).toPandas())
+    cells, dims = sum(node[0] < 0 for node in nodes), int(found["dim"].max()) + 1
+    low, high = np.full((cells, dims), np.inf), np.full((cells, dims), np.inf)  # an empty cell is infinitely far away
+    low[found["cell"], found["dim"]], high[found["cell"], found["dim"]] = found["low"], found["high"]
+    return celled, {int(c): int(size) for c, size in zip(found["cell"], found["n"], strict=True)}, low, high
+
+
 def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, ...] = ("euclidean",),
              query_id: str = "row_id", train_id: str = "row_id", features: str = "features",
-             label: str = "label", query_block_rows: int = 2048, train_block_rows: int = 8192,
-             n_queries: int | None = None, n_train: int | None = None) -> DataFrame:
+             label: str = "label", query_block_rows: int = 8192, train_block_rows: int = 8192,
+             n_train: int | None = None) -> DataFrame:
     """The exact ``k`` nearest training rows of every query row, per metric.
 
     Returns ``query_id, metric, rank, train_id, distance, train_label`` with
@@ -152,27 +312,43 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, .
     for m in metrics:
         if m not in METRICS:
             raise ValueError(f"unknown metric {m!r}")
-    nq = n_queries if n_queries is not None else queries.count()
     nt = n_train if n_train is not None else train.count()
-    n_qb, n_tb = _block_count(nq, query_block_rows), _block_count(nt, train_block_rows)
-    q = (queries.select(F.col(query_id).alias("id"), F.col(features).alias("features"))
-         .withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(n_qb)).cast("int"))
-         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_tb - 1)))))
-    t = (train.select(F.col(train_id).alias("id"), F.col(features).alias("features"),
-                      F.col(label).cast("int").alias("label"))
-         .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(n_tb)).cast("int"))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    # Distance work is heavy per byte shuffled, so the cell partitioning is explicit:
-    # adaptive execution would otherwise merge the small-looking cells into one task.
-    cells = n_qb * n_tb
-    q = q.repartition(cells, "qb", "tb")
-    t = t.repartition(cells, "qb", "tb")
-    local = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
-             .applyInPandas(_cell_search(k, tuple(metrics)), NEIGHBOR_SCHEMA))
-    if n_tb == 1:
-        return local
-    w = Window.partitionBy("query_id", "metric").orderBy("distance", "train_id")
-    return (local.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k))
+    if nt == 0:
+        return train.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
+    t, sizes, low, high = _celled(train.select(F.col(train_id).alias("id"), F.col(features).alias("features"), F.col(label).cast("int").alias("label")),
+                                  nt, train_block_rows)
+    # Stored, as rows would get other numbers when read anew.
+    q = checkpointed(queries.select(F.col(query_id).alias("id"), F.col(features).alias("features"), F.monotonically_increasing_id().alias("row")))
+    full = np.array([c for c, n in sizes.items() if n >= k] or list(sizes))
+    filled = np.isfinite(low).all(axis=1)
+
+    @F.pandas_udf("int")
+    def nearest_cell(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype="int32")
+        return pd.Series(full[box_distances(np.stack(vectors.to_numpy()), low[full], high[full], metrics[0]).argmin(axis=1)], dtype="int32")
+
+    @F.pandas_udf("array<int>")
+    def cells_within(vectors: pd.Series, reach: pd.DataFrame) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        points = np.stack(vectors.to_numpy())
+        near = np.zeros((len(points), len(low)), dtype=bool)
+        for m in metrics:
+            near |= box_distances(points, low, high, m) <= reach[m].to_numpy()[:, None]
+        return pd.Series([np.flatnonzero(row & filled) for row in near])
+
+    train_rows = 4 * train_block_rows  # only cells of many equal candidates are larger
+    kinds = ", ".join(f"{m} double" for m in metrics)
+    reach = (_by_cell(q.withColumn("cell", nearest_cell("features")), t, sizes, query_block_rows, train_rows)
+             .applyInPandas(_kth_distances(k, tuple(metrics)), f"row long, {kinds}")
+             .groupBy("row").agg(*[F.min(m).alias(m) for m in metrics]))
+    visits = checkpointed(q.join(reach, "row").withColumn("cells", cells_within("features", F.struct(*metrics))))
+    local = (_by_cell(visits.withColumn("cell", F.explode("cells")).drop("cells"), t, sizes, query_block_rows, train_rows)
+             .applyInPandas(_cell_search(k, tuple(metrics)), "row long, query_id long, metric string, train_id long, distance double, train_label int"))
+    w = Window.partitionBy("row", "metric").orderBy("distance", "train_id")
+    return (local.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("query_id", "metric", "rank", "train_id", "distance", "train_label"))
 
 
 def vote(neighbors: DataFrame, ks: list[int]) -> DataFrame:

@@ -166,6 +166,37 @@ def test_blocked_knn_equals_brute_force(spark, metric):
         assert r["train_id"] == tid_e and r["distance"] == pytest.approx(d_e, abs=1e-12)
 
 
+def test_knn_compares_queries_with_near_cells_only(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    places = 1000.0 * np.arange(8)[:, None]  # groups of rows far from each other
+    t = np.concatenate([p + rng.normal(size=(100, 3)) for p in places])
+    q = np.concatenate([p + rng.normal(size=(20, 3)) for p in places])
+    train = spark.createDataFrame(pd.DataFrame({"row_id": np.arange(800), "features": list(t), "label": 0}))
+    queries = spark.createDataFrame(pd.DataFrame({"row_id": np.arange(160), "features": list(q)}))
+    sent, by_cell = [], neighbors._by_cell
+
+    def counted(queries, *rest):
+        sent.append(queries.count())
+        return by_cell(queries, *rest)
+
+    monkeypatch.setattr(neighbors, "_by_cell", counted)
+    got = neighbors.knn_join(queries, train, 5, train_block_rows=100).collect()
+    assert sent[0] == 160 and sent[1] < 160 * 3  # of at least eight cells
+    expect = _brute_knn(q, t, np.arange(800), 5, "euclidean")
+    assert len(got) == 800 and all(expect[r["query_id"]][r["rank"] - 1][0] == r["train_id"] for r in got)
+
+
+@pytest.mark.parametrize("k", [4, 150])
+def test_knn_with_many_equal_candidates(spark, k):
+    t = np.repeat([[0.0, 0.0], [0.0, 3.0], [5.0, 1.0]], [200, 5, 3], axis=0)
+    q = np.array([[0.0, 0.0], [5.0, 1.0], [90.0, 0.0]])
+    train = spark.createDataFrame(pd.DataFrame({"row_id": np.arange(208), "features": list(t), "label": 1}))
+    queries = spark.createDataFrame(pd.DataFrame({"row_id": np.arange(3), "features": list(q)}))
+    got = neighbors.knn_join(queries, train, k, ("manhattan",), train_block_rows=10).collect()
+    expect = _brute_knn(q, t, np.arange(208), k, "manhattan")
+    assert len(got) == 3 * k and all(expect[r["query_id"]][r["rank"] - 1] == (r["train_id"], r["distance"]) for r in got)
+
+
 def test_knn_vote_ties_predict_zero(spark):
     train = spark.createDataFrame(pd.DataFrame({"row_id": [1, 2, 3, 4], "label": [0, 1, 1, 0],
                                                 "features": [[0.0, 0.0], [3.0, 4.0], [6.0, 0.0], [0.0, 8.0]]}))
