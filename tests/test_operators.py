@@ -289,6 +289,28 @@ def test_ridge_and_lasso(spark):
         assert np.all(np.abs(grad[~active]) <= a + 1e-6)
 
 
+def test_logistic_grid_starts_from_few_rows(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(6000, 4))
+    y = (rng.random(6000) < 1 / (1 + np.exp(-x @ [1.0, -2.0, 0.5, 0.0]))).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"features": list(x), "y": y}))
+    grid = [logistic.Candidate(lam, alpha, standardized=alpha == 1.0) for lam in (1e-4, 1e-2) for alpha in (0.0, 0.5, 1.0)]
+    whole, one_pass = [], logistic._pass
+
+    def counted(train, *rest):
+        whole.append(train.count() == 6000)
+        return one_pass(train, *rest)
+
+    monkeypatch.setattr(logistic, "_pass", counted)
+    expect = logistic.fit_grid(df, "features", "y", grid, tol=1e-12)
+    plain = sum(whole)
+    whole.clear()
+    found = logistic.fit_grid(df, "features", "y", grid, tol=1e-12, start_rows=1000)
+    assert 0 < sum(whole) < plain
+    for (w, b), (w1, b1) in zip(expect, found, strict=True):
+        assert np.allclose(w, w1, atol=1e-5) and b == pytest.approx(b1, abs=1e-5)
+
+
 def test_logistic_grid_matches_plain_newton_solution(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(500, 3))
