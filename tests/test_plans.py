@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from leakless.operators import neighbors
 from leakless.plans import census, loans
@@ -42,3 +43,14 @@ def test_splits_neither_sort_nor_shuffle_rows(spark, data_root):
     for rows in (census.census_stratified_split(spark, folder), loans.loan_stratified_split(spark, folder), loans.loan_sample(spark, folder, 100)):
         plan = _plan(rows)
         assert "Window" not in plan and "Sort" not in plan and "hashpartitioning" not in plan
+
+
+def test_roles_scaling_and_leakage_fit_only_what_they_report(spark, data_root, monkeypatch):
+    def fitted(train):
+        raise AssertionError("the whole preprocessing was fitted")
+
+    monkeypatch.setattr(loans, "fit_preprocessing", fitted)
+    session, folder = spark.newSession(), f"{data_root}/sf0.001"
+    assert loans.loan_role_inference(session, folder).count() == len(loans.CANDIDATES)
+    assert loans.loan_numeric_scaling(session, folder).count() > 0
+    assert loans.loan_leakage_audit(session, folder).count() > 0
