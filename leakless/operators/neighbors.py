@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakless.operators.quantiles import values_at_ranks
 from leakless.sources.tables import checkpointed
 
 METRICS = ("euclidean", "manhattan")
@@ -373,32 +374,27 @@ def sample_distance_summary(train: DataFrame, sample_vectors: list[tuple[int, li
                             features: str = "features", nearest_rank: int = 1) -> DataFrame:
     """Euclidean distance summary from each of a fixed, small sample of query vectors to every train row.
 
-    The sample (a bounded parameter, not data-sized) is inlined as a literal,
-    so each train row yields one distance per sample vector; per sample the
-    job returns the ``nearest_rank``-th smallest, exact median and largest.
+    Distances are measured once and stored, one array for each train row. Per sample the job returns the
+    ``nearest_rank``-th smallest, exact median and largest, found by counting ranges of distances.
     """
-    from leakless.operators.quantiles import exact_quantiles
-
+    schema = "query_id long, nearest double, median double, farthest double"
     if not sample_vectors:
-        return train.sparkSession.createDataFrame([], "query_id long, nearest double, median double, "
-                                                      "farthest double")
-    lit_samples = F.array(*[F.struct(F.lit(int(i)).alias("qid"),
-                                     F.array(*[F.lit(float(x)) for x in v]).alias("vec"))
-                            for i, v in sample_vectors])
-    dists = train.select(F.explode(F.transform(lit_samples, lambda s: F.struct(
-        s["qid"].alias("query_id"),
-        F.sqrt(F.aggregate(F.zip_with(s["vec"], F.col(features), lambda a, b: (a - b) * (a - b)),
-                           F.lit(0.0), lambda acc, x: acc + x)).alias("value")))).alias("d"))
-    dists = dists.select("d.query_id", "d.value")
-    spark = train.sparkSession
-    extremes = dists.groupBy("query_id").agg(F.max("value").alias("farthest"))
-    if nearest_rank <= 1:
-        nearest = dists.groupBy("query_id").agg(F.min("value").alias("nearest"))
-    else:
-        w = Window.partitionBy("query_id").orderBy("value")
-        nearest = (dists.withColumn("r", F.row_number().over(w)).filter(F.col("r") == nearest_rank)
-                   .select("query_id", F.col("value").alias("nearest")))
-    medians = exact_quantiles(dists, ["query_id"], [0.5])
-    med_df = spark.createDataFrame([(int(g[0]), float(v[0.5])) for g, v in medians.items()],
-                                   "query_id long, median double")
-    return nearest.join(med_df, "query_id").join(extremes, "query_id")
+        return train.sparkSession.createDataFrame([], schema)
+    points = np.array([v for _, v in sample_vectors], dtype=np.float64)
+
+    @F.pandas_udf("array<double>")
+    def distances(vectors: pd.Series) -> pd.Series:
+        total = np.zeros((len(vectors), len(points)))
+        if len(vectors):
+            for x, t in zip(points.T, np.stack(vectors.to_numpy()).T, strict=True):
+                total += (x - t[:, None]) ** 2
+        return pd.Series(list(np.sqrt(total)), dtype=object)
+
+    measured = checkpointed(train.select(distances(features).alias("all"))).select(F.posexplode("all").alias("place", "value"))
+    ids = F.array(*[F.lit(int(i)) for i, _ in sample_vectors])
+    middle = lambda n: ((n - 1) // 2, n // 2)
+    wanted = lambda _, n: {r for r in (nearest_rank - 1, *middle(n), n - 1) if r < n}
+    sizes, found = values_at_ranks(measured.select(ids[F.col("place")].alias("query_id"), "value"), ["query_id"], wanted, [0.0, 0.5, 1.0])
+    rows = [(group[0], found[group][nearest_rank - 1], sum(found[group][r] for r in middle(n)) / 2, found[group][n - 1])
+            for group, n in sizes.items() if n >= nearest_rank]
+    return train.sparkSession.createDataFrame(rows, schema)

@@ -54,3 +54,10 @@ def test_roles_scaling_and_leakage_fit_only_what_they_report(spark, data_root, m
     assert loans.loan_role_inference(session, folder).count() == len(loans.CANDIDATES)
     assert loans.loan_numeric_scaling(session, folder).count() > 0
     assert loans.loan_leakage_audit(session, folder).count() > 0
+
+
+def test_distance_summary_sorts_no_query_in_one_task(spark):
+    train = spark.createDataFrame([(float(x),) for x in range(10)], "x double").select(F.array("x").alias("features"))
+    found = neighbors.sample_distance_summary(train, [(7, [0.0]), (8, [20.0])], nearest_rank=3)
+    assert "Window" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {(7, 2.0, 4.5, 9.0), (8, 13.0, 15.5, 20.0)}
