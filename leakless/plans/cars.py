@@ -170,6 +170,10 @@ class CarWorkflow:
     def price_mean(self) -> float:
         return self.train.agg(F.avg(LABEL)).collect()[0][0]
 
+    def lookup(self, name: str, table: DataFrame) -> DataFrame:
+        """``table`` stored: every transform joins it, and its size is then known, so that it is broadcast while small."""
+        return self.spark.read.parquet(write_table(table, scratch_path(self.spark, f"cars-{name}")))
+
     def frequency_table(self, c: str) -> DataFrame:
         stats = encode.level_stats(self.train_prepared, F.col(c))
         return stats.select("level", "n", (F.col("n") / F.lit(float(self.n_train))).alias("freq"))
@@ -185,10 +189,10 @@ class CarWorkflow:
     @cached_property
     def encoded(self) -> DataFrame:
         """Prepared rows plus mark_price_mean and the three frequency encodings."""
-        df = encode.apply_lookup(self.prepared, F.col("mark"), self.target_table("mark", 0.0), "encoded",
+        df = encode.apply_lookup(self.prepared, F.col("mark"), self.lookup("mark", self.target_table("mark", 0.0)), "encoded",
                                  "mark_price_mean", self.price_mean)
         for c in FREQUENCY:
-            df = encode.apply_lookup(df, F.col(c), self.frequency_table(c), "freq", f"{c}_freq", 0.0)
+            df = encode.apply_lookup(df, F.col(c), self.lookup(c, self.frequency_table(c)), "freq", f"{c}_freq", 0.0)
         return df
 
     @cached_property

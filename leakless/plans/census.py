@@ -534,13 +534,16 @@ def census_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_check(feats: DataFrame, by: list[str], train_filter) -> DataFrame:
     """rows, vector length, same-length and any-missing flags per group; raises on a bad matrix."""
-    train_len = feats.filter(train_filter).agg(F.max(F.size("features"))).collect()[0][0]
     bad = F.exists("features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    out = feats.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.size("features")).cast("int").alias("n_features"),
-        F.coalesce(F.bool_and(F.size("features") == F.lit(train_len)), F.lit(True)).alias("same_length"),
-        F.coalesce(F.bool_or(bad), F.lit(False)).alias("any_missing"))
-    return out
+    checkpoint_root(feats.sparkSession)
+    # One pass over the matrix; all else comes from its few different lengths.
+    lengths = feats.groupBy(*by, F.size("features").alias("length"), train_filter.alias("fitted")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(bad).alias("bad")).checkpoint()
+    train_len = lengths.filter("fitted").agg(F.max("length")).collect()[0][0]
+    return lengths.groupBy(*by).agg(
+        F.sum("rows").alias("rows"), F.max("length").cast("int").alias("n_features"),
+        F.coalesce(F.bool_and(F.col("length") == F.lit(train_len)), F.lit(True)).alias("same_length"),
+        F.coalesce(F.bool_or("bad"), F.lit(False)).alias("any_missing"))
 
 
 def census_matrix_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,18 @@ def test_distance_summary_sorts_no_query_in_one_task(spark):
     found = neighbors.sample_distance_summary(train, [(7, [0.0]), (8, [20.0])], nearest_rank=3)
     assert "Window" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {(7, 2.0, 4.5, 9.0), (8, 13.0, 15.5, 20.0)}
+
+
+def test_matrix_check_reads_the_matrix_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("train", [1.0, 2.0]), ("train", [0.0, 1.0]), ("test", [1.0]), ("test", [1.0, float("nan")])], "split string, features array<double>")
+    checked = census.matrix_check(rows.mapInPandas(counted, rows.schema), ["split"], F.col("split") == "train")
+    assert checked.count() == 2
+    assert {tuple(r) for r in checked.collect()} == {("train", 2, 2, True, False), ("test", 2, 2, False, True)}
+    assert read.value == 4
