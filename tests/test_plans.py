@@ -76,3 +76,9 @@ def test_matrix_check_reads_the_matrix_once(spark):
     assert checked.count() == 2
     assert {tuple(r) for r in checked.collect()} == {("train", 2, 2, True, False), ("test", 2, 2, False, True)}
     assert read.value == 4
+
+
+def test_votes_on_the_test_file_are_searched_once(spark, data_root):
+    workflow = census.CensusWorkflow(spark, f"{data_root}/sf0.001")
+    assert "CoGroups" in _plan(workflow.predictions("test", [3], ("euclidean",)))
+    assert "CoGroups" not in _plan(workflow.test_predictions) + _plan(workflow.sweep)
