@@ -15,13 +15,15 @@ distances and as many copies of the rows. Most of them can be ruled out:
 Boxes suit rows with indicator columns well, as most of these are constant in
 a cell. The cuts only decide how much is ruled out, never the result. Cells with
 many queries or many equal candidates are shared out by hash, so that no task
-sees more than a bounded block of each. Several metrics are computed in the same
+sees more than a bounded block of each. Rows travel and rest packed: most of their
+columns have few values, so they take a small part of their size. Several metrics are computed in the same
 pass, and a sweep over ``k`` reuses one search at the largest ``k``.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ METRICS = ("euclidean", "manhattan")
 NEIGHBOR_SCHEMA = "query_id long, metric string, rank int, train_id long, distance double, train_label int"
 _SAMPLE = 65_536  # candidates from which the cuts between cells are drawn
 _MAX_TASKS = 4096
+_HELD_ROWS, _PACK_ROWS = 131_072, 4096  # rows that a task sorts into cells at a time, and the most that are packed together
 
 
 def _block_count(n: int, rows_per_block: int) -> int:
@@ -235,59 +238,102 @@ def _top_k_within(q: np.ndarray, t: np.ndarray, tids: np.ndarray, reach: np.ndar
     return tuple(np.concatenate(p) for p in zip(*out, strict=True))
 
 
-def _kth_distances(k: int, metrics: tuple[str, ...]):
-    searches = {"euclidean": _euclidean_top_k, "manhattan": _manhattan_top_k}
+def pack(whole: np.ndarray, real: np.ndarray) -> bytes:
+    """Rows of whole numbers and of fractions as few bytes, without loss.
+
+    Columns stand one after another, and fractions are written as places in the list of their distinct values.
+    """
+    values, places = np.unique(real, return_inverse=True)
+    places = places.reshape(real.shape).T.astype(np.min_scalar_type(len(values)))
+    digits = np.ascontiguousarray(whole, dtype=np.int64).view(np.uint8).T
+    head = np.array([len(real), whole.shape[1], real.shape[1], len(values)], dtype=np.int64)
+    return zlib.compress(b"".join(x.tobytes() for x in (head, values.astype(np.float64), digits, places)), 1)
+
+
+def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What ``pack`` was given."""
+    data = zlib.decompress(data)
+    rows, wholes, reals, n = (int(x) for x in np.frombuffer(data, np.int64, 4))
+    values = np.frombuffer(data, np.float64, n, 32)
+    digits = np.frombuffer(data, np.uint8, rows * wholes * 8, 32 + 8 * n)
+    places = np.frombuffer(data, np.min_scalar_type(n), rows * reals, 32 + 8 * n + len(digits))
+    return np.ascontiguousarray(digits.reshape(wholes * 8, rows).T).view(np.int64), values[places.reshape(reals, rows).T]
 
-    def measure(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame({"row": qpdf["row"], **{m: np.inf for m in metrics}})
-        if len(qpdf) and len(tpdf) >= k:
-            q, t = np.stack(qpdf["features"].to_numpy()), np.stack(tpdf["features"].to_numpy())
-            for m in metrics:
-                out[m] = searches[m](q, t, tpdf["id"].to_numpy(), k)[2][k - 1::k]
-        return out
-    return measure
+
+def _packed(df: DataFrame, whole: list[str], real: list[str]) -> DataFrame:
+    """The rows of ``df`` by ``cell``, some thousands in each ``data``, with their number ``n`` and the box of their ``features``.
+
+    ``data`` holds the columns ``whole``, then ``real`` and the features.
+    """
+    def packs(held):
+        cells, wholes, reals = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(cells, kind="stable")
+        ends = np.r_[np.flatnonzero(np.diff(cells[order])) + 1, len(order)]
+        runs = [order[s:min(s + _PACK_ROWS, end)] for start, end in zip(np.r_[0, ends[:-1]], ends, strict=True) for s in range(start, end, _PACK_ROWS)]
+        boxes = [reals[r, len(real):] for r in runs]
+        return pd.DataFrame({"cell": [cells[r[0]] for r in runs], "n": [len(r) for r in runs], "low": [b.min(axis=0) for b in boxes],
+                             "high": [b.max(axis=0) for b in boxes], "data": [pack(wholes[r], reals[r]) for r in runs]})
+
+    def gather(batches):
+        held, n = [], 0
+        for pdf in batches:
+            if len(pdf):
+                vectors = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+                held.append((pdf["cell"].to_numpy(), pdf[whole].to_numpy(dtype=np.int64), np.hstack([pdf[real].to_numpy(dtype=np.float64), vectors])))
+                n += len(pdf)
+            if n >= _HELD_ROWS:
+                yield packs(held)
+                held, n = [], 0
+        if held:
+            yield packs(held)
+
+    return df.select("cell", *whole, *real, "features").mapInPandas(gather, "cell int, n long, low array<double>, high array<double>, data binary")
+
+
+def _unpacked(packs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.concatenate(x) for x in zip(*map(unpack, packs["data"]), strict=True))
 
 
 def _cell_search(k: int, metrics: tuple[str, ...]):
-    def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or tpdf.empty:
-            return pd.DataFrame({c: [] for c in ["row", "query_id", "metric", "train_id", "distance", "train_label"]})
-        q = np.stack(qpdf["features"].to_numpy()).astype(np.float64)
-        t = np.stack(tpdf["features"].to_numpy()).astype(np.float64)
-        rows, qids = qpdf["row"].to_numpy(), qpdf["id"].to_numpy(dtype=np.int64)
-        tids = tpdf["id"].to_numpy(dtype=np.int64)
-        labels = tpdf["label"].to_numpy(dtype=np.int64)
+    def search(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or train.empty:
+            return pd.DataFrame(columns=["row", "query_id", "metric", "train_id", "distance", "train_label"])
+        (asked, q), (known, t) = _unpacked(queries), _unpacked(train)
+        q, reach = np.ascontiguousarray(q[:, len(metrics):]), q[:, :len(metrics)]
         parts = []
-        for metric in metrics:
-            iq, it, dd = _top_k_within(q, t, tids, qpdf[metric].to_numpy(), k, metric)
+        for i, metric in enumerate(metrics):
+            iq, it, dd = _top_k_within(q, t, known[:, 0], reach[:, i], k, metric)
             parts.append(pd.DataFrame({
-                "row": rows[iq], "query_id": qids[iq], "metric": metric, "train_id": tids[it], "distance": dd,
-                "train_label": labels[it].astype(np.int32)}))
+                "row": asked[iq, 0], "query_id": asked[iq, 1], "metric": metric, "train_id": known[it, 0], "distance": dd,
+                "train_label": known[it, 1].astype(np.int32)}))
         return pd.concat(parts, ignore_index=True)
     return search
 
 
-def _by_cell(queries: DataFrame, train: DataFrame, sizes: dict[int, int], query_rows: int, train_rows: int):
-    """Queries and candidates of each ``cell`` that has queries, cogrouped in blocks of bounded size.
+def _by_cell(queries: DataFrame, train: DataFrame, sizes: dict[int, int], query_rows: int, train_rows: int, reach: tuple[str, ...] = ()):
+    """Queries and packed candidates of each ``cell`` that has queries, cogrouped in blocks of bounded size.
 
-    ``sizes`` are the candidates of each cell. Every block of a cell's queries meets every part of its candidates.
+    ``sizes`` are the candidates of each cell. Queries that have a ``reach`` meet every part of their cell's candidates,
+    others a single part.
     """
-    counts = {r["cell"]: r["count"] for r in queries.groupBy("cell").count().collect()}
+    # Stored, as the blocks are planned from their number and rows would get other numbers when read anew.
+    packs = checkpointed(_packed(queries, ["row", "id"], list(reach)).drop("low", "high"))
+    counts = {r["cell"]: r["n"] for r in packs.groupBy("cell").agg(F.sum("n").alias("n")).collect()}
     shares = [(c, _block_count(sizes[c], train_rows), _block_count(n, query_rows)) for c, n in counts.items()]
     plan = F.broadcast(train.sparkSession.createDataFrame(shares, "cell int, parts int, blocks int"))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    share = lambda name, count: F.pmod(F.xxhash64(name), F.col(count)).cast("int")
-    q = queries.join(plan, "cell").withColumn("block", share("row", "blocks")).withColumn("part", each("parts"))
-    t = train.join(plan, "cell").withColumn("part", share("id", "parts")).withColumn("block", each("blocks"))
+    share = lambda count, *more: F.pmod(F.xxhash64("data", *more), F.col(count)).cast("int")
+    q = packs.join(plan, "cell").withColumn("block", share("blocks")).withColumn("part", each("parts") if reach else share("parts", F.lit(1)))
+    t = train.join(plan, "cell").withColumn("part", share("parts")).withColumn("block", each("blocks"))
     # Distance work is heavy per byte shuffled, so the partitioning is explicit:
     # adaptive execution would otherwise merge the small-looking blocks into one task.
     keys, tasks = ["cell", "part", "block"], max(1, min(_MAX_TASKS, sum(p * b for _, p, b in shares)))
-    return q.drop("parts", "blocks").repartition(tasks, *keys).groupBy(*keys).cogroup(
-        t.drop("parts", "blocks").repartition(tasks, *keys).groupBy(*keys))
+    return q.select(*keys, "data").repartition(tasks, *keys).groupBy(*keys).cogroup(
+        t.select(*keys, "data").repartition(tasks, *keys).groupBy(*keys))
 
 
 def _celled(train: DataFrame, n: int, rows: int) -> tuple[DataFrame, dict[int, int], np.ndarray, np.ndarray]:
-    """``train`` with its ``cell``, the size of each cell, and the lowest and highest values of all cells by number."""
+    """``train`` packed by ``cell``, the size of each cell, and the lowest and highest values of all cells by number."""
     every = max(1, n // _SAMPLE)
     sample = train.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("features").toPandas()["features"]
     nodes = divide(np.stack(sample.to_numpy()), max(1, rows * len(sample) // n)) if len(sample) else [(-1, 0, 0, 0)]
@@ -296,13 +342,13 @@ def _celled(train: DataFrame, n: int, rows: int) -> tuple[DataFrame, dict[int, i
     def cell(features: pd.Series) -> pd.Series:
         return pd.Series(leaf_of(nodes, np.stack(features.to_numpy())) if len(features) else [], dtype="int32")
 
-    celled = train.withColumn("cell", cell("features"))
-    found = (celled.select("cell", F.posexplode("features").alias("dim", "x")).groupBy("cell", "dim")
-             .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count(F.lit(1)).alias("n")).toPandas())
+    packs = checkpointed(_packed(train.withColumn("cell", cell("features")), ["id", "label"], []))
+    found = (packs.select("cell", "n", F.posexplode(F.arrays_zip("low", "high")).alias("dim", "x")).groupBy("cell", "dim")
+             .agg(F.min("x.low").alias("low"), F.max("x.high").alias("high"), F.sum("n").alias("n")).toPandas())
     cells, dims = sum(node[0] < 0 for node in nodes), int(found["dim"].max()) + 1
     low, high = np.full((cells, dims), np.inf), np.full((cells, dims), np.inf)  # an empty cell is infinitely far away
     low[found["cell"], found["dim"]], high[found["cell"], found["dim"]] = found["low"], found["high"]
-    return celled, {int(c): int(size) for c, size in zip(found["cell"], found["n"], strict=True)}, low, high
+    return packs.drop("low", "high"), {int(c): int(size) for c, size in zip(found["cell"], found["n"], strict=True)}, low, high
 
 
 def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, ...] = ("euclidean",),
@@ -322,10 +368,10 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, .
         return train.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
     t, sizes, low, high = _celled(train.select(F.col(train_id).alias("id"), F.col(features).alias("features"), F.col(label).cast("int").alias("label")),
                                   nt, train_block_rows)
-    # Stored, as rows would get other numbers when read anew.
-    q = checkpointed(queries.select(F.col(query_id).alias("id"), F.col(features).alias("features"), F.monotonically_increasing_id().alias("row")))
+    q = queries.select(F.col(query_id).alias("id"), F.col(features).alias("features"), F.monotonically_increasing_id().alias("row"))
     full = np.array([c for c, n in sizes.items() if n >= k] or list(sizes))
     filled = np.isfinite(low).all(axis=1)
+    searches = {"euclidean": _euclidean_top_k, "manhattan": _manhattan_top_k}
 
     @F.pandas_udf("int")
     def nearest_cell(vectors: pd.Series) -> pd.Series:
@@ -333,23 +379,22 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, metrics: tuple[str, .
             return pd.Series([], dtype="int32")
         return pd.Series(full[box_distances(np.stack(vectors.to_numpy()), low[full], high[full], metrics[0]).argmin(axis=1)], dtype="int32")
 
-    @F.pandas_udf("array<int>")
-    def cells_within(vectors: pd.Series, reach: pd.DataFrame) -> pd.Series:
-        if vectors.empty:
-            return pd.Series([], dtype=object)
-        points = np.stack(vectors.to_numpy())
-        near = np.zeros((len(points), len(low)), dtype=bool)
+    def cells_within_reach(near: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if near.empty:
+            return pd.DataFrame(columns=["row", "id", "features", *metrics, "cells"])
+        asked, points = _unpacked(near)
+        known, others = _unpacked(candidates) if len(candidates) else (np.empty((0, 2)), np.empty((0, 0)))
+        out, within = {"row": asked[:, 0], "id": asked[:, 1], "features": list(points)}, np.zeros((len(points), len(low)), dtype=bool)
         for m in metrics:
-            near |= box_distances(points, low, high, m) <= reach[m].to_numpy()[:, None]
-        return pd.Series([np.flatnonzero(row & filled) for row in near])
+            out[m] = searches[m](points, others, known[:, 0], k)[2][k - 1::k] if len(others) >= k else np.full(len(points), np.inf)
+            within |= box_distances(points, low, high, m) <= out[m][:, None]
+        return pd.DataFrame(out | {"cells": [np.flatnonzero(row & filled) for row in within]})
 
     train_rows = 4 * train_block_rows  # only cells of many equal candidates are larger
     kinds = ", ".join(f"{m} double" for m in metrics)
-    reach = (_by_cell(q.withColumn("cell", nearest_cell("features")), t, sizes, query_block_rows, train_rows)
-             .applyInPandas(_kth_distances(k, tuple(metrics)), f"row long, {kinds}")
-             .groupBy("row").agg(*[F.min(m).alias(m) for m in metrics]))
-    visits = checkpointed(q.join(reach, "row").withColumn("cells", cells_within("features", F.struct(*metrics))))
-    local = (_by_cell(visits.withColumn("cell", F.explode("cells")).drop("cells"), t, sizes, query_block_rows, train_rows)
+    visits = (_by_cell(q.withColumn("cell", nearest_cell("features")), t, sizes, query_block_rows, train_rows)
+              .applyInPandas(cells_within_reach, f"row long, id long, features array<double>, {kinds}, cells array<int>"))
+    local = (_by_cell(visits.withColumn("cell", F.explode("cells")).drop("cells"), t, sizes, query_block_rows, train_rows, tuple(metrics))
              .applyInPandas(_cell_search(k, tuple(metrics)), "row long, query_id long, metric string, train_id long, distance double, train_label int"))
     w = Window.partitionBy("row", "metric").orderBy("distance", "train_id")
     return (local.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)

@@ -21,7 +21,7 @@ from leakless.functions.clean import binarize_label, clean_label_text, strip, to
 from leakless.operators import encode, metrics, neighbors, split
 from leakless.operators.quantiles import exact_quantiles, long_form
 from leakless.session import checkpoint_root, scratch_path, shared, table_path
-from leakless.sources.tables import checkpointed, read_delimited, read_table, settled, write_table
+from leakless.sources.tables import checkpointed, in_id_order, read_delimited, read_table, write_table
 
 FIELDS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation",
           "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country",
@@ -130,10 +130,12 @@ class CensusWorkflow:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Every record with its split (test-file rows are 'test'), checkpointed: every fit reads it."""
+        """Every record with its split (test-file rows are 'test'), stored by column: every fit reads some of them."""
         test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
-        checkpoint_root(self.spark)
-        return settled(self.assigned.unionByName(test), "row_id")
+        return self.stored(self.assigned.unionByName(test), "labelled")
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        return self.spark.read.parquet(write_table(df, scratch_path(self.spark, f"census-{name}")))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -163,7 +165,8 @@ class CensusWorkflow:
 
     @cached_property
     def country_stats(self) -> DataFrame:
-        return encode.level_stats(self.imputed_train, F.col("native_country"), "label")
+        """Rows and labels of each country, stored: as a file of known size it can be broadcast."""
+        return self.stored(encode.level_stats(self.imputed_train, F.col("native_country"), "label"), "countries")
 
     @cached_property
     def label_mean(self) -> float:
@@ -205,8 +208,9 @@ class CensusWorkflow:
         wide, names = self.raw_features(encoding)
         fcols = [f"_f{i}" for i in range(len(names))]
         if scaled:
-            stats = encode.fit_mean_std(wide.filter(F.col("split") == "train"),
-                                        {c: F.col(c) for c in fcols}, ddof=0)
+            train, plain = wide.filter(F.col("split") == "train"), len(NUMERIC) + (encoding == "target")
+            stats = encode.fit_mean_std(in_id_order(train.select("row_id", *fcols[:plain]), "row_id"), {c: F.col(c) for c in fcols[:plain]}, ddof=0)
+            stats |= encode.fit_indicator_stats(train, fcols[plain:])
             vals = [encode.standardize(F.col(c), *stats[c]) for c in fcols]
         else:
             vals = [F.col(c) for c in fcols]
@@ -214,17 +218,8 @@ class CensusWorkflow:
         cache[key] = out
         return out
 
-    def stored_features(self, encoding: str = "target", scaled: bool = True) -> DataFrame:
-        """The feature table checkpointed once, as both sides of a neighbour search read it."""
-        key = (encoding, scaled)
-        cache = self.__dict__.setdefault("_stored", {})
-        if key not in cache:
-            checkpoint_root(self.spark)
-            cache[key] = checkpointed(self.features(encoding, scaled))
-        return cache[key]
-
     def neighbours(self, queries: str, k: int, metrics_: tuple[str, ...], encoding: str = "target") -> DataFrame:
-        feats = self.stored_features(encoding)
+        feats = self.features(encoding)
         return neighbors.knn_join(feats.filter(F.col("split") == queries), feats.filter(F.col("split") == "train"),
                                   k, metrics_)
 
@@ -232,8 +227,7 @@ class CensusWorkflow:
         """Votes for each (metric, k) joined to the query labels."""
         nb = self.neighbours(queries, max(ks), metrics_, encoding)
         votes = neighbors.vote(nb, ks)
-        labels = self.stored_features(encoding).filter(F.col("split") == queries).select(
-            F.col("row_id").alias("query_id"), "label")
+        labels = self.labelled.filter(F.col("split") == queries).select(F.col("row_id").alias("query_id"), F.col("label").cast("int"))
         return votes.join(labels, "query_id")
 
     @cached_property
@@ -613,7 +607,7 @@ def census_recall_tuning_job(spark: SparkSession, folder: str, out_dir: str | No
     out_dir = out_dir or scratch_path(spark, "census-recall-tuning")
     wf = shared(spark, CensusWorkflow, folder)
     k, metric = wf.chosen
-    labels = wf.stored_features().select(F.col("row_id").alias("query_id"), "split", "label")
+    labels = wf.labelled.select(F.col("row_id").alias("query_id"), "split", F.col("label").cast("int"))
     scores = [neighbour_scores(wf.neighbours(part, k, (metric,))) for part in ("validation", "test")]
     scored = checkpointed(scores[0].union(scores[1]).join(labels, "query_id"))
     curve = spark.read.parquet(write_table(cut_off_curve(scored.where("split = 'validation'")), f"{out_dir}/thresholds"))

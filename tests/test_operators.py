@@ -197,6 +197,17 @@ def test_knn_with_many_equal_candidates(spark, k):
     assert len(got) == 3 * k and all(expect[r["query_id"]][r["rank"] - 1] == (r["train_id"], r["distance"]) for r in got)
 
 
+def test_packed_rows_are_small_and_come_back_whole():
+    rng = np.random.default_rng(3)
+    real = np.hstack([rng.normal(size=(500, 1)), rng.choice([-0.3, 2.7], size=(500, 60), p=[0.95, 0.05])])
+    real[0, 0] = np.inf
+    whole = rng.integers(-2 ** 62, 2 ** 62, size=(500, 2))
+    data = neighbors.pack(whole, real)
+    back = neighbors.unpack(data)
+    assert (back[0] == whole).all() and (back[1] == real).all()
+    assert len(data) < (whole.nbytes + real.nbytes) / 5
+
+
 def test_knn_vote_ties_predict_zero(spark):
     train = spark.createDataFrame(pd.DataFrame({"row_id": [1, 2, 3, 4], "label": [0, 1, 1, 0],
                                                 "features": [[0.0, 0.0], [3.0, 4.0], [6.0, 0.0], [0.0, 8.0]]}))

@@ -38,6 +38,17 @@ def test_knn_plan_has_no_pair_join(spark):
     assert "FlatMapCoGroupsInPandas" in plan
 
 
+def test_neighbour_search_ships_packed_rows(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(40)], "row_id long, features array<double>, label int")
+    plan = _plan(neighbors.knn_join(rows, rows, 3, train_block_rows=10))
+    assert "features" not in plan and "data#" in plan
+
+
+def test_census_vectors_are_computed_without_moving_rows(spark, data_root):
+    plan = _plan(census.census_distance_features(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_splits_neither_sort_nor_shuffle_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for rows in (census.census_stratified_split(spark, folder), loans.loan_stratified_split(spark, folder), loans.loan_sample(spark, folder, 100)):
