@@ -37,6 +37,7 @@ DEV_FILE, TEST_FILE = "adult.data", "adult.test"
 SEED = 42
 WEIGHTINGS = ["uniform", "distance"]
 SCORE_MARGIN = 1e-9  # scores this close to a threshold count as equal to it
+ROWS_PER_FILE = 25_000
 SWEEP_METRICS = ["euclidean", "manhattan"]
 SWEEP_KS = [1, 3, 5, 7, 9, 11, 15, 21, 31, 51]
 
@@ -130,12 +131,15 @@ class CensusWorkflow:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Every record with its split (test-file rows are 'test'), stored by column: every fit reads some of them."""
-        test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
-        return self.stored(self.assigned.unionByName(test), "labelled")
+        """Every record with its split (test-file rows are 'test'), stored by column: every fit reads some of them.
 
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
-        return self.spark.read.parquet(write_table(df, scratch_path(self.spark, f"census-{name}")))
+        Each split has files of its own, small enough that all cores share in reading it.
+        """
+        test = self.records.filter(F.col("source_file") == TEST_FILE).withColumn("split", F.lit("test"))
+        path = scratch_path(self.spark, "census-labelled")
+        rows = self.assigned.unionByName(test)
+        rows.write.partitionBy("split").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -166,7 +170,8 @@ class CensusWorkflow:
     @cached_property
     def country_stats(self) -> DataFrame:
         """Rows and labels of each country, stored: as a file of known size it can be broadcast."""
-        return self.stored(encode.level_stats(self.imputed_train, F.col("native_country"), "label"), "countries")
+        stats = encode.level_stats(self.imputed_train, F.col("native_country"), "label")
+        return self.spark.read.parquet(write_table(stats, scratch_path(self.spark, "census-countries")))
 
     @cached_property
     def label_mean(self) -> float:

@@ -49,6 +49,17 @@ def test_census_vectors_are_computed_without_moving_rows(spark, data_root):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_test_rows_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    # Made-up people; those of the test file come last, as in one file of both.
+    person = [F.lit("1").alias(c) for c in census.FIELDS if c != "income"]
+    rows = spark.range(0, 400, 1, 4).select(F.col("id").alias("row_id"), F.when(F.col("id") < 300, census.DEV_FILE).otherwise(census.TEST_FILE).alias("source_file"),
+                                            *person, F.when(F.col("id") % 3 == 0, ">50K").otherwise("<=50K").alias("income"))
+    rows.write.parquet(f"{tmp_path}/census_rows.parquet")
+    monkeypatch.setattr(census, "ROWS_PER_FILE", 10)
+    found = census.CensusWorkflow(spark, str(tmp_path)).labelled.where("split = 'test'")
+    assert found.count() == 100 and found.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_splits_neither_sort_nor_shuffle_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for rows in (census.census_stratified_split(spark, folder), loans.loan_stratified_split(spark, folder), loans.loan_sample(spark, folder, 100)):
