@@ -322,6 +322,28 @@ def test_logistic_grid_starts_from_few_rows(spark, monkeypatch):
         assert np.allclose(w, w1, atol=1e-5) and b == pytest.approx(b1, abs=1e-5)
 
 
+def test_logistic_grid_needs_few_passes_with_repeated_rows_and_rare_levels(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(300, 4)), 40, axis=0)
+    y = (rng.random(len(x)) < 1 / (1 + np.exp(-x @ [1.0, -2.0, 0.5, 0.0]))).astype(int)
+    rare = np.zeros((len(x), 1))
+    rare[np.r_[np.flatnonzero(y == 0)[::1000][:4], np.flatnonzero(y == 1)[::1000][:4]]] = 1.0
+    df = spark.createDataFrame(pd.DataFrame({"features": list(np.hstack([x, rare])), "y": y})).repartition(4).checkpoint()
+    grid = [logistic.Candidate(1e-6, alpha) for alpha in (0.0, 0.5, 1.0)]
+    expect = logistic.fit_grid(df, "features", "y", grid, tol=1e-12)
+    whole, one_pass = [], logistic._pass
+
+    def counted(train, *rest):
+        whole.append(train.count() == len(x))
+        return one_pass(train, *rest)
+
+    monkeypatch.setattr(logistic, "_pass", counted)
+    found = logistic.fit_grid(df, "features", "y", grid, start_rows=2000)
+    assert sum(whole) <= 6
+    for (w, b), (w1, b1) in zip(expect, found, strict=True):
+        assert np.allclose(w, w1, atol=0.02) and b == pytest.approx(b1, abs=0.02)
+
+
 def test_logistic_grid_matches_plain_newton_solution(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(500, 3))
